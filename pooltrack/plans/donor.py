@@ -183,6 +183,12 @@ def write_funding_bundle(spark: SparkSession, contributions: DataFrame, projects
 
 # ---- jobs over landed tables ------------------------------------------------
 
+def donor_funding(spark: SparkSession, root: str, cfg: RunConfig = DEFAULT_CONFIG) -> DataFrame:
+    """The funding table alone: pledged, paid and records per fund of the
+    donor's year, computed without writing a bundle."""
+    return funding_table(selected_contributions(read_table(spark, root, "contributions"), cfg), cfg)
+
+
 def donor_funding_workbook(spark: SparkSession, root: str, out_dir: str | None = None,
                            cfg: RunConfig = DEFAULT_CONFIG) -> DataFrame:
     """Write the funding bundle and return its funding table, read back."""

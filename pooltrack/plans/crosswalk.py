@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from pooltrack.config import DEFAULT_CONFIG, RunConfig
 from pooltrack.functions.parse import MONEY, dsum
+from pooltrack.functions.sql_text import COUNTRY_ALIAS_CTE, sql_country_key, sql_strip
 from pooltrack.functions.text import flag_glyph, fund_prefix_key, matches_any
 from pooltrack.operators.selection import present_keys, select_donor_year, select_donor_years
 from pooltrack.operators.summaries import fill_zero, fund_summary, project_totals, resum, sorted_name_list
@@ -220,3 +221,101 @@ def project_totals_by_country_year(spark: SparkSession, root: str) -> DataFrame:
     return out.select("country", "allocation_year", "projects", "rows", "budget")
 
 
+
+
+# ---- reference SQL (DuckDB) over the landed tables ---------------------------
+
+def _keyed(table: str, name_col: str, extra: str = "*") -> str:
+    """Rows of ``table`` with ``ck``, the country key of ``name_col`` before aliasing."""
+    return f"SELECT {extra}, {sql_country_key(name_col)} AS ck FROM {table}"
+
+
+_ANNOUNCED = f"""ann AS (
+  SELECT coalesce(ca.canonical, a.ck) AS country, a.announcement, a.announcement_date
+  FROM ({_keyed('announcements', 'country')}) a LEFT JOIN country_alias ca ON ca.alias = a.ck)"""
+
+_FLAGS = f"""flags AS (
+  SELECT country, bool_or(announcement = '{DEFAULT_CONFIG.list_1}') AS list_1,
+         bool_or(announcement = '{DEFAULT_CONFIG.list_2}') AS list_2, min(announcement_date) AS first_announced
+  FROM ann GROUP BY country)"""
+
+_LISTED = "listed AS (SELECT * FROM flags WHERE list_1 OR list_2)"
+
+_SELECTED = f"""selected AS (
+  SELECT * FROM contributions
+  WHERE fiscal_year = {DEFAULT_CONFIG.year} AND {sql_strip('donor_name')} = '{DEFAULT_CONFIG.donor}')"""
+
+ANNOUNCED_COUNTRY_FLAGS_SQL = f"""
+WITH {COUNTRY_ALIAS_CTE}, {_ANNOUNCED}, {_FLAGS}
+SELECT country, list_1, list_2, first_announced FROM flags
+"""
+
+ANNOUNCEMENT_LIST_CHANGES_SQL = f"""
+WITH {COUNTRY_ALIAS_CTE}, {_ANNOUNCED}, {_FLAGS}, {_LISTED}
+SELECT country, CASE WHEN list_1 AND list_2 THEN 'retained' WHEN list_2 THEN 'added' ELSE 'dropped' END AS change
+FROM listed
+"""
+
+ANNOUNCED_UNFUNDED_COUNTRIES_SQL = f"""
+WITH {COUNTRY_ALIAS_CTE}, {_ANNOUNCED}, {_FLAGS}, {_LISTED}, {_SELECTED},
+funded AS (SELECT DISTINCT coalesce(ca.canonical, s.ck) AS country
+           FROM ({_keyed('selected', 'fund_name')} WHERE fund_name IS NOT NULL) s
+           LEFT JOIN country_alias ca ON ca.alias = s.ck)
+SELECT country, list_1, list_2 FROM listed WHERE country NOT IN (SELECT country FROM funded)
+"""
+
+FUNDED_UNANNOUNCED_COUNTRIES_SQL = f"""
+WITH {COUNTRY_ALIAS_CTE}, {_ANNOUNCED}, {_FLAGS}, {_LISTED}, {_SELECTED},
+f AS (SELECT coalesce(ca.canonical, s.ck) AS country, s.pledge_amt, s.paid_amt, s.contribution_code
+      FROM ({_keyed('selected', 'fund_name')} WHERE fund_id IS NOT NULL AND fund_name IS NOT NULL) s
+      LEFT JOIN country_alias ca ON ca.alias = s.ck)
+SELECT country, CAST(coalesce(sum(pledge_amt), 0) AS DECIMAL(18,2)) AS pledged,
+       CAST(coalesce(sum(paid_amt), 0) AS DECIMAL(18,2)) AS paid, count(contribution_code) AS records
+FROM f WHERE country NOT IN (SELECT country FROM listed) GROUP BY country
+"""
+
+FUND_COUNTRY_NORMALIZATION_SQL = f"""
+WITH {COUNTRY_ALIAS_CTE},
+names AS (
+  SELECT fund_name, bool_or(c) AS in_contributions, bool_or(p) AS in_projects FROM (
+    SELECT fund_name, true AS c, false AS p FROM contributions
+    UNION ALL SELECT fund_name, false, true FROM projects) WHERE fund_name IS NOT NULL GROUP BY fund_name),
+k AS (SELECT *, {sql_country_key('fund_name')} AS ck, {sql_strip("split_part(fund_name, '(', 1)")} AS sk FROM names)
+SELECT k.fund_name, coalesce(a1.canonical, k.ck) AS crosswalk_country, coalesce(a2.canonical, k.sk) AS summary_country,
+       k.in_contributions, k.in_projects
+FROM k LEFT JOIN country_alias a1 ON a1.alias = k.ck LEFT JOIN country_alias a2 ON a2.alias = k.sk
+"""
+
+PROJECT_TOTALS_BY_COUNTRY_YEAR_SQL = f"""
+WITH {COUNTRY_ALIAS_CTE}
+SELECT coalesce(ca.canonical, p.ck) AS country, p.allocation_year, count(p.project_code) AS projects,
+       count(*) AS rows, CAST(coalesce(sum(p.budget), 0) AS DECIMAL(18,2)) AS budget
+FROM ({_keyed('projects', 'fund_name')}) p LEFT JOIN country_alias ca ON ca.alias = p.ck
+GROUP BY 1, 2
+"""
+
+CROSSWALK_ALL_YEARS_SQL = f"""
+WITH {COUNTRY_ALIAS_CTE}, {_ANNOUNCED}, {_FLAGS}, {_LISTED},
+years AS (SELECT CAST(unnest(range({min(DEFAULT_CONFIG.years)}, {max(DEFAULT_CONFIG.years) + 1})) AS INTEGER) AS year),
+sel AS (SELECT *, fiscal_year AS year FROM contributions
+        WHERE fiscal_year IN (SELECT year FROM years) AND {sql_strip('donor_name')} = '{DEFAULT_CONFIG.donor}'),
+fund AS (SELECT s.year, coalesce(ca.canonical, s.ck) AS country, sum(s.pledge_amt) AS pledged,
+                sum(s.paid_amt) AS paid, count(s.contribution_code) AS records
+         FROM ({_keyed('sel', 'fund_name')} WHERE fund_id IS NOT NULL AND fund_name IS NOT NULL) s
+         LEFT JOIN country_alias ca ON ca.alias = s.ck GROUP BY 1, 2),
+ids AS (SELECT DISTINCT year, fund_id FROM sel WHERE fund_id IS NOT NULL),
+proj AS (SELECT p.allocation_year AS year, coalesce(ca.canonical, p.ck) AS country,
+                count(p.project_code) AS projects, sum(p.budget) AS budget
+         FROM ({_keyed('projects', 'fund_name')}) p
+         JOIN ids ON ids.year = p.allocation_year AND ids.fund_id = p.fund_id
+         LEFT JOIN country_alias ca ON ca.alias = p.ck GROUP BY 1, 2),
+spine AS (SELECT years.year, listed.country, listed.list_1, listed.list_2 FROM years, listed),
+cw AS (SELECT coalesce(s.year, f.year) AS year, coalesce(s.country, f.country) AS country, s.list_1, s.list_2,
+              f.pledged, f.paid, f.records
+       FROM spine s FULL OUTER JOIN fund f ON s.year = f.year AND s.country = f.country)
+SELECT cw.year, cw.country, cw.list_1, cw.list_2,
+       CAST(coalesce(cw.pledged, 0) AS DECIMAL(18,2)) AS pledged, CAST(coalesce(cw.paid, 0) AS DECIMAL(18,2)) AS paid,
+       coalesce(cw.records, 0) AS records, coalesce(pr.projects, 0) AS projects,
+       CAST(coalesce(pr.budget, 0) AS DECIMAL(18,2)) AS budget, coalesce(cw.pledged, 0) > 0 AS present
+FROM cw LEFT JOIN proj pr ON pr.year = cw.year AND pr.country = cw.country
+"""

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from pooltrack.config import DEFAULT_CONFIG, RunConfig
 from pooltrack.functions.parse import MONEY, dsum, nonneg_ratio
+from pooltrack.functions.sql_text import sql_strip
 from pooltrack.functions.text import safe_label
 from pooltrack.operators.ranking import top_k
 from pooltrack.operators.selection import present_keys, select_donor_year
@@ -235,3 +236,72 @@ def donor_provenance_table(spark: SparkSession, root: str, cfg: RunConfig = DEFA
     return provenance(read_table(spark, root, "announcements"), cfg,
                       project_source=f"{root.rstrip('/')}/projects.parquet",
                       contribution_source=f"{root.rstrip('/')}/contributions.parquet")
+
+
+# ---- reference SQL (DuckDB) over the landed tables ---------------------------
+
+# The donor's 2026 rows of the contribution feed, donor compared after stripping.
+_SELECTED = f"""selected AS (
+  SELECT * FROM contributions
+  WHERE fiscal_year = {DEFAULT_CONFIG.year} AND {sql_strip('donor_name')} = '{DEFAULT_CONFIG.donor}')"""
+
+_FUNDED_BY_NAME = f"""funded AS (
+  SELECT * FROM projects WHERE allocation_year = {DEFAULT_CONFIG.year}
+    AND fund_name IN (SELECT fund_name FROM selected WHERE fund_name IS NOT NULL))"""
+
+DONOR_FUNDING_SQL = f"""
+WITH {_SELECTED}
+SELECT 'CBPF' AS mechanism, fund_id, fund_name, CAST(coalesce(sum(pledge_amt), 0) AS DECIMAL(18,2)) AS pledged,
+       CAST(coalesce(sum(paid_amt), 0) AS DECIMAL(18,2)) AS paid, count(contribution_code) AS records
+FROM selected WHERE fund_id IS NOT NULL AND fund_name IS NOT NULL GROUP BY fund_id, fund_name
+"""
+
+PAID_BY_FUND_SQL = f"""
+WITH {_SELECTED}
+SELECT fund_name, CAST(coalesce(sum(pledge_amt), 0) AS DECIMAL(18,2)) AS pledged,
+       CAST(coalesce(sum(paid_amt), 0) AS DECIMAL(18,2)) AS paid, count(contribution_code) AS records
+FROM selected WHERE fund_name IS NOT NULL GROUP BY fund_name
+"""
+
+PAID_RATIO_SQL = f"""
+WITH {_SELECTED},
+f AS (SELECT fund_name, CAST(coalesce(sum(pledge_amt), 0) AS DECIMAL(18,2)) AS pledged,
+             CAST(coalesce(sum(paid_amt), 0) AS DECIMAL(18,2)) AS paid, count(contribution_code) AS records
+      FROM selected WHERE fund_name IS NOT NULL GROUP BY fund_name)
+SELECT fund_name, pledged, paid, records,
+       CASE WHEN pledged = 0 THEN NULL ELSE CAST(paid AS DOUBLE) / CAST(pledged AS DOUBLE) END AS paid_ratio
+FROM f
+UNION ALL
+SELECT 'TOTAL', CAST(coalesce(sum(pledged), 0) AS DECIMAL(18,2)), CAST(coalesce(sum(paid), 0) AS DECIMAL(18,2)),
+       coalesce(sum(records), 0),
+       CASE WHEN coalesce(sum(pledged), 0) = 0 THEN NULL
+            ELSE CAST(sum(paid) AS DOUBLE) / CAST(sum(pledged) AS DOUBLE) END
+FROM f
+"""
+
+FUNDED_PROJECT_TOOLTIPS_SQL = f"""
+WITH {_SELECTED}, {_FUNDED_BY_NAME}
+SELECT project_code, fund_name, org_name, org_type, project_title, budget, project_status FROM funded
+"""
+
+TOP_IMPLEMENTING_ORGS_SQL = f"""
+WITH {_SELECTED}, {_FUNDED_BY_NAME},
+o AS (SELECT org_name, org_type, CAST(coalesce(sum(budget), 0) AS DECIMAL(18,2)) AS total_budget,
+             count(project_code) AS project_count
+      FROM funded WHERE org_name IS NOT NULL AND org_type IS NOT NULL GROUP BY org_name, org_type)
+SELECT CAST(row_number() OVER (ORDER BY total_budget DESC, org_name, org_type) AS INTEGER) AS rank,
+       org_name, org_type, total_budget, project_count
+FROM o ORDER BY total_budget DESC, org_name, org_type LIMIT {DEFAULT_CONFIG.top_k}
+"""
+
+PROJECT_BUDGET_BY_ORG_TYPE_SQL = f"""
+WITH {_SELECTED},
+funded AS (SELECT * FROM projects WHERE allocation_year = {DEFAULT_CONFIG.year}
+             AND fund_id IN (SELECT fund_id FROM selected WHERE fund_id IS NOT NULL)),
+t AS (SELECT org_type, count(project_code) AS projects, CAST(coalesce(sum(budget), 0) AS DECIMAL(18,2)) AS budget
+      FROM funded GROUP BY org_type)
+SELECT org_type, projects, budget,
+       CASE WHEN sum(budget) OVER () = 0 THEN NULL
+            ELSE CAST(budget AS DOUBLE) / CAST(sum(budget) OVER () AS DOUBLE) END AS share
+FROM t
+"""

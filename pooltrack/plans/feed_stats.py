@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from pooltrack.config import DEFAULT_CONFIG, RunConfig
 from pooltrack.functions.parse import MONEY, dsum, nonneg_ratio
+from pooltrack.functions.sql_text import WS_CLASS, sql_strip
 from pooltrack.functions.text import matches_any, normalize_org_name, strip_text
 from pooltrack.operators.ranking import rank_within
 from pooltrack.operators.summaries import fill_zero
@@ -236,3 +237,134 @@ PROFILED_TABLES = ("projects", "contributions", "global_feed", "allocations", "a
 
 def table_profile(spark: SparkSession, root: str, names: tuple[str, ...] = PROFILED_TABLES) -> DataFrame:
     return profile([(n, read_table(spark, root, n)) for n in names])
+
+
+# ---- reference SQL (DuckDB) over the landed tables ---------------------------
+
+
+DONOR_YEAR_FUND_SUMMARY_SQL = f"""
+SELECT {sql_strip('donor_name')} AS donor, fiscal_year, fund_id,
+       CAST(coalesce(sum(pledge_amt), 0) AS DECIMAL(18,2)) AS pledged,
+       CAST(coalesce(sum(paid_amt), 0) AS DECIMAL(18,2)) AS paid,
+       count(contribution_code) AS records, count(*) AS rows
+FROM contributions
+WHERE donor_name IS NOT NULL AND fiscal_year IS NOT NULL AND fund_id IS NOT NULL
+GROUP BY 1, 2, 3
+"""
+
+DONOR_YEAR_TOTALS_SQL = f"""
+WITH t AS (
+  SELECT {sql_strip('donor_name')} AS donor, fiscal_year,
+         CAST(coalesce(sum(pledge_amt), 0) AS DECIMAL(18,2)) AS pledged,
+         CAST(coalesce(sum(paid_amt), 0) AS DECIMAL(18,2)) AS paid,
+         count(DISTINCT fund_id) AS funds, count(contribution_code) AS records
+  FROM contributions WHERE donor_name IS NOT NULL AND fiscal_year IS NOT NULL GROUP BY 1, 2)
+SELECT donor, fiscal_year, pledged, paid, CAST(pledged - paid AS DECIMAL(18,2)) AS outstanding,
+       CASE WHEN pledged = 0 THEN NULL ELSE CAST(paid AS DOUBLE) / CAST(pledged AS DOUBLE) END AS paid_ratio,
+       funds, records
+FROM t
+"""
+
+TOP_DONORS_PER_YEAR_SQL = f"""
+WITH t AS (
+  SELECT {sql_strip('donor_name')} AS donor, fiscal_year,
+         CAST(coalesce(sum(pledge_amt), 0) AS DECIMAL(18,2)) AS pledged,
+         CAST(coalesce(sum(paid_amt), 0) AS DECIMAL(18,2)) AS paid
+  FROM contributions WHERE donor_name IS NOT NULL AND fiscal_year IS NOT NULL GROUP BY 1, 2),
+r AS (SELECT *, CAST(rank() OVER (PARTITION BY fiscal_year ORDER BY paid DESC) AS INTEGER) AS rank FROM t)
+SELECT fiscal_year, donor, rank, paid, pledged FROM r WHERE rank <= 10
+"""
+
+FUND_INFLOW_VS_BUDGET_SQL = """
+WITH c AS (
+  SELECT fund_id, fiscal_year AS year, sum(pledge_amt) AS pledged, sum(paid_amt) AS paid,
+         count(contribution_code) AS records
+  FROM contributions WHERE fund_id IS NOT NULL AND fiscal_year IS NOT NULL GROUP BY 1, 2),
+p AS (
+  SELECT fund_id, allocation_year AS year, count(project_code) AS projects, sum(budget) AS budget
+  FROM projects WHERE fund_id IS NOT NULL AND allocation_year IS NOT NULL GROUP BY 1, 2)
+SELECT coalesce(c.fund_id, p.fund_id) AS fund_id, CAST(coalesce(c.year, p.year) AS INTEGER) AS year,
+       CAST(coalesce(c.pledged, 0) AS DECIMAL(18,2)) AS pledged, CAST(coalesce(c.paid, 0) AS DECIMAL(18,2)) AS paid,
+       coalesce(c.records, 0) AS records, coalesce(p.projects, 0) AS projects,
+       CAST(coalesce(p.budget, 0) AS DECIMAL(18,2)) AS budget
+FROM c FULL OUTER JOIN p ON c.fund_id = p.fund_id AND c.year = p.year
+"""
+
+OUTSTANDING_PLEDGES_BY_FUND_SQL = f"""
+SELECT fund_id, CAST(coalesce(sum(pledge_amt), 0) AS DECIMAL(18,2)) AS pledged,
+       CAST(coalesce(sum(paid_amt), 0) AS DECIMAL(18,2)) AS paid,
+       CAST(coalesce(sum(pledge_amt), 0) - coalesce(sum(paid_amt), 0) AS DECIMAL(18,2)) AS outstanding,
+       count(*) FILTER (WHERE paid_amt IS NULL AND pledge_amt > 0) AS unpaid_rows,
+       count(DISTINCT {sql_strip('donor_name')}) AS donors
+FROM contributions WHERE fund_id IS NOT NULL GROUP BY fund_id
+"""
+
+AVERAGE_PROJECT_BUDGET_BY_FUND_SQL = """
+SELECT fund_id, allocation_year, count(budget) AS budgeted, avg(CAST(budget AS DOUBLE)) AS avg_budget,
+       min(budget) AS min_budget, max(budget) AS max_budget
+FROM projects WHERE fund_id IS NOT NULL AND allocation_year IS NOT NULL GROUP BY 1, 2
+"""
+
+ORGANIZATION_TOTALS_ALL_YEARS_SQL = """
+SELECT org_name, org_type, allocation_year, CAST(coalesce(sum(budget), 0) AS DECIMAL(18,2)) AS budget,
+       count(project_code) AS projects, count(DISTINCT fund_id) AS funds
+FROM projects WHERE org_name IS NOT NULL AND org_type IS NOT NULL AND allocation_year IS NOT NULL
+GROUP BY 1, 2, 3
+"""
+
+CONTRIBUTION_DUPLICATE_REPORT_SQL = """
+WITH v AS (SELECT contribution_code, count(*) AS copies, min(loaded_at) AS lo, max(loaded_at) AS hi
+           FROM contributions WHERE contribution_code IS NOT NULL
+           GROUP BY contribution_code, fiscal_year, donor_name, fund_id, fund_name, pledge_amt, paid_amt,
+                    pledge_date, paid_date, contribution_type, loaded_at)
+SELECT contribution_code, sum(copies) AS rows, count(*) AS versions, sum(copies) - count(*) AS exact_repeats,
+       min(lo) AS first_loaded, max(hi) AS last_loaded
+FROM v GROUP BY contribution_code HAVING sum(copies) > 1
+"""
+
+PROJECT_DUPLICATE_REPORT_SQL = """
+WITH v AS (SELECT project_code, count(*) AS copies FROM projects WHERE project_code IS NOT NULL
+           GROUP BY project_code, allocation_year, fund_id, fund_name, org_name, org_type, project_title,
+                    project_status, budget, allocation_type, sector, beneficiaries, start_date, end_date)
+SELECT project_code, sum(copies) AS rows, count(*) AS versions, sum(copies) - count(*) AS exact_repeats
+FROM v GROUP BY project_code HAVING sum(copies) > 1
+"""
+
+PAYMENT_LAG_BY_DONOR_SQL = f"""
+WITH r AS (
+  SELECT {sql_strip('donor_name')} AS donor, fiscal_year, paid_date, pledge_date,
+         CASE WHEN paid_date IS NOT NULL
+              THEN CAST(date_diff('microsecond', pledge_date, paid_date) AS DOUBLE) / (86400.0 * 1e6) END AS lag
+  FROM contributions WHERE donor_name IS NOT NULL AND fiscal_year IS NOT NULL)
+SELECT donor, fiscal_year, count(paid_date) AS paid_rows, avg(lag) AS avg_lag_days, max(lag) AS max_lag_days,
+       count(*) FILTER (WHERE paid_date IS NOT NULL AND paid_date < pledge_date) AS negative_lags
+FROM r GROUP BY 1, 2
+"""
+
+ORG_NAME_VARIANTS_SQL = f"""
+WITH n AS (
+  SELECT org_name, count(*) AS rows,
+         lower(regexp_replace({sql_strip('org_name')}, '{WS_CLASS}+', ' ', 'g')) AS normalized_name
+  FROM projects WHERE org_name IS NOT NULL GROUP BY org_name)
+SELECT normalized_name, list_sort(list(org_name)) AS variants, sum(rows) AS rows
+FROM n GROUP BY normalized_name HAVING count(*) >= 2
+"""
+
+FUND_NAME_DRIFT_SQL = f"""
+WITH names AS (
+  SELECT fund_id, fund_name, 'c' AS feed FROM contributions WHERE fund_id IS NOT NULL
+  UNION SELECT fund_id, fund_name, 'p' FROM projects WHERE fund_id IS NOT NULL)
+SELECT fund_id,
+       coalesce(list_sort(list(DISTINCT fund_name) FILTER (WHERE feed = 'c' AND fund_name IS NOT NULL)), []) AS contribution_names,
+       coalesce(list_sort(list(DISTINCT fund_name) FILTER (WHERE feed = 'p' AND fund_name IS NOT NULL)), []) AS project_names,
+       coalesce(list_sort(list(DISTINCT {sql_strip('fund_name')}) FILTER (WHERE feed = 'c' AND fund_name IS NOT NULL)), [])
+         != coalesce(list_sort(list(DISTINCT {sql_strip('fund_name')}) FILTER (WHERE feed = 'p' AND fund_name IS NOT NULL)), []) AS drift
+FROM names GROUP BY fund_id
+"""
+
+REGIONAL_FUND_FLAGS_SQL = """
+WITH pairs AS (SELECT fund_name, fund_id FROM contributions UNION SELECT fund_name, fund_id FROM projects)
+SELECT fund_name, regexp_matches(fund_name, 'RhPF|ESAHF|AP-RHPF') AS regional,
+       coalesce(list_sort(list(DISTINCT fund_id) FILTER (WHERE fund_id IS NOT NULL)), []) AS fund_ids
+FROM pairs WHERE fund_name IS NOT NULL GROUP BY fund_name
+"""

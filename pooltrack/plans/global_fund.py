@@ -214,3 +214,21 @@ def allocation_country_slices(spark: SparkSession, root: str, out_dir: str | Non
     target = run_dir(spark, "allocation_slices", out_dir)
     write_partitioned(slices, "slice_label", target)
     return spark.read.parquet(target).select("slice_label", *ALLOCATION_COLUMNS)
+
+
+# ---- reference SQL (DuckDB) over the landed tables ---------------------------
+
+def _allocation_summary_sql(dims: list[str]) -> str:
+    keys = ", ".join(dims)
+    present = " AND ".join(f"{d} IS NOT NULL" for d in dims)
+    return f"""
+SELECT {keys}, count(project_id) AS project_count,
+       CAST(coalesce(sum(amount_approved), 0) AS DECIMAL(18,2)) AS total_approved
+FROM allocations WHERE allocation_year = {DEFAULT_CONFIG.year} AND {present} GROUP BY {keys}
+"""
+
+
+ALLOCATIONS_BY_COUNTRY_SQL = _allocation_summary_sql(["country_name"])
+ALLOCATIONS_BY_AGENCY_SQL = _allocation_summary_sql(["agency_name", "agency_short_name"])
+ALLOCATIONS_BY_SECTOR_SQL = _allocation_summary_sql(["sector_name"])
+ALLOCATIONS_BY_WINDOW_SQL = _allocation_summary_sql(["window_name"])

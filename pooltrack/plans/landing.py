@@ -85,3 +85,30 @@ def contribution_latest_versions(spark: SparkSession, root: str, out_dir: str |
     apply_batches(spark, store, contributions, month_batch("loaded_at"))
     compact(spark, store, contributions)
     return read_store(spark, store, contributions)
+
+
+# ---- reference SQL (DuckDB) over the landed tables ---------------------------
+
+# A lossless round trip returns the landed table itself.
+CONTRIBUTION_FEED_ROUNDTRIP_SQL = "SELECT * FROM contributions"
+PROJECT_FEED_ROUNDTRIP_SQL = "SELECT * FROM projects"
+ALLOCATION_FEED_ROUNDTRIP_SQL = "SELECT * FROM allocations"
+
+BUNDLE_WRITE_AND_RELOAD_SQL = " UNION ALL ".join(
+    f"SELECT CAST({i} AS INTEGER) AS position, '{n}' AS table_name, count(*) AS rows FROM {n}"
+    for i, n in enumerate(FEEDS, start=1))
+
+# Latest version per code: greatest landing time, then pledge, paid, paid
+# date and the remaining columns, NULL lowest.
+CONTRIBUTION_LATEST_VERSIONS_SQL = """
+SELECT contribution_code, fiscal_year, donor_name, fund_id, fund_name, pledge_amt, paid_amt, pledge_date,
+       paid_date, contribution_type, loaded_at
+FROM (SELECT *, row_number() OVER (
+        PARTITION BY contribution_code
+        ORDER BY loaded_at DESC NULLS LAST, pledge_amt DESC NULLS LAST, paid_amt DESC NULLS LAST,
+                 paid_date DESC NULLS LAST, fiscal_year DESC NULLS LAST, donor_name DESC NULLS LAST,
+                 fund_id DESC NULLS LAST, fund_name DESC NULLS LAST, pledge_date DESC NULLS LAST,
+                 contribution_type DESC NULLS LAST) AS n
+      FROM contributions WHERE contribution_code IS NOT NULL)
+WHERE n = 1
+"""

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pooltrack.functions.sql_text import sql_strip
 from pooltrack.functions.text import strip_text
 from pooltrack.sources.tables import read_table, run_dir
 
@@ -60,3 +61,18 @@ def contribution_quarantine(spark: SparkSession, root: str, out_dir: str | None
     _, quarantine_path = split_and_write(read_table(spark, root, "contributions"),
                                          run_dir(spark, "contribution_quarantine", out_dir))
     return spark.read.parquet(quarantine_path)
+
+
+# ---- reference SQL (DuckDB) over the landed tables ---------------------------
+
+CONTRIBUTION_QUARANTINE_SQL = f"""
+WITH r AS (
+  SELECT CASE WHEN contribution_code IS NULL THEN 'missing_code'
+              WHEN fiscal_year IS NULL THEN 'missing_year'
+              WHEN coalesce({sql_strip('donor_name')}, '') = '' THEN 'missing_donor'
+              WHEN fund_id IS NULL THEN 'missing_fund'
+              WHEN pledge_amt IS NULL THEN 'missing_pledge' END AS reason, *
+  FROM contributions)
+SELECT reason, contribution_code, fiscal_year, donor_name, fund_id, fund_name, pledge_amt, paid_amt, loaded_at
+FROM r WHERE reason IS NOT NULL
+"""

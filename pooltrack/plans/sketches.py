@@ -87,3 +87,12 @@ def approx_distinct_orgs_per_country_year(spark: SparkSession, root: str) -> Dat
 def frequent_implementing_orgs(spark: SparkSession, root: str) -> DataFrame:
     return frequent_orgs(read_table(spark, root, "projects"))
 
+
+
+# ---- reference SQL (DuckDB) over the landed tables ---------------------------
+
+# Names on at least one percent of the named rows, with their exact counts.
+FREQUENT_IMPLEMENTING_ORGS_SQL = """
+WITH c AS (SELECT org_name, count(*) AS est_rows FROM projects WHERE org_name IS NOT NULL GROUP BY org_name)
+SELECT org_name, est_rows FROM c WHERE est_rows >= 0.01 * (SELECT sum(est_rows) FROM c)
+"""

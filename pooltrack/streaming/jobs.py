@@ -75,3 +75,22 @@ def contribution_stream_distinct(spark: SparkSession, root: str) -> DataFrame:
 
 def global_feed_stream_ingest(spark: SparkSession, root: str) -> DataFrame:
     return stream_global_ingest(spark, root, "global_feed.parquet")
+
+
+# ---- reference SQL (DuckDB): the same results from the table read at once ----
+
+CONTRIBUTION_STREAM_FUND_TOTALS_SQL = """
+SELECT fund_id, fiscal_year, count(*) AS rows, CAST(coalesce(sum(pledge_amt), 0) AS DECIMAL(18,2)) AS pledged,
+       CAST(coalesce(sum(paid_amt), 0) AS DECIMAL(18,2)) AS paid
+FROM contributions WHERE fund_id IS NOT NULL AND fiscal_year IS NOT NULL GROUP BY 1, 2
+"""
+
+MONTHLY_PLEDGE_STREAM_TOTALS_SQL = """
+SELECT CAST(date_trunc('month', pledge_date) AS DATE) AS month_start, count(*) AS rows,
+       CAST(coalesce(sum(pledge_amt), 0) AS DECIMAL(18,2)) AS pledged,
+       CAST(coalesce(sum(paid_amt), 0) AS DECIMAL(18,2)) AS paid,
+       count(*) FILTER (WHERE loaded_at > pledge_date + INTERVAL 90 DAY) AS late_rows
+FROM contributions GROUP BY 1
+"""
+
+CONTRIBUTION_STREAM_DISTINCT_SQL = "SELECT DISTINCT * FROM contributions"

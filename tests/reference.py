@@ -1,0 +1,44 @@
+"""Compare a Spark result with DuckDB SQL over the same Parquet tables."""
+
+from __future__ import annotations
+
+import glob
+import math
+import os
+from collections import Counter
+from decimal import Decimal
+
+import duckdb
+from pyspark.sql import DataFrame
+
+
+def duckdb_rows(folder: str, sql: str) -> list[tuple]:
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for path in glob.glob(os.path.join(folder, "*.parquet")):
+        name = os.path.basename(path)[: -len(".parquet")]
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+    return [tuple(r) for r in con.execute(sql).fetchall()]
+
+
+def _norm(v):
+    if isinstance(v, float):
+        if math.isnan(v):
+            return "nan"
+        return float(f"{v:.9g}")
+    if isinstance(v, Decimal):
+        return v.normalize() if v != 0 else Decimal(0)
+    if isinstance(v, (list, tuple)):
+        return tuple(_norm(x) for x in v)
+    return v
+
+
+def bag(rows) -> Counter:
+    return Counter(tuple(_norm(v) for v in r) for r in rows)
+
+
+def assert_same_rows(df: DataFrame, folder: str, sql: str) -> None:
+    got = bag(tuple(r) for r in df.collect())
+    want = bag(duckdb_rows(folder, sql))
+    missing, extra = want - got, got - want
+    assert not missing and not extra, f"missing {list(missing)[:5]} extra {list(extra)[:5]}"

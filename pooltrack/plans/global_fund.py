@@ -58,24 +58,26 @@ def validation(records: DataFrame, allocations: DataFrame, cfg: RunConfig = DEFA
         F.count("*").alias("rows"), F.count_if(sel).alias("sel_rows"),
         sel_sum("pledge_amount_usd").alias("pledged"), sel_sum("commitment_amount_usd").alias("committed"),
         sel_sum("received_amount_usd").alias("received"), sel_sum("outstanding_amount_usd").alias("outstanding"))
-    alloc = allocations.where(F.col("allocation_year") == cfg.year).agg(
-        F.count("*").alias("alloc_rows"), F.count_distinct("country_name").alias("countries"),
-        F.count_distinct("agency_name").alias("agencies"), F.count_distinct("sector_name").alias("sectors"),
-        dsum("amount_approved").alias("approved"))
-    # Both sides are single-row aggregates, so this join pairs one row with one row.
-    both = rec.join(alloc, how="inner", on=F.lit(True))
+    year_allocations = allocations.where(F.col("allocation_year") == cfg.year)
+
+    def alloc(measure: Column) -> Column:
+        """One allocation figure as a scalar subquery beside the record figures."""
+        return year_allocations.select(measure).scalar()
+
     items = [
-        ("Contribution rows", F.col("rows")), ("Allocation rows", F.col("alloc_rows")),
+        ("Contribution rows", F.col("rows")), ("Allocation rows", alloc(F.count("*"))),
         ("Donor contribution rows", F.col("sel_rows")), ("Donor name used", F.lit(cfg.global_donor)),
         ("Year", F.lit(cfg.year)), ("Donor pledged total", F.col("pledged")),
         ("Donor committed total", F.col("committed")), ("Donor received total", F.col("received")),
-        ("Donor outstanding total", F.col("outstanding")), ("Allocation countries", F.col("countries")),
-        ("Allocation agencies", F.col("agencies")), ("Allocation sectors", F.col("sectors")),
-        ("Total amount approved", F.col("approved")),
+        ("Donor outstanding total", F.col("outstanding")),
+        ("Allocation countries", alloc(F.count_distinct("country_name"))),
+        ("Allocation agencies", alloc(F.count_distinct("agency_name"))),
+        ("Allocation sectors", alloc(F.count_distinct("sector_name"))),
+        ("Total amount approved", alloc(dsum("amount_approved"))),
     ]
     rows = [F.struct(F.lit(i).cast("int").alias("position"), F.lit(name).alias("check"),
                      value.cast("string").alias("value")) for i, (name, value) in enumerate(items, start=1)]
-    return both.select(F.inline(F.array(*rows)))
+    return rec.select(F.inline(F.array(*rows)))
 
 
 def allocations_of_year(allocations: DataFrame, year: int) -> DataFrame:

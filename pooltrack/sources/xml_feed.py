@@ -114,19 +114,30 @@ def first_text(entries: Column, leaf: str) -> Column:
 
 
 def parse_records(df: DataFrame, xml_col: str = "record_xml", keep: tuple[str, ...] = ()) -> DataFrame:
-    """Parse XML text into ``_rec`` (the text struct) next to the ``keep`` columns."""
-    return df.select(*keep, F.from_xml(F.col(xml_col), record_schema(), XML_OPTIONS).alias("_rec"),
-                     F.col(xml_col).alias("_xml"))
+    """Parse XML text into ``_rec`` (the text struct) next to the ``keep`` columns.
+
+    The parse is wrapped in a one-element ``inline`` so that it runs once
+    per record: filters on the parsed struct cannot be pushed below the
+    generator, where they would repeat the parse for every predicate.
+    """
+    parsed = F.struct(F.from_xml(F.col(xml_col), record_schema(), XML_OPTIONS).alias("_rec"),
+                      F.col(xml_col).alias("_xml"))
+    return df.select(*keep, F.inline(F.array(parsed)))
 
 
 def raw_fields(parsed: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
-    """The first-match text of every field, one column each (before typing)."""
+    """The first-match text of every field, one column each (before typing).
+
+    Each block's entries are flattened once, in their own projection, and
+    every leaf of that block then searches the flattened list.
+    """
     rec = F.col("_rec")
-    cols = [F.nullif(rec[name], F.lit("")).alias(out) for name, (out, _) in RECORD_FIELDS.items()]
-    for block, leaves in BLOCK_FIELDS.items():
-        entries = block_entries(rec, block)
-        cols += [first_text(entries, leaf).alias(out) for leaf, (out, _) in leaves.items()]
-    return parsed.select(*keep, *cols)
+    direct = [F.nullif(rec[name], F.lit("")).alias(out) for name, (out, _) in RECORD_FIELDS.items()]
+    blocks = [block_entries(rec, block).alias(f"_b_{block}") for block in BLOCK_FIELDS]
+    staged = parsed.select(*keep, *direct, *blocks)
+    leaves = [first_text(F.col(f"_b_{block}"), leaf).alias(out)
+              for block, fields in BLOCK_FIELDS.items() for leaf, (out, _) in fields.items()]
+    return staged.select(*keep, *[out for out, _ in RECORD_FIELDS.values()], *leaves)
 
 
 def field_kinds() -> dict[str, str]:

@@ -21,7 +21,8 @@ from pooltrack.operators.summaries import fill_zero, fund_summary, project_total
 from pooltrack.operators.totals import with_total_row
 from pooltrack.plans.donor import funded_projects_by_name
 from pooltrack.sources.dimensions import announced_flags, apply_alias, with_country
-from pooltrack.sources.tables import read_table
+from pooltrack.sources.reports import write_report_csv
+from pooltrack.sources.tables import read_table, run_dir
 
 MEASURES = {"pledged": MONEY, "paid": MONEY, "records": "bigint", "projects": "bigint", "budget": MONEY}
 
@@ -176,9 +177,14 @@ def country_crosswalk_by_id(spark: SparkSession, root: str, cfg: RunConfig = DEF
     return crosswalk_by_id(c, p, a, n, cfg)
 
 
-def country_crosswalk_by_name(spark: SparkSession, root: str, cfg: RunConfig = DEFAULT_CONFIG) -> DataFrame:
+def country_crosswalk_by_name(spark: SparkSession, root: str, out_dir: str | None = None,
+                              cfg: RunConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Build the display crosswalk, export it as headed CSV in report order
+    (country rows, then TOTAL) and return it."""
     c, p, a, n = _tables(spark, root, "contributions", "projects", "announcements", "name_aliases")
-    return crosswalk_by_name(c, p, a, n, cfg)
+    table = crosswalk_by_name(c, p, a, n, cfg).persist()
+    write_report_csv(table, run_dir(spark, "country_crosswalk_csv", out_dir))
+    return table
 
 
 def crosswalk_all_years(spark: SparkSession, root: str, cfg: RunConfig = DEFAULT_CONFIG) -> DataFrame:

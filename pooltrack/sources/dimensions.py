@@ -78,3 +78,8 @@ def list_countries(announcements: DataFrame, aliases: DataFrame, announcement: s
     listed = announcements.where(F.col("announcement") == announcement)
     return with_country(listed, "country", aliases, out="__country").select(
         F.col("__country").alias("country")).distinct()
+
+
+def read_boundaries(spark: SparkSession, path: str) -> DataFrame:
+    """Country shapes as one row per ring: ``(name, polygon, ring, points)``."""
+    return spark.read.schema(BOUNDARY_SCHEMA).parquet(path)

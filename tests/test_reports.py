@@ -124,3 +124,19 @@ def test_top_donors_keep_ties(spark, sf001):
         per_year.setdefault(r["fiscal_year"], []).append(r)
     for year_rows in per_year.values():
         assert max(r["rank"] for r in year_rows) <= 10
+
+
+def test_exported_reports_keep_their_row_order(spark, sf001, scratch):
+    import glob
+    import os
+
+    from pooltrack.sources.reports import read_report_csv
+
+    table = crosswalk.country_crosswalk_by_name(spark, sf001, out_dir=scratch)
+    folder = glob.glob(os.path.join(scratch, "country_crosswalk_csv", "*"))[0]
+    files = [f for f in os.listdir(folder) if f.endswith(".csv")]
+    assert len(files) == 1
+    written = [r["country"] for r in read_report_csv(spark, folder).collect()]
+    assert written == [r["country"] for r in table.collect()] and written[-1] == "TOTAL"
+    summary_rows = summary.combined_fund_summary(spark, sf001, out_dir=scratch).collect()
+    assert summary_rows

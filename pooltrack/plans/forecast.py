@@ -1,13 +1,18 @@
 """Payment forecast: how much of this year's pledges each donor will still
-pay into each fund, judged by how the donor paid in earlier years.
-
-For every (donor, fund) the paid share of earlier years' pledges
-(sum paid / sum pledged over fiscal years before the current one) is the
-expected final paid share. The current year's expected payment is that
-share of its pledges, never below what is already paid; what remains to be
-paid is the expected payment minus the amount paid so far, capped at the
-outstanding amount. Donor-fund pairs without history fall back to the
-donor's share across all funds, and then to the share of all donors.
+pay into each fund, judged by how donors paid in earlier years.
+
+The expected final paid share of a (donor, fund) pair is estimated from
+earlier fiscal years with shrinkage: the pair's own history is pulled
+toward the donor's share across funds, and the donor's toward the share
+of all donors, each with a prior worth ``prior_records`` average pledges.
+A pair with a long history keeps its own share; a pair with little history
+(or a noisy one) is forecast like its donor, then like everybody. The
+current year's expected payment is that share of its pledges; what remains
+to be paid is the expected payment minus what is already paid, between 0
+and the outstanding amount.
+
+:func:`forecast_backtest_table` scores the same rule on a finished year,
+using only the years before it.
 """
 
 from __future__ import annotations
@@ -16,49 +21,92 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pooltrack.config import DEFAULT_CONFIG, RunConfig
-from pooltrack.functions.parse import MONEY, dsum, nonneg_ratio
+from pooltrack.functions.parse import MONEY, dsum
 from pooltrack.functions.text import strip_text
 from pooltrack.sources.tables import read_table
 
+# Prior weight of the broader share, in average past pledges.
+PRIOR_RECORDS = 50
+
+
+def _clamp(share: Column) -> Column:
+    return F.least(F.greatest(share, F.lit(0.0)), F.lit(1.0))
 
-def _share(paid: str, pledged: str) -> Column:
-    """Paid share clamped to [0, 1]; NULL without a positive pledge."""
-    ratio = F.when(F.col(pledged) > 0, nonneg_ratio(paid, pledged))
-    return F.least(F.greatest(ratio, F.lit(0.0)), F.lit(1.0))
 
+def _shrunk(paid: Column, pledged: Column, prior_share: Column, prior_amount: Column) -> Column:
+    """(paid + prior_amount * prior_share) / (pledged + prior_amount), in [0, 1]."""
+    num = paid.cast("double") + prior_amount * prior_share
+    den = pledged.cast("double") + prior_amount
+    return _clamp(F.coalesce(F.try_divide(num, den), prior_share))
 
-def payment_forecast_table(contributions: DataFrame, year: int) -> DataFrame:
+
+def pair_history(contributions: DataFrame, year: int) -> DataFrame:
+    """Per (donor, fund): pledged and paid in ``year`` and in earlier years."""
     rows = (contributions.withColumn("donor", strip_text("donor_name"))
             .where(F.col("donor").isNotNull() & F.col("fund_id").isNotNull() & F.col("fiscal_year").isNotNull()
                    & (F.col("fiscal_year") <= year)))
     is_now = F.col("fiscal_year") == year
-    per_pair = rows.groupBy("donor", "fund_id").agg(
+    return rows.groupBy("donor", "fund_id").agg(
         dsum(F.when(is_now, F.col("pledge_amt"))).alias("pledged"),
         dsum(F.when(is_now, F.col("paid_amt"))).alias("paid"),
         dsum(F.when(~is_now, F.col("pledge_amt"))).alias("past_pledged"),
-        dsum(F.when(~is_now, F.col("paid_amt"))).alias("past_paid"))
-    per_donor = per_pair.groupBy("donor").agg(F.sum("past_pledged").alias("d_pledged"),
-                                              F.sum("past_paid").alias("d_paid"))
-    overall = per_pair.select(_share_of_sums()).scalar()
-    current = per_pair.where(F.col("pledged") != 0).join(per_donor, "donor", "left")
-    share = F.coalesce(_share("past_paid", "past_pledged"), _share("d_paid", "d_pledged"), overall)
-    basis = (F.when(_share("past_paid", "past_pledged").isNotNull(), F.lit("donor and fund"))
-             .when(_share("d_paid", "d_pledged").isNotNull(), F.lit("donor"))
-             .otherwise(F.lit("all donors")))
+        dsum(F.when(~is_now, F.col("paid_amt"))).alias("past_paid"),
+        F.count(F.when(~is_now, F.lit(1))).alias("past_records"))
+
+
+def expected_shares(pairs: DataFrame, prior_records: int = PRIOR_RECORDS) -> DataFrame:
+    """Adds ``paid_share``: the shrunk expected final paid share of each pair.
+
+    The overall share and the average past pledge are scalar subqueries;
+    donor shares come from a per-donor aggregate joined back by donor.
+    """
+    totals = pairs.agg(
+        _clamp(F.coalesce(F.try_divide(F.sum("past_paid").cast("double"), F.sum("past_pledged").cast("double")),
+                          F.lit(0.0))).alias("overall"),
+        F.coalesce(F.try_divide(F.sum("past_pledged").cast("double"), F.sum("past_records").cast("double")),
+                   F.lit(0.0)).alias("avg_pledge"))
+    overall = totals.select("overall").scalar()
+    prior_amount = totals.select(F.col("avg_pledge") * F.lit(prior_records)).scalar()
+    donors = pairs.groupBy("donor").agg(
+        _shrunk(F.sum("past_paid"), F.sum("past_pledged"), overall, prior_amount).alias("donor_share"))
+    return (pairs.join(donors, "donor", "left")
+            .withColumn("paid_share", _shrunk(F.col("past_paid"), F.col("past_pledged"),
+                                              F.col("donor_share"), prior_amount))
+            .withColumn("overall_share", overall))
+
+
+def payment_forecast_table(contributions: DataFrame, year: int, prior_records: int = PRIOR_RECORDS) -> DataFrame:
+    current = expected_shares(pair_history(contributions, year), prior_records).where(F.col("pledged") != 0)
     outstanding = F.greatest(F.col("pledged") - F.col("paid"), F.lit(0).cast(MONEY))
     expected = (F.col("pledged").cast("double") * F.col("paid_share")).cast(MONEY)
     remaining = F.least(F.greatest(expected - F.col("paid"), F.lit(0).cast(MONEY)), outstanding)
-    return (current.withColumn("paid_share", share)
-            .select("donor", "fund_id", F.lit(year).alias("fiscal_year"), "pledged", "paid",
-                    outstanding.cast(MONEY).alias("outstanding"), "paid_share", basis.alias("basis"),
-                    remaining.cast(MONEY).alias("forecast_to_pay")))
+    return current.select("donor", "fund_id", F.lit(year).alias("fiscal_year"), "pledged", "paid",
+                          outstanding.cast(MONEY).alias("outstanding"), "paid_share", "past_records",
+                          remaining.cast(MONEY).alias("forecast_to_pay"))
 
 
-def _share_of_sums() -> Column:
-    pledged, paid = F.sum("past_pledged"), F.sum("past_paid")
-    ratio = F.when(pledged > 0, nonneg_ratio(paid, pledged))
-    return F.coalesce(F.least(F.greatest(ratio, F.lit(0.0)), F.lit(1.0)), F.lit(0.0))
+def forecast_backtest_table(contributions: DataFrame, year: int, prior_records: int = PRIOR_RECORDS) -> DataFrame:
+    """Held-out check of the forecast rule on a finished year.
+
+    For every (donor, fund) with pledges in ``year``, the paid share is
+    estimated from earlier years only and compared with what was actually
+    paid in ``year``. The naive column uses one overall share for every pair.
+    """
+    scored = expected_shares(pair_history(contributions, year), prior_records).where(F.col("pledged") > 0)
+    pledged = F.col("pledged").cast("double")
+    out = scored.select(
+        "donor", "fund_id", F.lit(year).alias("fiscal_year"), "pledged",
+        (pledged * F.col("paid_share")).cast(MONEY).alias("predicted_paid"), F.col("paid").alias("actual_paid"),
+        (pledged * F.col("overall_share")).cast(MONEY).alias("naive_paid"))
+    return out.withColumns({
+        "abs_error": F.abs(F.col("predicted_paid") - F.col("actual_paid")).cast(MONEY),
+        "naive_abs_error": F.abs(F.col("naive_paid") - F.col("actual_paid")).cast(MONEY)})
 
 
 def payment_forecast(spark: SparkSession, root: str, cfg: RunConfig = DEFAULT_CONFIG) -> DataFrame:
     return payment_forecast_table(read_table(spark, root, "contributions"), cfg.year)
+
+
+def payment_forecast_backtest(spark: SparkSession, root: str, cfg: RunConfig = DEFAULT_CONFIG) -> DataFrame:
+    """The forecast rule scored on the last finished year before ``cfg.year``."""
+    return forecast_backtest_table(read_table(spark, root, "contributions"), cfg.year - 1)

@@ -140,3 +140,15 @@ def test_exported_reports_keep_their_row_order(spark, sf001, scratch):
     assert written == [r["country"] for r in table.collect()] and written[-1] == "TOTAL"
     summary_rows = summary.combined_fund_summary(spark, sf001, out_dir=scratch).collect()
     assert summary_rows
+
+
+def test_forecast_backtest_is_scored_on_held_out_year(spark, sf001):
+    rows = forecast.payment_forecast_backtest(spark, sf001).collect()
+    assert rows and all(r["fiscal_year"] == DEFAULT_CONFIG.year - 1 for r in rows)
+    model = sum(r["abs_error"] for r in rows)
+    naive = sum(r["naive_abs_error"] for r in rows)
+    total = sum(r["actual_paid"] for r in rows)
+    # Held-out accuracy: shrinkage keeps the rule within 2% of one overall
+    # share when histories carry little signal, and it beats forecasting no
+    # payment at all (whose error is the total actually paid).
+    assert model <= naive * Decimal("1.02") and model < total

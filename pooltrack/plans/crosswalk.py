@@ -20,6 +20,7 @@ from pooltrack.operators.selection import present_keys, select_donor_year, selec
 from pooltrack.operators.summaries import fill_zero, fund_summary, project_totals, resum, sorted_name_list
 from pooltrack.operators.totals import with_total_row
 from pooltrack.plans.donor import funded_projects_by_name
+from pooltrack.plans.identity import fund_components
 from pooltrack.sources.dimensions import announced_flags, apply_alias, with_country
 from pooltrack.sources.reports import write_report_csv
 from pooltrack.sources.tables import read_table, run_dir
@@ -47,10 +48,17 @@ def crosswalk_by_id(contributions: DataFrame, projects: DataFrame, announcements
     projects of funded fund ids. A funded country on no list keeps NULL
     flags; present means a positive pledge."""
     selected = select_donor_year(contributions, cfg.donor, cfg.year)
-    funding = country_funding(selected, aliases)
     funded_ids = present_keys(selected, "fund_id")
     linked = projects.where(F.col("allocation_year") == cfg.year).join(funded_ids, "fund_id", "left_semi")
-    proj = country_projects(linked, aliases)
+    return crosswalk_linked(contributions, linked, announcements, aliases, cfg)
+
+
+def crosswalk_linked(contributions: DataFrame, linked_projects: DataFrame, announcements: DataFrame,
+                     aliases: DataFrame, cfg: RunConfig = DEFAULT_CONFIG) -> DataFrame:
+    """The by-id crosswalk layout over an already linked set of projects."""
+    selected = select_donor_year(contributions, cfg.donor, cfg.year)
+    funding = country_funding(selected, aliases)
+    proj = country_projects(linked_projects, aliases)
     flags = announced_flags(announcements, aliases, cfg.list_1, cfg.list_2).drop("first_announced")
     crosswalk = fill_zero(flags.join(funding, "country", "full").join(proj, "country", "left"), MEASURES)
     crosswalk = crosswalk.withColumn("present", F.col("pledged") > 0)
@@ -59,6 +67,20 @@ def crosswalk_by_id(contributions: DataFrame, projects: DataFrame, announcements
             .orderBy(F.desc("present"), F.desc("paid"), F.asc("country")))
 
 
+def crosswalk_by_component(contributions: DataFrame, projects: DataFrame, announcements: DataFrame,
+                           aliases: DataFrame, components: DataFrame, cfg: RunConfig = DEFAULT_CONFIG) -> DataFrame:
+    """The crosswalk with projects linked through fund identity components:
+    a project links when its fund id is in the same component as a fund id
+    that received a selected contribution, so renamed or re-numbered funds
+    keep their projects. ``components`` maps ``fund_id`` to ``component``."""
+    selected = select_donor_year(contributions, cfg.donor, cfg.year)
+    ids = components.select("fund_id", "component")
+    funded = present_keys(selected, "fund_id").join(ids, "fund_id").select("component").distinct()
+    linked = (projects.where(F.col("allocation_year") == cfg.year).join(ids, "fund_id")
+              .join(funded, "component", "left_semi").drop("component"))
+    return crosswalk_linked(contributions, linked, announcements, aliases, cfg)
+
+
 def crosswalk_years(contributions: DataFrame, projects: DataFrame, announcements: DataFrame,
                     aliases: DataFrame, cfg: RunConfig = DEFAULT_CONFIG) -> DataFrame:
     """:func:`crosswalk_by_id` for every year of ``cfg.years`` in one plan:
@@ -187,6 +209,11 @@ def country_crosswalk_by_name(spark: SparkSession, root: str, out_dir: str | Non
     return table
 
 
+def country_crosswalk_by_component(spark: SparkSession, root: str, cfg: RunConfig = DEFAULT_CONFIG) -> DataFrame:
+    c, p, a, n = _tables(spark, root, "contributions", "projects", "announcements", "name_aliases")
+    return crosswalk_by_component(c, p, a, n, fund_components(c, p), cfg)
+
+
 def crosswalk_all_years(spark: SparkSession, root: str, cfg: RunConfig = DEFAULT_CONFIG) -> DataFrame:
     c, p, a, n = _tables(spark, root, "contributions", "projects", "announcements", "name_aliases")
     return crosswalk_years(c, p, a, n, cfg)

@@ -368,3 +368,57 @@ SELECT fund_name, regexp_matches(fund_name, 'RhPF|ESAHF|AP-RHPF') AS regional,
        coalesce(list_sort(list(DISTINCT fund_id) FILTER (WHERE fund_id IS NOT NULL)), []) AS fund_ids
 FROM pairs WHERE fund_name IS NOT NULL GROUP BY fund_name
 """
+
+
+# ---- year-over-year changes ---------------------------------------------------
+
+def donor_fund_changes(contributions: DataFrame, last_year: int | None = None) -> DataFrame:
+    """Each donor's pledged and paid per fund and year beside the year before.
+
+    Yearly totals are joined with themselves shifted by one year (a full
+    outer join on donor, fund and year), so a fund appears as 'new' in its
+    first year, 'continued' while funded, and 'dropped' in the year after
+    its last one. No window is needed and the join runs on aggregates.
+    ``last_year`` caps the 'dropped' rows (default: the last year seen).
+    """
+    rows = with_donor(contributions).where(
+        F.col("donor").isNotNull() & F.col("fiscal_year").isNotNull() & F.col("fund_id").isNotNull())
+    yearly = rows.groupBy("donor", "fund_id", "fiscal_year").agg(
+        dsum("pledge_amt").alias("pledged"), dsum("paid_amt").alias("paid"))
+    before = yearly.select("donor", "fund_id", (F.col("fiscal_year") + 1).alias("fiscal_year"),
+                           F.col("pledged").alias("prev_pledged"), F.col("paid").alias("prev_paid"))
+    cap = F.lit(last_year) if last_year is not None else yearly.select(F.max("fiscal_year")).scalar()
+    joined = yearly.join(before, ["donor", "fund_id", "fiscal_year"], "full").where(F.col("fiscal_year") <= cap)
+    status = (F.when(F.col("prev_pledged").isNull(), F.lit("new"))
+              .when(F.col("pledged").isNull(), F.lit("dropped")).otherwise(F.lit("continued")))
+    filled = fill_zero(joined.withColumn("status", status),
+                       {"pledged": MONEY, "paid": MONEY, "prev_pledged": MONEY, "prev_paid": MONEY})
+    return filled.select(
+        "donor", "fund_id", F.col("fiscal_year").cast("int").alias("fiscal_year"), "status", "pledged", "paid",
+        "prev_pledged", "prev_paid", (F.col("pledged") - F.col("prev_pledged")).cast(MONEY).alias("pledged_change"),
+        (F.col("paid") - F.col("prev_paid")).cast(MONEY).alias("paid_change"))
+
+
+def donor_fund_year_changes(spark: SparkSession, root: str) -> DataFrame:
+    return donor_fund_changes(read_table(spark, root, "contributions"))
+
+
+DONOR_FUND_YEAR_CHANGES_SQL = f"""
+WITH y AS (
+  SELECT {sql_strip('donor_name')} AS donor, fund_id, fiscal_year, coalesce(sum(pledge_amt), 0) AS pledged,
+         coalesce(sum(paid_amt), 0) AS paid
+  FROM contributions WHERE donor_name IS NOT NULL AND fiscal_year IS NOT NULL AND fund_id IS NOT NULL
+  GROUP BY 1, 2, 3),
+b AS (SELECT donor, fund_id, fiscal_year + 1 AS fiscal_year, pledged AS prev_pledged, paid AS prev_paid FROM y),
+j AS (SELECT coalesce(y.donor, b.donor) AS donor, coalesce(y.fund_id, b.fund_id) AS fund_id,
+             coalesce(y.fiscal_year, b.fiscal_year) AS fiscal_year, y.pledged, y.paid, b.prev_pledged, b.prev_paid
+      FROM y FULL OUTER JOIN b ON y.donor = b.donor AND y.fund_id = b.fund_id AND y.fiscal_year = b.fiscal_year)
+SELECT donor, fund_id, CAST(fiscal_year AS INTEGER) AS fiscal_year,
+       CASE WHEN prev_pledged IS NULL THEN 'new' WHEN pledged IS NULL THEN 'dropped' ELSE 'continued' END AS status,
+       CAST(coalesce(pledged, 0) AS DECIMAL(18,2)) AS pledged, CAST(coalesce(paid, 0) AS DECIMAL(18,2)) AS paid,
+       CAST(coalesce(prev_pledged, 0) AS DECIMAL(18,2)) AS prev_pledged,
+       CAST(coalesce(prev_paid, 0) AS DECIMAL(18,2)) AS prev_paid,
+       CAST(coalesce(pledged, 0) - coalesce(prev_pledged, 0) AS DECIMAL(18,2)) AS pledged_change,
+       CAST(coalesce(paid, 0) - coalesce(prev_paid, 0) AS DECIMAL(18,2)) AS paid_change
+FROM j WHERE fiscal_year <= (SELECT max(fiscal_year) FROM y)
+"""

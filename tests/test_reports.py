@@ -152,3 +152,10 @@ def test_forecast_backtest_is_scored_on_held_out_year(spark, sf001):
     # share when histories carry little signal, and it beats forecasting no
     # payment at all (whose error is the total actually paid).
     assert model <= naive * Decimal("1.02") and model < total
+
+
+def test_component_links_keep_every_id_link(spark, sf001):
+    by_id = {r["country"]: r["projects"] for r in crosswalk.country_crosswalk_by_id(spark, sf001).collect()}
+    by_component = {r["country"]: r for r in crosswalk.country_crosswalk_by_component(spark, sf001).collect()}
+    assert set(by_id) == set(by_component)
+    assert all(by_component[c]["projects"] >= n for c, n in by_id.items())

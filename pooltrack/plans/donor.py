@@ -93,7 +93,7 @@ def budget_by_org_type(projects: DataFrame, selected: DataFrame, cfg: RunConfig
     """Project count, budget and budget share per org type (NULL is a type)."""
     funded = funded_projects_by_id(projects, selected, cfg.year)
     by_type = project_totals(funded, ["org_type"])
-    total = F.sum("budget").over(Window.partitionBy())
+    total = by_type.select(F.sum("budget")).scalar()
     return by_type.select("org_type", "projects", "budget",
                           nonneg_ratio(F.col("budget"), total).alias("share"))
 

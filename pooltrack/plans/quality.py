@@ -50,9 +50,9 @@ def split_and_write(contributions: DataFrame, target: str) -> tuple[str, str]:
     """Write ``clean`` (all columns) and ``quarantine`` (reason first) under ``target``."""
     checked = with_reason(contributions)
     clean_path, quarantine_path = f"{target}/clean", f"{target}/quarantine"
-    checked.where(F.col("reason").isNull()).drop("reason").write.mode("overwrite").parquet(clean_path)
+    checked.where(F.col("reason").isNull()).drop("reason").write.mode("errorifexists").parquet(clean_path)
     (checked.where(F.col("reason").isNotNull()).select("reason", *QUARANTINE_COLUMNS)
-     .write.mode("overwrite").parquet(quarantine_path))
+     .write.mode("errorifexists").parquet(quarantine_path))
     return clean_path, quarantine_path
 
 

@@ -1,7 +1,9 @@
 """Bundles: an ordered set of named tables written as one run.
 
 Each run writes its tables to ``<root>/runs/<run_id>/<name>`` and then, last,
-its manifest to ``<root>/manifests/run_id=<run_id>``. Readers resolve a name
+its manifest to ``<root>/manifests/run_id=<run_id>``. Every path is new to the
+run, so writes never replace existing files; a rerun supersedes the earlier
+bundle through its newer manifest. Readers resolve a name
 through the newest manifest only, so a run stopped before its manifest
 leaves the previous bundle readable, and tables an earlier run wrote but
 the latest did not are no longer served.
@@ -21,12 +23,13 @@ MANIFEST_SCHEMA = "position int, table_name string, path string, partitioned_by
 
 def write_partitioned(df: DataFrame, label: str, path: str) -> None:
     """One folder per value of ``label``; rows with a NULL label are dropped.
+    ``path`` must not exist yet.
 
     A rebalance on the label lets adaptive execution split a hot label over
     several tasks instead of writing it from one.
     """
     (df.where(F.col(label).isNotNull()).hint("rebalance", label)
-     .write.mode("overwrite").partitionBy(label).parquet(path))
+     .write.mode("errorifexists").partitionBy(label).parquet(path))
 
 
 def read_partition(spark: SparkSession, path: str, label: str, value: str) -> DataFrame:
@@ -49,10 +52,10 @@ def write_bundle(spark: SparkSession, tables: Sequence[tuple[str, DataFrame]], r
         if name in partitioned:
             write_partitioned(df, partitioned[name], path)
         else:
-            df.write.mode("overwrite").parquet(path)
+            df.write.mode("errorifexists").parquet(path)
         entries.append((position, name, path, partitioned.get(name)))
     manifest = spark.createDataFrame(entries, MANIFEST_SCHEMA)
-    manifest.coalesce(1).write.mode("overwrite").parquet(f"{root}/manifests/run_id={run_id}")
+    manifest.coalesce(1).write.mode("errorifexists").parquet(f"{root}/manifests/run_id={run_id}")
     return run_id
 
 

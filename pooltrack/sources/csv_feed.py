@@ -66,7 +66,7 @@ def write_feed_csv(df: DataFrame, path: str, feed_columns: dict[str, tuple[str,
     to_feed = {canon: feed for feed, (canon, _) in feed_columns.items()}
     text = _as_text(df)
     text = text.select([F.col(c).alias(to_feed.get(c, c)) for c in text.columns])
-    (text.write.mode("overwrite").options(**CSV_OPTIONS)
+    (text.write.mode("errorifexists").options(**CSV_OPTIONS)
      .option("quoteAll", "false").option("emptyValue", '""').csv(path))
 
 

@@ -16,7 +16,7 @@ def write_report_csv(df: DataFrame, path: str, order: Sequence[Column | str] = (
     """Write ``df`` as one CSV file with a header row, sorted by ``order``
     when given, else in the order ``df`` is already sorted in."""
     ordered = df.orderBy(*order) if order else df
-    (ordered.coalesce(1).write.mode("overwrite")
+    (ordered.coalesce(1).write.mode("errorifexists")
      .option("header", "true").option("quote", '"').option("escape", '"')
      .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
      .csv(path))

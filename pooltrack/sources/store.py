@@ -88,8 +88,10 @@ def apply_batches(spark: SparkSession, store: str, rows: DataFrame, batch: Colum
     batches = sorted(r["batch"] for r in pending.select("batch").distinct().collect())
     if batches:
         dynamic = {"partitionOverwriteMode": "dynamic"}
-        (latest_per_key(pending, group=["batch"]).write.mode("overwrite").options(**dynamic)
-         .partitionBy("batch").parquet(f"{store}/deltas"))
+        # Rebalancing on the batch lets adaptive execution write few files
+        # per small batch and split a large one over several writers.
+        (latest_per_key(pending, group=["batch"]).hint("rebalance", "batch").write.mode("overwrite")
+         .options(**dynamic).partitionBy("batch").parquet(f"{store}/deltas"))
         (pending.where(F.col(KEY).isNull()).write.mode("overwrite").options(**dynamic)
          .partitionBy("batch").parquet(f"{store}/rejected"))
         _commit(spark, store, batches)

@@ -211,7 +211,7 @@ def write_flat_xml(df: DataFrame, path: str, row_tag: str, feed_columns: dict[st
     child element per non-NULL column under its feed name."""
     to_feed = {canon: feed for feed, (canon, _) in feed_columns.items()}
     text = df.select([F.col(c).cast("string").alias(to_feed.get(c, c)) for c in df.columns])
-    (text.write.mode("overwrite").format("xml")
+    (text.write.mode("errorifexists").format("xml")
      .option("rowTag", row_tag).option("rootTag", root_tag).save(path))
 
 

@@ -97,6 +97,7 @@ def test_global_workbook_metrics(spark, sf001, scratch):
 
 
 def test_quarantine_reasons_follow_check_order(spark):
+    # Made-up contribution rows, one per check.
     rows = [(None, None, None, None, None, None, None, None, None, None, None),
             ("C1", None, "x", 1, "f", Decimal(1), None, None, None, "Contribution", None),
             ("C2", 2026, "  ", 1, "f", Decimal(1), None, None, None, "Contribution", None),

@@ -160,3 +160,11 @@ def test_component_links_keep_every_id_link(spark, sf001):
     by_component = {r["country"]: r for r in crosswalk.country_crosswalk_by_component(spark, sf001).collect()}
     assert set(by_id) == set(by_component)
     assert all(by_component[c]["projects"] >= n for c, n in by_id.items())
+
+
+def test_map_scale_spans_the_drawn_shapes(spark, sf001):
+    rows = summary.labeled_map_dataset(spark, sf001).collect()
+    funded = [r for r in rows if r["paid"] is not None]
+    assert funded and all(r["scale_max"] == max(f["paid"] for f in funded) for r in funded)
+    assert all(r["label"] is None and r["anchor_x"] is None for r in rows if r["paid"] is None)
+    assert all(r["label"].split("\n")[0] == r["fund"] for r in funded)

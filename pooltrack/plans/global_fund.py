@@ -18,7 +18,8 @@ from pooltrack.operators.summaries import allocation_summary
 from pooltrack.sources.bundle import read_bundle_table, write_bundle, write_partitioned
 from pooltrack.sources.tables import read_table, run_dir
 from pooltrack.sources.xml_feed import (
-    field_kinds, parse_global_feed, parse_records, raw_fields, received_instalments, split_parsed, type_fields,
+    field_kinds, parse_global_feed, parse_records, raw_fields, received_instalments, records_mentioning,
+    split_parsed, type_fields,
 )
 
 METRICS = (
@@ -133,6 +134,9 @@ def write_global_bundle(spark: SparkSession, feed: DataFrame, allocations: DataF
     parsed = parse_records(feed, keep=("feed_year", "fetched_at"))
     good, rejected = split_parsed(parsed)
     records = type_fields(raw_fields(good, keep=("feed_year", "fetched_at")), keep=("feed_year", "fetched_at"))
+    # Several tables derive from the parsed records; keep them for the span
+    # of the bundle write so the XML is parsed once, not once per table.
+    records = records.persist()
     selected = selected_records(records, cfg)
     provenance = spark.createDataFrame([
         (1, "Workbook generated", cfg.run_time.strftime("%Y-%m-%d %H:%M:%S")),
@@ -155,7 +159,10 @@ def write_global_bundle(spark: SparkSession, feed: DataFrame, allocations: DataF
         ("allocations_by_window", by_dimension(allocations, ["window_name"], cfg.year)),
         ("allocation_slices", allocation_slices(allocations, cfg)),
     ]
-    return write_bundle(spark, tables, root, partitioned={"allocation_slices": "slice_label"})
+    try:
+        return write_bundle(spark, tables, root, partitioned={"allocation_slices": "slice_label"})
+    finally:
+        records.unpersist()
 
 
 # ---- jobs over landed tables ------------------------------------------------
@@ -164,6 +171,12 @@ def global_records(spark: SparkSession, root: str) -> DataFrame:
     return parse_global_feed(read_table(spark, root, "global_feed"))
 
 
+def donor_global_records(spark: SparkSession, root: str, donor: str) -> DataFrame:
+    """Typed records that may belong to ``donor``; only those are parsed.
+    Callers still select the donor exactly after parsing."""
+    return parse_global_feed(records_mentioning(read_table(spark, root, "global_feed"), donor))
+
+
 def global_contribution_parse(spark: SparkSession, root: str) -> DataFrame:
     return global_records(spark, root)
 

@@ -233,3 +233,23 @@ def read_flat_xml(spark: SparkSession, path: str, row_tag: str,
             value = text.try_cast(dtype)
         cols.append(value.alias(canon))
     return raw.select(cols)
+
+
+# Characters XML escapes in text; a name holding one may not appear literally.
+XML_ESCAPED = ("&", "<", ">", '"', "'")
+
+
+def records_mentioning(feed: DataFrame, text: str, xml_col: str = "record_xml") -> DataFrame:
+    """Raw records that can hold ``text`` in an element, found before parsing.
+
+    An element whose text (after stripping) equals ``text`` makes the raw
+    record contain it literally, unless the record spells characters as
+    references (``&#...;``) or in CDATA; such records are kept too. The test
+    is a plain substring search, so a donor's reports parse only that
+    donor's records. Names with characters XML escapes skip the test.
+    """
+    if not text or any(ch in text for ch in XML_ESCAPED):
+        return feed
+    raw = F.col(xml_col)
+    return feed.where(F.contains(raw, F.lit(text)) | F.contains(raw, F.lit("&#"))
+                      | F.contains(raw, F.lit("<![CDATA[")))

@@ -60,3 +60,13 @@ def test_every_instalment_is_a_ledger_row(spark):
     rows = received_instalments(feed(spark, RECORD_A, RECORD_B)).orderBy("instalment").collect()
     assert [(r["instalment"], r["received_amount_usd"], r["received_date"]) for r in rows] == [
         (1, Decimal("30.00"), None), (2, Decimal("50.00"), datetime(2026, 3, 4))]
+
+
+def test_prefilter_keeps_every_record_of_the_donor(spark):
+    from pooltrack.sources.xml_feed import records_mentioning
+    # Made-up record spelling the donor with a character reference.
+    encoded = RECORD_B.replace("<Donor>Other</Donor>", "<Donor>Republic of Arv&#101;nia</Donor>")
+    kept = records_mentioning(feed(spark, RECORD_A, RECORD_B, encoded), "Republic of Arvenia")
+    donors = [r["donor"].strip() for r in parse_global_feed(kept).collect()]
+    assert donors == ["Republic of Arvenia", "Republic of Arvenia"]
+    assert records_mentioning(feed(spark, RECORD_B), "A & B").count() == 1

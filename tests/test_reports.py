@@ -168,3 +168,14 @@ def test_map_scale_spans_the_drawn_shapes(spark, sf001):
     assert funded and all(r["scale_max"] == max(f["paid"] for f in funded) for r in funded)
     assert all(r["label"] is None and r["anchor_x"] is None for r in rows if r["paid"] is None)
     assert all(r["label"].split("\n")[0] == r["fund"] for r in funded)
+
+
+def test_prefiltered_donor_records_change_nothing(spark, odd):
+    from pooltrack.sources.xml_feed import parse_global_feed
+    from tests.reference import bag
+    c, g, a, n = (read_table(spark, odd, t) for t in ("contributions", "global_feed", "announcements", "name_aliases"))
+    full = summary.combined_summary(c, parse_global_feed(g), a, n)
+    pre = summary.combined_summary(c, global_fund.donor_global_records(spark, odd, DEFAULT_CONFIG.global_donor), a, n)
+    assert bag(full.collect()) == bag(pre.collect())
+    split_full = summary.global_country_split(c, parse_global_feed(g))
+    assert bag(split_full.collect()) == bag(summary.global_vs_country_fund_split(spark, odd).collect())

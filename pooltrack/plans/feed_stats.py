@@ -84,18 +84,28 @@ def payment_lag(contributions: DataFrame) -> DataFrame:
     """Days from pledge to payment per donor and year (microsecond precision)."""
     rows = with_donor(contributions).where(F.col("donor").isNotNull() & F.col("fiscal_year").isNotNull())
     paid = F.col("paid_date").isNotNull()
-    micros = F.timestamp_diff("MICROSECOND", F.col("pledge_date"), F.col("paid_date"))
-    lag = F.when(paid, micros.cast("double") / F.lit(86400.0 * 1e6))
-    return rows.groupBy("donor", "fiscal_year").agg(
-        F.count_if(paid).alias("paid_rows"), F.avg(lag).alias("avg_lag_days"),
-        F.max(lag).alias("max_lag_days"), F.count_if(paid & (F.col("paid_date") < F.col("pledge_date"))).alias("negative_lags"))
+    micros = F.when(paid, F.timestamp_diff("MICROSECOND", F.col("pledge_date"), F.col("paid_date")))
+    day = F.lit(86400.0 * 1e6)
+    # Lags are summed as exact integer microseconds and divided once, so the
+    # mean does not depend on the order rows are added in.
+    per_donor = rows.groupBy("donor", "fiscal_year").agg(
+        F.count_if(paid).alias("paid_rows"), F.sum(micros).alias("_sum"), F.count(micros).alias("_n"),
+        F.max(micros).alias("_max"), F.count_if(paid & (F.col("paid_date") < F.col("pledge_date"))).alias("negative_lags"))
+    return per_donor.select(
+        "donor", "fiscal_year", "paid_rows",
+        (F.try_divide(F.col("_sum").cast("double"), F.col("_n").cast("double")) / day).alias("avg_lag_days"),
+        (F.col("_max").cast("double") / day).alias("max_lag_days"), "negative_lags")
 
 
 def budget_stats(projects: DataFrame) -> DataFrame:
     rows = projects.where(F.col("fund_id").isNotNull() & F.col("allocation_year").isNotNull())
-    return rows.groupBy("fund_id", "allocation_year").agg(
-        F.count("budget").alias("budgeted"), F.avg(F.col("budget").cast("double")).alias("avg_budget"),
+    # The mean divides the exact decimal sum once, independent of row order.
+    stats = rows.groupBy("fund_id", "allocation_year").agg(
+        F.count("budget").alias("budgeted"), F.sum("budget").alias("_sum"),
         F.min("budget").alias("min_budget"), F.max("budget").alias("max_budget"))
+    return stats.select("fund_id", "allocation_year", "budgeted",
+                        F.try_divide(F.col("_sum").cast("double"), F.col("budgeted").cast("double")).alias("avg_budget"),
+                        "min_budget", "max_budget")
 
 
 def org_totals_by_year(projects: DataFrame) -> DataFrame:
@@ -300,7 +310,8 @@ FROM contributions WHERE fund_id IS NOT NULL GROUP BY fund_id
 """
 
 AVERAGE_PROJECT_BUDGET_BY_FUND_SQL = """
-SELECT fund_id, allocation_year, count(budget) AS budgeted, avg(CAST(budget AS DOUBLE)) AS avg_budget,
+SELECT fund_id, allocation_year, count(budget) AS budgeted,
+       CASE WHEN count(budget) > 0 THEN CAST(sum(budget) AS DOUBLE) / CAST(count(budget) AS DOUBLE) END AS avg_budget,
        min(budget) AS min_budget, max(budget) AS max_budget
 FROM projects WHERE fund_id IS NOT NULL AND allocation_year IS NOT NULL GROUP BY 1, 2
 """
@@ -333,10 +344,12 @@ FROM v GROUP BY project_code HAVING sum(copies) > 1
 PAYMENT_LAG_BY_DONOR_SQL = f"""
 WITH r AS (
   SELECT {sql_strip('donor_name')} AS donor, fiscal_year, paid_date, pledge_date,
-         CASE WHEN paid_date IS NOT NULL
-              THEN CAST(date_diff('microsecond', pledge_date, paid_date) AS DOUBLE) / (86400.0 * 1e6) END AS lag
+         CASE WHEN paid_date IS NOT NULL THEN date_diff('microsecond', pledge_date, paid_date) END AS micros
   FROM contributions WHERE donor_name IS NOT NULL AND fiscal_year IS NOT NULL)
-SELECT donor, fiscal_year, count(paid_date) AS paid_rows, avg(lag) AS avg_lag_days, max(lag) AS max_lag_days,
+SELECT donor, fiscal_year, count(paid_date) AS paid_rows,
+       CASE WHEN count(micros) > 0
+            THEN CAST(sum(micros) AS DOUBLE) / CAST(count(micros) AS DOUBLE) / (86400.0 * 1e6) END AS avg_lag_days,
+       CAST(max(micros) AS DOUBLE) / (86400.0 * 1e6) AS max_lag_days,
        count(*) FILTER (WHERE paid_date IS NOT NULL AND paid_date < pledge_date) AS negative_lags
 FROM r GROUP BY 1, 2
 """

@@ -7,7 +7,7 @@ a third of all rows) reaches the reducers as one partial row per map task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pooltrack.config import DEFAULT_CONFIG, RunConfig
@@ -435,3 +435,53 @@ SELECT donor, fund_id, CAST(fiscal_year AS INTEGER) AS fiscal_year,
        CAST(coalesce(paid, 0) - coalesce(prev_paid, 0) AS DECIMAL(18,2)) AS paid_change
 FROM j WHERE fiscal_year <= (SELECT max(fiscal_year) FROM y)
 """
+
+
+# ---- donor concentration -------------------------------------------------------
+
+def pledge_concentration(contributions: DataFrame) -> DataFrame:
+    """Per fund and fiscal year: how concentrated its pledges are.
+
+    Donors are first summed per (fund, year, donor); the window that ranks
+    them runs over one fund-year at a time, whose size is its number of
+    donors. ``top_share`` is the largest donor's share of the positive
+    pledges; ``donors_for_half`` is how many of the largest donors together
+    reach half of them (ties broken by donor name).
+    """
+    rows = with_donor(contributions).where(
+        F.col("donor").isNotNull() & F.col("fiscal_year").isNotNull() & F.col("fund_id").isNotNull())
+    per_donor = (rows.groupBy("fund_id", "fiscal_year", "donor").agg(dsum("pledge_amt").alias("pledged"))
+                 .where(F.col("pledged") > 0))
+    order = Window.partitionBy("fund_id", "fiscal_year").orderBy(F.desc("pledged"), F.asc("donor"))
+    total = Window.partitionBy("fund_id", "fiscal_year")
+    ranked = per_donor.select(
+        "fund_id", "fiscal_year", "donor", "pledged",
+        F.sum("pledged").over(total).alias("total"),
+        F.sum("pledged").over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("running"),
+        F.row_number().over(order).alias("position"))
+    return ranked.groupBy("fund_id", "fiscal_year").agg(
+        F.count("*").alias("donors"), F.max("total").cast(MONEY).alias("pledged"),
+        F.try_divide(F.max("pledged").cast("double"), F.max("total").cast("double")).alias("top_share"),
+        F.min(F.when(F.col("running") * 2 >= F.col("total"), F.col("position"))).cast("bigint").alias("donors_for_half"))
+
+
+def donor_pledge_concentration(spark: SparkSession, root: str) -> DataFrame:
+    return pledge_concentration(read_table(spark, root, "contributions"))
+
+
+DONOR_PLEDGE_CONCENTRATION_SQL = f"""
+WITH d AS (
+  SELECT fund_id, fiscal_year, {sql_strip('donor_name')} AS donor, sum(pledge_amt) AS pledged
+  FROM contributions WHERE donor_name IS NOT NULL AND fiscal_year IS NOT NULL AND fund_id IS NOT NULL
+  GROUP BY 1, 2, 3 HAVING coalesce(sum(pledge_amt), 0) > 0),
+r AS (
+  SELECT *, sum(pledged) OVER (PARTITION BY fund_id, fiscal_year) AS total,
+         sum(pledged) OVER (PARTITION BY fund_id, fiscal_year ORDER BY pledged DESC, donor
+                            ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS running,
+         row_number() OVER (PARTITION BY fund_id, fiscal_year ORDER BY pledged DESC, donor) AS position
+  FROM d)
+SELECT fund_id, fiscal_year, count(*) AS donors, CAST(max(total) AS DECIMAL(18,2)) AS pledged,
+       CAST(max(pledged) AS DOUBLE) / CAST(max(total) AS DOUBLE) AS top_share,
+       CAST(min(CASE WHEN running * 2 >= total THEN position END) AS BIGINT) AS donors_for_half
+FROM r GROUP BY 1, 2
+"""

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pooltrack.config import DEFAULT_CONFIG, RunConfig
-from pooltrack.functions.parse import MONEY, dsum, nonneg_ratio
+from pooltrack.functions.parse import dsum, nonneg_ratio
 from pooltrack.functions.sql_text import sql_strip
 from pooltrack.functions.text import safe_label
 from pooltrack.operators.ranking import top_k

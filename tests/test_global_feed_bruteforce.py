@@ -78,3 +78,79 @@ def test_parse_equals_python_parse(spark, folder, request):
     got = Counter(tuple(sorted(r.asDict().items())) for r in parse_global_feed(feed).collect())
     missing, extra = expected - got, got - expected
     assert not missing and not extra, (list(missing)[:2], list(extra)[:2])
+
+
+def python_instalments(xml):
+    root = ET.fromstring(xml)
+    contribution_id = typed(text_or_none(root.find("ContributionId")), "bigint")
+    donor = text_or_none(root.find("Donor"))
+    kinds = BLOCK_FIELDS["donorreceived"]
+    rows = []
+    for n, block in enumerate(root.findall("donorreceived/donorreceived"), start=1):
+        rows.append((contribution_id, donor, n,
+                     *[typed(text_or_none(block.find(leaf)), kind) for leaf, (_, kind) in kinds.items()]))
+    return rows
+
+
+def python_raw_texts(xml):
+    root = ET.fromstring(xml)
+    raw = {out: text_or_none(root.find(name)) for name, (out, _) in RECORD_FIELDS.items()}
+    for block, leaves in BLOCK_FIELDS.items():
+        entries = root.findall(f"{block}/{block}")
+        for leaf, (out, _) in leaves.items():
+            raw[out] = text_or_none(next((e.find(leaf) for e in entries if e.find(leaf) is not None), None))
+    return raw
+
+
+def test_instalments_equal_python_ledger(spark, odd):
+    from pooltrack.sources.xml_feed import received_instalments
+    feed = read_table(spark, odd, "global_feed")
+    expected = Counter()
+    for r in feed.select("record_xml").collect():
+        try:
+            expected.update(python_instalments(r["record_xml"]))
+        except ET.ParseError:
+            continue
+    got = Counter(tuple(r) for r in received_instalments(feed).collect())
+    assert got == expected
+
+
+def test_parse_issues_equal_python_counts(spark, odd):
+    from pooltrack.plans.global_fund import parse_issues
+    from pooltrack.sources.xml_feed import field_kinds
+    feed = read_table(spark, odd, "global_feed")
+    kinds = {c: k for c, k in field_kinds().items() if k != "string"}
+    present, bad = Counter(), Counter()
+    for r in feed.select("record_xml").collect():
+        try:
+            raw = python_raw_texts(r["record_xml"])
+        except ET.ParseError:
+            continue
+        for field, kind in kinds.items():
+            if raw[field] is not None:
+                present[field] += 1
+                bad[field] += typed(raw[field], kind) is None
+    got = {r["field"]: (r["present"], r["bad"]) for r in parse_issues(feed).collect()}
+    assert got == {f: (present[f], bad[f]) for f in kinds}
+
+
+def test_donor_year_summary_equals_python_sums(spark, odd):
+    from pooltrack.plans.global_fund import global_donor_year_summary
+    feed = read_table(spark, odd, "global_feed")
+    sums = {}
+    for r in feed.select("record_xml").collect():
+        try:
+            row = parse_one(r["record_xml"])
+        except ET.ParseError:
+            continue
+        if row["donor"] is None or row["year"] is None:
+            continue
+        donor = re.sub(r"^[\s\x1c-\x1f]+|[\s\x1c-\x1f]+$", "", row["donor"])
+        acc = sums.setdefault((donor, row["year"]), [0] + [Decimal("0.00")] * 5)
+        acc[0] += 1
+        for i, col in enumerate(("pledge_amount_usd", "commitment_amount_usd", "received_amount_usd",
+                                 "writeoff_amount_usd", "outstanding_amount_usd"), start=1):
+            acc[i] += row[col] or Decimal("0.00")
+    got = {(r["donor"], r["year"]): [r["records"], r["pledged"], r["committed"], r["received"], r["writeoff"],
+                                     r["outstanding"]] for r in global_donor_year_summary(spark, odd).collect()}
+    assert got == sums

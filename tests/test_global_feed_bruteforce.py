@@ -154,3 +154,29 @@ def test_donor_year_summary_equals_python_sums(spark, odd):
     got = {(r["donor"], r["year"]): [r["records"], r["pledged"], r["committed"], r["received"], r["writeoff"],
                                      r["outstanding"]] for r in global_donor_year_summary(spark, odd).collect()}
     assert got == sums
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_combined_summary_equals_sql_over_python_parse(spark, folder, request, scratch):
+    import duckdb
+
+    from pooltrack.plans import summary
+    from tests.reference import bag
+
+    root = request.getfixturevalue(folder)
+    con = duckdb.connect()
+    for name in ("contributions", "announcements", "name_aliases"):
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{root}/{name}.parquet')")
+    con.execute("CREATE TABLE global_records (donor VARCHAR, year INTEGER, pledge_amount_usd DECIMAL(18,2), "
+                "received_amount_usd DECIMAL(18,2), contribution_code VARCHAR)")
+    rows = []
+    for r in read_table(spark, root, "global_feed").select("record_xml").collect():
+        try:
+            p = parse_one(r["record_xml"])
+        except ET.ParseError:
+            continue
+        rows.append((p["donor"], p["year"], p["pledge_amount_usd"], p["received_amount_usd"], p["contribution_code"]))
+    con.executemany("INSERT INTO global_records VALUES (?, ?, ?, ?, ?)", rows)
+    expected = bag(tuple(r) for r in con.execute(summary.COMBINED_FUND_SUMMARY_SQL).fetchall())
+    got = bag(tuple(r) for r in summary.combined_fund_summary(spark, root, out_dir=scratch).collect())
+    assert got == expected

@@ -352,3 +352,42 @@ SELECT cw.year, cw.country, cw.list_1, cw.list_2,
        CAST(coalesce(pr.budget, 0) AS DECIMAL(18,2)) AS budget, coalesce(cw.pledged, 0) > 0 AS present
 FROM cw LEFT JOIN proj pr ON pr.year = cw.year AND pr.country = cw.country
 """
+
+_REGIONAL_SQL_PATTERN = "|".join(DEFAULT_CONFIG.regional_markers)
+
+COUNTRY_CROSSWALK_BY_NAME_SQL = f"""
+WITH {COUNTRY_ALIAS_CTE}, {_ANNOUNCED}, {_FLAGS}, {_LISTED}, {_SELECTED},
+fund AS (
+  SELECT coalesce(ca.canonical, s.ck) AS country, sum(s.pledge_amt) AS pledged, sum(s.paid_amt) AS paid,
+         count(s.contribution_code) AS records, array_to_string(list_sort(list(DISTINCT s.fund_name)), '; ') AS fund_names
+  FROM ({_keyed('selected', 'fund_name')} WHERE fund_name IS NOT NULL) s
+  LEFT JOIN country_alias ca ON ca.alias = s.ck GROUP BY 1),
+linked AS (SELECT * FROM projects WHERE allocation_year = {DEFAULT_CONFIG.year}
+             AND fund_name IN (SELECT fund_name FROM selected WHERE fund_name IS NOT NULL)),
+proj AS (SELECT coalesce(ca.canonical, p.ck) AS country, count(p.project_code) AS projects, sum(p.budget) AS budget
+         FROM ({_keyed('linked', 'fund_name')}) p LEFT JOIN country_alias ca ON ca.alias = p.ck GROUP BY 1),
+cw AS (
+  SELECT coalesce(l.country, f.country) AS country,
+         CASE WHEN coalesce(l.list_1, false) THEN '✓' ELSE '' END AS list_1,
+         CASE WHEN coalesce(l.list_2, false) THEN '✓' ELSE '' END AS list_2,
+         CASE WHEN f.country IS NOT NULL THEN '✓' ELSE '' END AS present,
+         CAST(coalesce(f.pledged, 0) AS DECIMAL(18,2)) AS pledged, CAST(coalesce(f.paid, 0) AS DECIMAL(18,2)) AS paid,
+         coalesce(f.records, 0) AS records, coalesce(f.fund_names, '') AS fund_names
+  FROM listed l FULL OUTER JOIN fund f ON l.country = f.country),
+rows AS (
+  SELECT cw.*, coalesce(p.projects, 0) AS projects, CAST(coalesce(p.budget, 0) AS DECIMAL(18,2)) AS budget,
+         CASE WHEN regexp_matches(cw.fund_names, '{_REGIONAL_SQL_PATTERN}') THEN 'Regional pooled fund.'
+              WHEN cw.country = 'Tamaris' THEN 'Listed as Velmarra in Second Tranche Notice.'
+              WHEN cw.country IN ('Mossgard', 'Nerith', 'Orlaine')
+                THEN 'Listed in Second Tranche Notice; not matched to contribution data.'
+              ELSE '' END AS notes
+  FROM cw LEFT JOIN proj p ON p.country = cw.country)
+SELECT country, list_1, list_2, present, pledged, paid, records, fund_names, projects, budget, notes FROM rows
+UNION ALL
+SELECT 'TOTAL', CAST(count(*) FILTER (WHERE list_1 = '✓') AS VARCHAR) || ' countries',
+       CAST(count(*) FILTER (WHERE list_2 = '✓') AS VARCHAR) || ' countries',
+       CAST(count(*) FILTER (WHERE present = '✓') AS VARCHAR) || ' funds',
+       CAST(coalesce(sum(pledged), 0) AS DECIMAL(18,2)), CAST(coalesce(sum(paid), 0) AS DECIMAL(18,2)),
+       coalesce(sum(records), 0), '', coalesce(sum(projects), 0), CAST(coalesce(sum(budget), 0) AS DECIMAL(18,2)), ''
+FROM rows
+"""

@@ -76,3 +76,25 @@ def test_reading_one_slice_returns_only_its_rows(spark, scratch):
     assert sorted(r["v"] for r in read_partition(spark, path, "label", "CBPF_A").collect()) == [1, 2]
     # No folder for the NULL label and none left empty.
     assert sorted(n for n in os.listdir(path) if n.startswith("label=")) == ["label=CBPF_A", "label=CBPF_B"]
+
+
+def test_choropleth_rows_follow_the_summary(spark, sf001, scratch):
+    import re
+
+    from pooltrack.sources.tables import read_table
+
+    rows = summary.combined_fund_summary(spark, sf001, out_dir=scratch).collect()
+    heatmap = {r["alias"]: r["canonical"] for r in read_table(spark, sf001, "name_aliases").collect()
+               if r["alias_set"] == "heatmap"}
+
+    def dollars(x):
+        return f"${round(x):,}"  # Python rounds half to even, as the report does
+
+    expected = sorted(
+        (r["fund"], heatmap.get(re.sub(r"\s*\([^\n]*?\)", "", r["country"]),
+                                re.sub(r"\s*\([^\n]*?\)", "", r["country"])),
+         r["paid"], dollars(r["paid"]), dollars(r["pledged"]))
+        for r in rows if r["fund"] not in ("CERF", "TOTAL"))
+    got = sorted((r["fund"], r["map_country"], r["paid"], r["paid_text"], r["pledged_text"])
+                 for r in summary.choropleth_dataset(spark, sf001).collect())
+    assert got == expected

@@ -305,3 +305,29 @@ SELECT org_type, projects, budget,
             ELSE CAST(budget AS DOUBLE) / CAST(sum(budget) OVER () AS DOUBLE) END AS share
 FROM t
 """
+
+# Slice label of a funded fund id: prefix + its first non-NULL fund name in
+# project-code order (NULL codes last), label-forbidden characters removed,
+# cut to the label width; a label shared by several ids gets '_<fund_id>'.
+FUND_PROJECT_SLICES_BY_ID_SQL = f"""
+WITH {_SELECTED},
+funded AS (SELECT * FROM projects WHERE allocation_year = {DEFAULT_CONFIG.year}
+             AND fund_id IN (SELECT fund_id FROM selected WHERE fund_id IS NOT NULL)),
+names AS (
+  SELECT fund_id,
+         coalesce(first(fund_name ORDER BY project_code IS NULL, project_code, fund_name)
+                    FILTER (WHERE fund_name IS NOT NULL), CAST(fund_id AS VARCHAR)) AS first_name
+  FROM funded GROUP BY fund_id),
+based AS (
+  SELECT fund_id,
+         substr(regexp_replace('{DEFAULT_CONFIG.country_slice_prefix}' || first_name, '[\\[\\]:*?/\\\\]', '', 'g'),
+                1, {DEFAULT_CONFIG.label_width}) AS base
+  FROM names),
+labels AS (
+  SELECT fund_id, CASE WHEN count(*) OVER (PARTITION BY base) > 1 THEN base || '_' || CAST(fund_id AS VARCHAR)
+                       ELSE base END AS slice_label
+  FROM based)
+SELECT l.slice_label, f.project_code, f.allocation_year, f.fund_id, f.fund_name, f.org_name, f.org_type,
+       f.project_title, f.project_status, f.budget
+FROM funded f JOIN labels l ON l.fund_id = f.fund_id
+"""

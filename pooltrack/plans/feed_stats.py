@@ -485,3 +485,10 @@ SELECT fund_id, fiscal_year, count(*) AS donors, CAST(max(total) AS DECIMAL(18,2
        CAST(min(CASE WHEN running * 2 >= total THEN position END) AS BIGINT) AS donors_for_half
 FROM r GROUP BY 1, 2
 """
+
+TABLE_PROFILE_SQL = " UNION ALL ".join(
+    f"SELECT '{n}' AS table_name, (SELECT count(*) FROM {n}) AS rows, "
+    f"CAST((SELECT count(*) FROM duckdb_columns() WHERE table_name = '{n}') AS INTEGER) AS column_count, "
+    f"(SELECT string_agg(column_name, ', ' ORDER BY column_index) FROM duckdb_columns() "
+    f"WHERE table_name = '{n}') AS column_names"
+    for n in PROFILED_TABLES)

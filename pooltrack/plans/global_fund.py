@@ -247,3 +247,24 @@ ALLOCATIONS_BY_COUNTRY_SQL = _allocation_summary_sql(["country_name"])
 ALLOCATIONS_BY_AGENCY_SQL = _allocation_summary_sql(["agency_name", "agency_short_name"])
 ALLOCATIONS_BY_SECTOR_SQL = _allocation_summary_sql(["sector_name"])
 ALLOCATIONS_BY_WINDOW_SQL = _allocation_summary_sql(["window_name"])
+
+# Slice label: prefix + country name, label-forbidden characters removed, cut
+# to the label width; labels shared by several names get '_<n>', n numbering
+# the names in code-point order.
+ALLOCATION_COUNTRY_SLICES_SQL = f"""
+WITH rows AS (SELECT * FROM allocations WHERE allocation_year = {DEFAULT_CONFIG.year} AND country_name IS NOT NULL),
+names AS (
+  SELECT country_name,
+         substr(regexp_replace('{DEFAULT_CONFIG.global_slice_prefix}' || country_name, '[\\[\\]:*?/\\\\]', '', 'g'),
+                1, {DEFAULT_CONFIG.label_width}) AS base
+  FROM (SELECT DISTINCT country_name FROM rows)),
+labels AS (
+  SELECT country_name,
+         CASE WHEN count(*) OVER (PARTITION BY base) > 1
+              THEN base || '_' || CAST(row_number() OVER (PARTITION BY base ORDER BY country_name) AS VARCHAR)
+              ELSE base END AS slice_label
+  FROM names)
+SELECT l.slice_label, r.project_id, r.allocation_year, r.country_name, r.agency_name, r.agency_short_name,
+       r.sector_name, r.window_name, r.amount_approved
+FROM rows r JOIN labels l ON l.country_name = r.country_name
+"""

@@ -7,7 +7,8 @@ overwrite: a batch replayed after a failure has the same id and the same
 input, so it replaces its own earlier output and nothing is counted twice.
 
 Aggregating jobs run in update mode and append each batch's changed groups
-to an update log; the current table is the newest update of every group.
+to an update log; the current table is the newest update of every group,
+read from the newest snapshot of the log plus the batches after it.
 No watermark is set: late records (landing months after their pledge)
 must still change their month, and the state is one row per group, which
 stays small (funds x years, or calendar months).
@@ -17,6 +18,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -63,14 +65,51 @@ def start_update_log(aggregated: DataFrame, sink: str, checkpoint: str,
     return writer.start()
 
 
-def current_totals(spark: SparkSession, sink: str, keys: Sequence[str]) -> DataFrame:
-    """The newest logged update of every group."""
+def _latest_snapshot(spark: SparkSession, snapshots: str) -> int | None:
+    try:
+        return spark.read.parquet(snapshots).select(F.max("v")).first()[0]
+    except AnalysisException:
+        return None
+
+
+def current_totals(spark: SparkSession, sink: str, keys: Sequence[str], snapshots: str | None = None) -> DataFrame:
+    """The newest logged update of every group.
+
+    With ``snapshots``, the newest snapshot stands for every batch up to its
+    version, and only later batches are read (the batch filter prunes the
+    older partition folders).
+    """
     log = spark.read.parquet(sink)
     values = [c for c in log.columns if c != "batch"]
+    version = _latest_snapshot(spark, snapshots) if snapshots else None
+    if version is not None:
+        base = (spark.read.parquet(snapshots).where(F.col("v") == version)
+                .select(*values, F.col("v").alias("batch")))
+        log = base.unionByName(log.where(F.col("batch") > version).select(*values, "batch"))
     latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch")).alias("v"))
     return latest.select("v.*")
 
 
+def snapshot_totals(spark: SparkSession, sink: str, keys: Sequence[str], snapshots: str) -> int | None:
+    """Write the current totals as a snapshot at the newest logged batch.
+
+    A snapshot folder is new for each version, and a snapshot counts only
+    once its data are written (the version column comes from the folder).
+    Returns the version, or None when nothing is logged yet.
+    """
+    try:
+        newest = spark.read.parquet(sink).select(F.max("batch")).first()[0]
+    except AnalysisException:
+        return None
+    if newest is None or newest == _latest_snapshot(spark, snapshots):
+        return newest
+    totals = current_totals(spark, sink, keys, snapshots).persist()
+    totals.count()
+    totals.write.mode("errorifexists").parquet(f"{snapshots}/v={newest}")
+    totals.unpersist()
+    return newest
+
+
 def fund_year_totals(stream: DataFrame) -> DataFrame:
     """Running rows, pledged and paid per (fund_id, fiscal_year)."""
     return (stream.where(F.col("fund_id").isNotNull() & F.col("fiscal_year").isNotNull())

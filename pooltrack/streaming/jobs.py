@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pooltrack.sources.tables import run_dir
 from pooltrack.streaming.feeds import (
     current_totals, fund_year_totals, monthly_pledge_totals, prefer_rocksdb_state, read_feed_stream,
-    read_ingested, run_to_end, start_distinct, start_global_ingest, start_update_log,
+    read_ingested, run_to_end, snapshot_totals, start_distinct, start_global_ingest, start_update_log,
 )
 
 
@@ -30,7 +30,9 @@ def stream_fund_totals(spark: SparkSession, folder: str, files: str = "*.parquet
     state = _state(spark, "contribution_stream_fund_totals", state)
     stream = read_feed_stream(spark, folder, files, _schema(spark, folder, files), max_files_per_trigger)
     run_to_end(start_update_log(fund_year_totals(stream), f"{state}/updates", f"{state}/checkpoint"))
-    return current_totals(spark, f"{state}/updates", ["fund_id", "fiscal_year"])
+    keys = ["fund_id", "fiscal_year"]
+    snapshot_totals(spark, f"{state}/updates", keys, f"{state}/snapshots")
+    return current_totals(spark, f"{state}/updates", keys, f"{state}/snapshots")
 
 
 def stream_monthly_totals(spark: SparkSession, folder: str, files: str = "*.parquet", state: str | None = None,
@@ -38,7 +40,8 @@ def stream_monthly_totals(spark: SparkSession, folder: str, files: str = "*.parq
     state = _state(spark, "monthly_pledge_stream_totals", state)
     stream = read_feed_stream(spark, folder, files, _schema(spark, folder, files), max_files_per_trigger)
     run_to_end(start_update_log(monthly_pledge_totals(stream), f"{state}/updates", f"{state}/checkpoint"))
-    return current_totals(spark, f"{state}/updates", ["month_start"])
+    snapshot_totals(spark, f"{state}/updates", ["month_start"], f"{state}/snapshots")
+    return current_totals(spark, f"{state}/updates", ["month_start"], f"{state}/snapshots")
 
 
 def stream_distinct(spark: SparkSession, folder: str, files: str = "*.parquet", state: str | None = None,

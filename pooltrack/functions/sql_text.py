@@ -1,5 +1,5 @@
-"""Text rules written as DuckDB SQL, for the reference queries that state
-each report's result in plain SQL over the landed tables.
+"""Text rules written as DuckDB SQL, for the plain-SQL statements that state
+each report's result over the landed tables.
 
 DuckDB's regular expressions are RE2, whose ``\\s`` is ASCII only, so the
 Unicode white space that the Spark side strips is listed explicitly.

@@ -256,7 +256,7 @@ def project_totals_by_country_year(spark: SparkSession, root: str) -> DataFrame:
 
 
 
-# ---- reference SQL (DuckDB) over the landed tables ---------------------------
+# ---- the same results as plain SQL (DuckDB) over the landed tables ------------
 
 def _keyed(table: str, name_col: str, extra: str = "*") -> str:
     """Rows of ``table`` with ``ck``, the country key of ``name_col`` before aliasing."""

@@ -238,7 +238,7 @@ def donor_provenance_table(spark: SparkSession, root: str, cfg: RunConfig = DEFA
                       contribution_source=f"{root.rstrip('/')}/contributions.parquet")
 
 
-# ---- reference SQL (DuckDB) over the landed tables ---------------------------
+# ---- the same results as plain SQL (DuckDB) over the landed tables ------------
 
 # The donor's 2026 rows of the contribution feed, donor compared after stripping.
 _SELECTED = f"""selected AS (

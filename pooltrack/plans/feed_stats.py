@@ -249,7 +249,7 @@ def table_profile(spark: SparkSession, root: str, names: tuple[str, ...] = PROFI
     return profile([(n, read_table(spark, root, n)) for n in names])
 
 
-# ---- reference SQL (DuckDB) over the landed tables ---------------------------
+# ---- the same results as plain SQL (DuckDB) over the landed tables ------------
 
 
 DONOR_YEAR_FUND_SUMMARY_SQL = f"""

@@ -231,7 +231,7 @@ def allocation_country_slices(spark: SparkSession, root: str, out_dir: str | Non
     return spark.read.parquet(target).select("slice_label", *ALLOCATION_COLUMNS)
 
 
-# ---- reference SQL (DuckDB) over the landed tables ---------------------------
+# ---- the same results as plain SQL (DuckDB) over the landed tables ------------
 
 def _allocation_summary_sql(dims: list[str]) -> str:
     keys = ", ".join(dims)

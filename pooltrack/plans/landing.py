@@ -87,7 +87,7 @@ def contribution_latest_versions(spark: SparkSession, root: str, out_dir: str |
     return read_store(spark, store, contributions)
 
 
-# ---- reference SQL (DuckDB) over the landed tables ---------------------------
+# ---- the same results as plain SQL (DuckDB) over the landed tables ------------
 
 # A lossless round trip returns the landed table itself.
 CONTRIBUTION_FEED_ROUNDTRIP_SQL = "SELECT * FROM contributions"

@@ -63,7 +63,7 @@ def contribution_quarantine(spark: SparkSession, root: str, out_dir: str | None
     return spark.read.parquet(quarantine_path)
 
 
-# ---- reference SQL (DuckDB) over the landed tables ---------------------------
+# ---- the same results as plain SQL (DuckDB) over the landed tables ------------
 
 CONTRIBUTION_QUARANTINE_SQL = f"""
 WITH r AS (

@@ -89,7 +89,7 @@ def frequent_implementing_orgs(spark: SparkSession, root: str) -> DataFrame:
 
 
 
-# ---- reference SQL (DuckDB) over the landed tables ---------------------------
+# ---- the same results as plain SQL (DuckDB) over the landed tables ------------
 
 # Names on at least one percent of the named rows, with their exact counts.
 FREQUENT_IMPLEMENTING_ORGS_SQL = """

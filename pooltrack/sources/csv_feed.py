@@ -101,7 +101,7 @@ def read_feed_csv(spark: SparkSession, path: str, feed_columns: dict[str, tuple[
 
 
 def cast_by_schema(df: DataFrame, schema_of: DataFrame) -> DataFrame:
-    """Cast pass-through text columns to the types of a reference schema."""
+    """Cast pass-through text columns to the types of a template schema."""
     types = {f.name: f.dataType for f in schema_of.schema.fields}
     return df.select([
         (F.col(c).try_cast(types[c]) if c in types and df.schema[c].dataType != types[c]

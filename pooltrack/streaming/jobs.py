@@ -80,7 +80,7 @@ def global_feed_stream_ingest(spark: SparkSession, root: str) -> DataFrame:
     return stream_global_ingest(spark, root, "global_feed.parquet")
 
 
-# ---- reference SQL (DuckDB): the same results from the table read at once ----
+# ---- plain SQL (DuckDB): the same results from the table read at once --------
 
 CONTRIBUTION_STREAM_FUND_TOTALS_SQL = """
 SELECT fund_id, fiscal_year, count(*) AS rows, CAST(coalesce(sum(pledge_amt), 0) AS DECIMAL(18,2)) AS pledged,

@@ -161,7 +161,7 @@ def test_combined_summary_equals_sql_over_python_parse(spark, folder, request, s
     import duckdb
 
     from pooltrack.plans import summary
-    from tests.reference import bag
+    from tests.sqlcheck import bag
 
     root = request.getfixturevalue(folder)
     con = duckdb.connect()

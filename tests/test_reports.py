@@ -172,7 +172,7 @@ def test_map_scale_spans_the_drawn_shapes(spark, sf001):
 
 def test_prefiltered_donor_records_change_nothing(spark, odd):
     from pooltrack.sources.xml_feed import parse_global_feed
-    from tests.reference import bag
+    from tests.sqlcheck import bag
     c, g, a, n = (read_table(spark, odd, t) for t in ("contributions", "global_feed", "announcements", "name_aliases"))
     full = summary.combined_summary(c, parse_global_feed(g), a, n)
     pre = summary.combined_summary(c, global_fund.donor_global_records(spark, odd, DEFAULT_CONFIG.global_donor), a, n)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pooltrack.plans.landing import month_batch
 from pooltrack.sources.store import apply_batch, apply_batches, compact, committed_batches, read_store
 from pooltrack.sources.tables import read_table
-from tests.reference import bag
+from tests.sqlcheck import bag
 
 
 def test_batches_one_by_one_equal_all_at_once(spark, odd, scratch):

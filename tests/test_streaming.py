@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pooltrack.streaming import jobs
 from pooltrack.streaming.feeds import fund_year_totals, monthly_pledge_totals
 from pooltrack.sources.tables import read_table
-from tests.reference import bag
+from tests.sqlcheck import bag
 
 
 def land_in_parts(df, folder, parts, order):

@@ -179,3 +179,27 @@ def test_prefiltered_donor_records_change_nothing(spark, odd):
     assert bag(full.collect()) == bag(pre.collect())
     split_full = summary.global_country_split(c, parse_global_feed(g))
     assert bag(split_full.collect()) == bag(summary.global_vs_country_fund_split(spark, odd).collect())
+
+
+def test_workbook_bundles_list_their_tables_in_order(spark, sf001, scratch):
+    import glob
+    import os
+
+    from pooltrack.sources.bundle import read_manifest
+
+    donor.donor_funding_workbook(spark, sf001, out_dir=scratch)
+    root = glob.glob(os.path.join(scratch, "donor_funding", "*"))[0]
+    names = [r["table_name"] for r in read_manifest(spark, root).orderBy("position").collect()]
+    assert names == ["provenance", "raw_projects", "raw_contributions", "selected_contributions", "funding",
+                     "project_slices", "empty_slices"]
+    selected = {r["fund_name"] for r in donor.paid_by_fund_dataset(spark, sf001).collect()}
+    sliced = {r["fund_name"] for r in read_bundle_table(spark, root, "project_slices").select("fund_name").distinct().collect()}
+    empty = {r["fund_name"] for r in read_bundle_table(spark, root, "empty_slices").collect()}
+    assert sliced | empty == selected and not sliced & empty
+
+    global_fund.global_fund_workbook(spark, sf001, out_dir=scratch)
+    root = glob.glob(os.path.join(scratch, "global_fund", "*"))[0]
+    names = [r["table_name"] for r in read_manifest(spark, root).orderBy("position").collect()]
+    assert names[:3] == ["validation", "provenance", "raw_records"]
+    assert {"raw_allocations", "selected_records", "donor_metrics", "allocations_by_country", "allocations_by_agency",
+            "allocations_by_sector", "allocations_by_window", "allocation_slices"} <= set(names)

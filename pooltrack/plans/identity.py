@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pooltrack.functions.sql_text import sql_strip
 from pooltrack.functions.text import strip_text
 from pooltrack.operators.components import id_components
 from pooltrack.sources.tables import read_table
@@ -39,3 +40,21 @@ def fund_components(contributions: DataFrame, projects: DataFrame) -> DataFrame:
 
 def fund_identity_components(spark: SparkSession, root: str) -> DataFrame:
     return fund_components(read_table(spark, root, "contributions"), read_table(spark, root, "projects"))
+
+
+# The same components as plain SQL (DuckDB): every fund id reaches the ids
+# that share a stripped name with an id it reaches, until nothing is added.
+FUND_IDENTITY_COMPONENTS_SQL = f"""
+WITH RECURSIVE pairs AS (
+  SELECT fund_id AS id, {sql_strip('fund_name')} AS name FROM contributions
+  UNION SELECT fund_id, {sql_strip('fund_name')} FROM projects),
+edges AS (SELECT DISTINCT id, name FROM pairs WHERE id IS NOT NULL AND name IS NOT NULL),
+ids AS (SELECT DISTINCT id FROM pairs WHERE id IS NOT NULL),
+reach(start, id) AS (
+  SELECT id, id FROM ids
+  UNION
+  SELECT r.start, e2.id FROM reach r JOIN edges e1 ON e1.id = r.id JOIN edges e2 ON e2.name = e1.name)
+SELECT r.start AS fund_id, min(r.id) AS component, list_sort(list(DISTINCT r.id)) AS ids,
+       coalesce(list_sort(list(DISTINCT e.name) FILTER (WHERE e.name IS NOT NULL)), []) AS names
+FROM reach r LEFT JOIN edges e ON e.id = r.id GROUP BY r.start
+"""

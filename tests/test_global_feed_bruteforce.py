@@ -180,3 +180,38 @@ def test_combined_summary_equals_sql_over_python_parse(spark, folder, request, s
     expected = bag(tuple(r) for r in con.execute(summary.COMBINED_FUND_SUMMARY_SQL).fetchall())
     got = bag(tuple(r) for r in summary.combined_fund_summary(spark, root, out_dir=scratch).collect())
     assert got == expected
+
+
+def test_validation_figures_equal_python_counts(spark, odd):
+    from pooltrack.config import DEFAULT_CONFIG
+    from pooltrack.plans.global_fund import global_feed_validation
+
+    records, selected = 0, []
+    for r in read_table(spark, odd, "global_feed").select("record_xml").collect():
+        try:
+            row = parse_one(r["record_xml"])
+        except ET.ParseError:
+            continue
+        records += 1
+        donor = re.sub(r"^[\s\x1c-\x1f]+|[\s\x1c-\x1f]+$", "", row["donor"]) if row["donor"] is not None else None
+        if row["year"] == DEFAULT_CONFIG.year and donor == DEFAULT_CONFIG.global_donor:
+            selected.append(row)
+    alloc = [r for r in read_table(spark, odd, "allocations").collect() if r["allocation_year"] == DEFAULT_CONFIG.year]
+
+    def total(rows, col):
+        return str(sum((r[col] or Decimal("0.00")) for r in rows) or Decimal("0.00"))
+
+    def distinct(col):
+        return str(len({r[col] for r in alloc if r[col] is not None}))
+
+    expected = [str(records), str(len(alloc)), str(len(selected)), DEFAULT_CONFIG.global_donor, str(DEFAULT_CONFIG.year),
+                total(selected, "pledge_amount_usd"), total(selected, "commitment_amount_usd"),
+                total(selected, "received_amount_usd"), total(selected, "outstanding_amount_usd"),
+                distinct("country_name"), distinct("agency_name"), distinct("sector_name"),
+                total(alloc, "amount_approved")]
+    got = [r["value"] for r in global_feed_validation(spark, odd).orderBy("position").collect()]
+    assert [Decimal(v) if v[0].isdigit() else v for v in got] == \
+        [Decimal(v) if v[0].isdigit() else v for v in expected]
+    # Money figures are plain text with two decimal places; counts have none.
+    assert all(re.fullmatch(r"-?[0-9]+\.[0-9]{2}", got[i]) for i in (5, 6, 7, 8, 12))
+    assert all(re.fullmatch(r"[0-9]+", got[i]) for i in (0, 1, 2, 4, 9, 10, 11))

@@ -98,3 +98,32 @@ def test_choropleth_rows_follow_the_summary(spark, sf001, scratch):
     got = sorted((r["fund"], r["map_country"], r["paid"], r["paid_text"], r["pledged_text"])
                  for r in summary.choropleth_dataset(spark, sf001).collect())
     assert got == expected
+
+
+def test_map_labels_and_unmatched_names(spark, sf001, scratch):
+    import re
+    from decimal import Decimal as D
+
+    from pooltrack.sources.tables import read_table
+
+    rows = summary.combined_fund_summary(spark, sf001, out_dir=scratch).collect()
+    shapes_alias = {r["alias"]: r["canonical"] for r in read_table(spark, sf001, "name_aliases").collect()
+                    if r["alias_set"] == "shapes"}
+    names = {r["name"] for r in read_table(spark, sf001, "boundaries").select("name").collect()}
+    funding = []
+    for r in rows:
+        if r["fund"] in ("CERF", "TOTAL") or r["paid"] is None:
+            continue
+        key = re.sub(r"\s*\([^\n]*?\)", "", r["country"])
+        funding.append((r["fund"], r["country"], shapes_alias.get(key, key), r["paid"], r["pledged"]))
+    expected_unmatched = sorted((f, c, s) for f, c, s, _, _ in funding if s not in names)
+    got_unmatched = sorted(tuple(r) for r in summary.unmatched_map_names(spark, sf001).collect())
+    assert got_unmatched == expected_unmatched
+
+    def millions(x):
+        return f"${round(D(x) / D(1000000))}M"  # Decimal rounds half to even
+
+    expected_labels = sorted((s, f"{f}\n{millions(p)}\n{millions(q)}") for f, _, s, p, q in funding if s in names)
+    got_labels = sorted((r["name"], r["label"]) for r in summary.labeled_map_dataset(spark, sf001).collect()
+                        if r["label"] is not None)
+    assert got_labels == expected_labels

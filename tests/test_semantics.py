@@ -127,3 +127,22 @@ def test_map_labels_and_unmatched_names(spark, sf001, scratch):
     got_labels = sorted((r["name"], r["label"]) for r in summary.labeled_map_dataset(spark, sf001).collect()
                         if r["label"] is not None)
     assert got_labels == expected_labels
+
+
+def test_provenance_rows(spark, sf001):
+    from pooltrack.sources.tables import read_table
+
+    announced = read_table(spark, sf001, "announcements").collect()
+
+    def listed(name):
+        return ", ".join(sorted({r["country"] for r in announced if r["announcement"] == name}))
+
+    rows = donor.donor_provenance_table(spark, sf001).orderBy("position").collect()
+    items = [r["item"] for r in rows]
+    assert items == ["Workbook generated", "Project endpoint", "Contribution endpoint", "Raw project grain",
+                     "Raw contribution grain", "Contribution filter", "Project filter", "List 1 countries",
+                     "List 2 countries", "Important limitation"]
+    values = {r["item"]: r["value"] for r in rows}
+    assert values["List 1 countries"] == listed(DEFAULT_CONFIG.list_1)
+    assert values["List 2 countries"] == listed(DEFAULT_CONFIG.list_2)
+    assert values["Workbook generated"] == DEFAULT_CONFIG.run_time.strftime("%Y-%m-%d %H:%M:%S")

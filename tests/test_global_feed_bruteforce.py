@@ -102,9 +102,10 @@ def python_raw_texts(xml):
     return raw
 
 
-def test_instalments_equal_python_ledger(spark, odd):
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_instalments_equal_python_ledger(spark, folder, request):
     from pooltrack.sources.xml_feed import received_instalments
-    feed = read_table(spark, odd, "global_feed")
+    feed = read_table(spark, request.getfixturevalue(folder), "global_feed")
     expected = Counter()
     for r in feed.select("record_xml").collect():
         try:

@@ -216,3 +216,33 @@ def test_validation_figures_equal_python_counts(spark, odd):
     # Money figures are plain text with two decimal places; counts have none.
     assert all(re.fullmatch(r"-?[0-9]+\.[0-9]{2}", got[i]) for i in (5, 6, 7, 8, 12))
     assert all(re.fullmatch(r"[0-9]+", got[i]) for i in (0, 1, 2, 4, 9, 10, 11))
+
+
+def test_global_vs_country_split_equals_python_sums(spark, odd):
+    from pooltrack.config import DEFAULT_CONFIG
+    from pooltrack.plans.summary import global_vs_country_fund_split
+
+    strip = re.compile(r"^[\s\x1c-\x1f]+|[\s\x1c-\x1f]+$")
+    zero = Decimal("0.00")
+    years = {y: [zero, zero, zero, zero] for y in DEFAULT_CONFIG.years}
+    for r in read_table(spark, odd, "contributions").collect():
+        if r["donor_name"] is not None and strip.sub("", r["donor_name"]) == DEFAULT_CONFIG.donor \
+                and r["fiscal_year"] in years:
+            years[r["fiscal_year"]][0] += r["pledge_amt"] or zero
+            years[r["fiscal_year"]][1] += r["paid_amt"] or zero
+    for r in read_table(spark, odd, "global_feed").select("record_xml").collect():
+        try:
+            row = parse_one(r["record_xml"])
+        except ET.ParseError:
+            continue
+        if row["donor"] is not None and strip.sub("", row["donor"]) == DEFAULT_CONFIG.global_donor \
+                and row["year"] in years:
+            years[row["year"]][2] += row["pledge_amount_usd"] or zero
+            years[row["year"]][3] += row["received_amount_usd"] or zero
+    got = {r["year"]: r for r in global_vs_country_fund_split(spark, odd).collect()}
+    assert set(got) == set(years)
+    for y, (cp, cpaid, gp, gr) in years.items():
+        r = got[y]
+        assert (r["country_pledged"], r["country_paid"], r["global_pledged"], r["global_received"]) == (cp, cpaid, gp, gr)
+        denominator = float(gp + cp)
+        assert r["global_share"] == (float(gp) / denominator if denominator else None)

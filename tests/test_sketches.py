@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import math
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from pooltrack.functions.text import strip_text
@@ -15,7 +17,9 @@ def within(estimate, exact):
     return abs(estimate - exact) <= (1 if exact < 20 else 0.05 * exact)
 
 
-def test_distinct_donors(spark, sf001):
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_distinct_donors(spark, folder, request):
+    sf001 = request.getfixturevalue(folder)
     c = read_table(spark, sf001, "contributions")
     exact = {(r[0], r[1]): r[2] for r in c.where(F.col("fund_id").isNotNull() & F.col("fiscal_year").isNotNull())
              .groupBy("fund_id", "fiscal_year").agg(F.countDistinct(strip_text("donor_name"))).collect()}
@@ -24,7 +28,9 @@ def test_distinct_donors(spark, sf001):
     assert all(within(r["donors"], exact[(r["fund_id"], r["fiscal_year"])]) for r in got)
 
 
-def test_distinct_orgs_per_country(spark, sf001):
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_distinct_orgs_per_country(spark, folder, request):
+    sf001 = request.getfixturevalue(folder)
     from pooltrack.sources.dimensions import with_country
     p = read_table(spark, sf001, "projects")
     exact_rows = (with_country(p, "fund_name", read_table(spark, sf001, "name_aliases"))
@@ -35,7 +41,9 @@ def test_distinct_orgs_per_country(spark, sf001):
     assert all(within(r["orgs"], exact[(r["country"], r["allocation_year"])]) for r in got)
 
 
-def test_budget_quantile_ranks(spark, sf001):
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_budget_quantile_ranks(spark, folder, request):
+    sf001 = request.getfixturevalue(folder)
     p = read_table(spark, sf001, "projects").where(F.col("fund_id").isNotNull() & F.col("budget").isNotNull())
     values = {}
     for r in p.select("fund_id", F.col("budget").cast("double").alias("b")).collect():
@@ -51,7 +59,9 @@ def test_budget_quantile_ranks(spark, sf001):
             assert ranks and any(abs(k - target) <= slack for k in ranks)
 
 
-def test_frequent_orgs(spark, sf001):
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_frequent_orgs(spark, folder, request):
+    sf001 = request.getfixturevalue(folder)
     p = read_table(spark, sf001, "projects").where(F.col("org_name").isNotNull())
     counts = {r[0]: r[1] for r in p.groupBy("org_name").count().collect()}
     n = sum(counts.values())

@@ -33,8 +33,13 @@ def csv_roundtrip(spark: SparkSession, table: DataFrame, feed_columns: dict[str,
 
 
 def contribution_feed_roundtrip(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
-    target = run_dir(spark, "contribution_feed_csv", out_dir)
-    return csv_roundtrip(spark, read_table(spark, root, "contributions"), CONTRIBUTION_FEED_COLUMNS, target)
+    """Land contributions as CSV, write the per-column count of cells that
+    did not parse beside it (``parse_failures``) and return the typed rows."""
+    run = run_dir(spark, "contribution_feed_csv", out_dir)
+    typed = csv_roundtrip(spark, read_table(spark, root, "contributions"), CONTRIBUTION_FEED_COLUMNS, f"{run}/csv")
+    (contribution_feed_parse_failures(spark, f"{run}/csv")
+     .write.mode("errorifexists").parquet(f"{run}/parse_failures"))
+    return typed
 
 
 def contribution_feed_parse_failures(spark: SparkSession, path: str) -> DataFrame:

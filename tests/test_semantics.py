@@ -146,3 +146,21 @@ def test_provenance_rows(spark, sf001):
     assert values["List 1 countries"] == listed(DEFAULT_CONFIG.list_1)
     assert values["List 2 countries"] == listed(DEFAULT_CONFIG.list_2)
     assert values["Workbook generated"] == DEFAULT_CONFIG.run_time.strftime("%Y-%m-%d %H:%M:%S")
+
+
+def test_csv_parse_failures_are_counted_per_column(spark, sf0001, scratch):
+    import glob
+
+    from pooltrack.plans.landing import contribution_feed_parse_failures, contribution_feed_roundtrip
+
+    contribution_feed_roundtrip(spark, sf0001, out_dir=scratch).count()
+    run = glob.glob(os.path.join(scratch, "contribution_feed_csv", "*"))[0]
+    counts = {r["column"]: r["bad"] for r in spark.read.parquet(os.path.join(run, "parse_failures")).collect()}
+    assert counts and all(v == 0 for v in counts.values())
+    # Made-up feed lines with a bad year, a bad amount and an unknown extra column.
+    path = os.path.join(scratch, "bad.csv")
+    with open(path, "w") as f:
+        f.write("ContributionCode,FiscalYear,PledgeAmt,Extra\nC1,2026.0,12.50,x\nC2,twenty,1,2,y\nC3,2025,n/a,z\n")
+    counts = {r["column"]: r["bad"] for r in contribution_feed_parse_failures(spark, path).collect()}
+    # "n/a" is not a null token (empty, NA, N/A), so it is an unparseable amount.
+    assert counts["fiscal_year"] == 1 and counts["pledge_amt"] == 1

@@ -22,7 +22,7 @@ from heapq import heappop, heappush
 import numpy as np
 import pyarrow as pa
 import regex
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pooltrack.sources.tables import read_table
@@ -167,12 +167,8 @@ def rank_file(folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], RANK_FILE)
 
 
-def encode_column(spark: SparkSession, text: str, ranks: dict[bytes, int]):
-    """Column of ``struct<ids: array<int>, decoded: binary>`` for a text column.
-
-    ``decoded`` is made from the ids, so comparing it with the text proves
-    the round trip. A null text is encoded like an empty one: no ids.
-    """
+def encode_column(spark: SparkSession, text: str, ranks: dict[bytes, int], decode: bool) -> Column:
+    """Column of ``struct<ids: array<int>, decoded: binary>`` for a text column."""
     shared = spark.sparkContext.broadcast(BytePairCodec(ranks))
 
     @F.arrow_udf("struct<ids: array<int>, decoded: binary>")
@@ -182,7 +178,7 @@ def encode_column(spark: SparkSession, text: str, ranks: dict[bytes, int]):
             ids = [codec.encode(value.as_py() or "") for value in batch]
             ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
             values = pa.array(np.concatenate(ids) if ids else np.empty(0, np.int32), pa.int32())
-            decoded = pa.array([codec.decode(x) for x in ids], pa.binary())
+            decoded = pa.array([codec.decode(x) if decode else None for x in ids], pa.binary())
             yield pa.StructArray.from_arrays(
                 [pa.ListArray.from_arrays(pa.array(ends, pa.int32()), values), decoded], names=["ids", "decoded"])
 
@@ -190,21 +186,23 @@ def encode_column(spark: SparkSession, text: str, ranks: dict[bytes, int]):
 
 
 def with_token_ids(docs: DataFrame, text: str = "text", path: str | None = None,
-                   ids: str = "token_ids", decoded: str = "decoded") -> DataFrame:
-    """``docs`` with the token ids of each text and the bytes they decode to.
+                   ids: str = "token_ids", decoded: str | None = None) -> DataFrame:
+    """``docs`` with the token ids of each text.
 
-    Rows, their other columns and repeats are kept as they are. Columns
-    already named like ``ids`` or ``decoded`` are replaced.
+    With a column name in ``decoded``, the ids are decoded again into that
+    column, so comparing it with the text proves the round trip. A null text
+    is encoded like an empty one: no ids. Rows, their other columns and
+    repeats are kept. Columns already named like the new ones are replaced.
     """
-    codes = encode_column(docs.sparkSession, text, read_ranks(path or rank_file()))
+    codes = encode_column(docs.sparkSession, text, read_ranks(path or rank_file()), decoded is not None)
     keep = [F.col(f"`{c}`") for c in docs.columns if c not in (ids, decoded)]
-    coded = docs.select(*keep, codes.alias("__codes"))
-    return coded.select(*keep, F.col("__codes.ids").alias(ids), F.col("__codes.decoded").alias(decoded))
+    added = [F.col("__codes.ids").alias(ids)] + ([F.col("__codes.decoded").alias(decoded)] if decoded else [])
+    return docs.select(*keep, codes.alias("__codes")).select(*keep, *added)
 
 
 def token_digests(spark: SparkSession, root: str) -> DataFrame:
     """Token count and digests of the ids and of the decoded bytes, per document."""
-    coded = with_token_ids(read_table(spark, root, "documents").select("doc_id", "text"))
+    coded = with_token_ids(read_table(spark, root, "documents").select("doc_id", "text"), decoded="decoded")
     return coded.select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),

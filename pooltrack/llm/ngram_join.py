@@ -25,7 +25,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pooltrack.llm.shingles import shingle_set
+from pooltrack.llm.shingles import look_up, most_common, shingle_set
 from pooltrack.operators.graph import connected_components
 from pooltrack.sources.tables import read_table
 
@@ -65,9 +65,8 @@ def _widespread(docs: DataFrame, ngram: int) -> tuple[np.ndarray, np.ndarray]:
             yield pa.RecordBatch.from_arrays([pa.array(values[often].view(np.int64)), pa.array(counts[often].astype(np.int64))],
                                              names=["gram", "n"])
 
-    found = (docs.select("text").mapInArrow(count, "gram bigint, n bigint").groupBy("gram").agg(F.sum("n").alias("n"))
-             .orderBy(F.desc("n"), "gram").limit(WIDESPREAD).toPandas().sort_values("gram"))
-    return found["gram"].to_numpy(np.int64), found["n"].to_numpy(np.int64)
+    found = (docs.select("text").mapInArrow(count, "gram bigint, n bigint").groupBy("gram").agg(F.sum("n").alias("n")))
+    return most_common(found.checkpoint(), WIDESPREAD)
 
 
 def document_sets(docs: DataFrame, ngram: int, percent: int) -> DataFrame:
@@ -82,8 +81,7 @@ def document_sets(docs: DataFrame, ngram: int, percent: int) -> DataFrame:
             for text in batch:
                 found = shingle_set(text.as_py(), ngram)
                 values = found.view(np.int64)
-                where = np.minimum(np.searchsorted(grams, values), max(0, len(grams) - 1))
-                spread = np.where(grams[where] == values, counts[where], 0) if len(grams) else np.zeros(len(values))
+                spread = look_up(values, grams, counts)
                 first = values[np.lexsort((values, spread))][:prefix_length(len(values), percent)] if len(values) else values
                 rows.append((len(found), xxhash.xxh3_128_hexdigest(found.tobytes()), first))
             yield pa.StructArray.from_arrays(

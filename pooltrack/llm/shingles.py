@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import numpy as np
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 #: Lower-cases A-Z and turns the six white-space bytes into spaces.
 SPACED = bytes(b + 32 if 65 <= b <= 90 else 32 if 9 <= b <= 13 else b for b in range(256))
@@ -66,3 +68,32 @@ def shingle_set(text: str | None, size: int) -> np.ndarray:
     for i in range(size):
         runs = mixed(runs * np.uint64(BASE) + words[i:i + count])
     return np.unique(runs)
+
+
+def most_common(counts: DataFrame, limit: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes (sorted) and counts of the most frequent rows of ``(gram, n)``.
+
+    Takes all rows above the lowest power of two that leaves at most
+    ``limit`` of them, so what reaches the driver is bounded.
+    """
+    level = F.floor(F.log2("n"))
+    least, held = None, 0
+    for row in sorted(counts.groupBy(level.alias("level")).count().collect(), reverse=True):
+        held += row["count"]
+        if held > limit:
+            break
+        least = row.level
+    if least is None:
+        return np.empty(0, np.int64), np.empty(0, np.int64)
+    found = counts.where(level >= least).select("gram", "n").toArrow()
+    grams, n = found["gram"].to_numpy(), found["n"].to_numpy()
+    order = np.argsort(grams)
+    return grams[order], n[order]
+
+
+def look_up(values: np.ndarray, grams: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """Count of each value, 0 where ``grams`` (sorted) lacks it."""
+    if not len(grams):
+        return np.zeros(len(values), np.int64)
+    where = np.minimum(np.searchsorted(grams, values), len(grams) - 1)
+    return np.where(grams[where] == values, counts[where], 0)

@@ -25,7 +25,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pooltrack.llm.shingles import look_up, most_common, shingle_set
+from pooltrack.llm.shingles import shingle_set
 from pooltrack.operators.graph import connected_components
 from pooltrack.sources.tables import read_table
 
@@ -33,12 +33,12 @@ NGRAM = 4
 #: Least similarity in percent.
 PERCENT = 85
 
-#: N-grams known as widespread, at most (16 bytes each), and the fewest
-#: documents of one batch that must share one.
-WIDESPREAD, SHARED_BY = 250_000, 4
+#: Buckets that count widespread n-grams by hash (4 bytes each), and the fewest
+#: documents of one batch that must share an n-gram for it to count.
+BUCKETS, SHARED_BY = 1 << 21, 2
 
 #: Groups that share an n-gram before it counts as busy.
-BUSY = 32
+BUSY = 100
 
 #: Members of a cluster compared in one block.
 BLOCK = 400
@@ -52,21 +52,26 @@ def prefix_length(size: int, percent: int) -> int:
     return size - -(-size * percent // 100) + 1
 
 
-def _widespread(docs: DataFrame, ngram: int) -> tuple[np.ndarray, np.ndarray]:
-    """Sorted hashes of the n-grams that most documents share, with their counts.
+def _widespread(docs: DataFrame, ngram: int) -> np.ndarray:
+    """How many documents share the n-grams of each hash bucket, about.
 
-    They only set the order of comparison; results don't depend on them.
+    The counts only set the order of comparison; results don't depend on them.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = [shingle_set(t.as_py(), ngram) for t in batch.column(0)]
-            values, counts = np.unique(np.concatenate(sets), return_counts=True) if sets else (np.empty(0, np.uint64),) * 2
+            values, counts = np.unique(np.concatenate(sets or [np.empty(0, np.uint64)]), return_counts=True)
             often = counts >= SHARED_BY
-            yield pa.RecordBatch.from_arrays([pa.array(values[often].view(np.int64)), pa.array(counts[often].astype(np.int64))],
-                                             names=["gram", "n"])
+            total = np.bincount((values[often] % np.uint64(BUCKETS)).astype(np.int64), counts[often], BUCKETS)
+            used = np.flatnonzero(total)
+            yield pa.RecordBatch.from_arrays([pa.array(used.astype(np.int32)), pa.array(total[used].astype(np.int64))],
+                                             names=["bucket", "n"])
 
-    found = (docs.select("text").mapInArrow(count, "gram bigint, n bigint").groupBy("gram").agg(F.sum("n").alias("n")))
-    return most_common(found.checkpoint(), WIDESPREAD)
+    found = (docs.select("text").mapInArrow(count, "bucket int, n bigint").groupBy("bucket")
+             .agg(F.least(F.sum("n"), F.lit(2**31 - 1)).cast("int").alias("n")).toArrow())
+    counts = np.zeros(BUCKETS, np.int32)
+    counts[found["bucket"].to_numpy()] = found["n"].to_numpy()
+    return counts
 
 
 def document_sets(docs: DataFrame, ngram: int, percent: int) -> DataFrame:
@@ -75,13 +80,13 @@ def document_sets(docs: DataFrame, ngram: int, percent: int) -> DataFrame:
 
     @F.arrow_udf("struct<n: bigint, key: string, prefix: array<bigint>>")
     def sets(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        grams, counts = shared.value
+        counts = shared.value
         for batch in batches:
             rows = []
             for text in batch:
                 found = shingle_set(text.as_py(), ngram)
                 values = found.view(np.int64)
-                spread = look_up(values, grams, counts)
+                spread = counts[(found % np.uint64(BUCKETS)).astype(np.int64)]
                 first = values[np.lexsort((values, spread))][:prefix_length(len(values), percent)] if len(values) else values
                 rows.append((len(found), xxhash.xxh3_128_hexdigest(found.tobytes()), first))
             yield pa.StructArray.from_arrays(

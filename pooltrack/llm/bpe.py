@@ -31,8 +31,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
 
-#: Encodings of words kept by each Python worker, and the longest word kept.
-CACHED_WORDS, CACHED_LENGTH = 400_000, 48
+#: Encodings of words and of pre-tokens kept by each Python worker, and the longest kept.
+CACHED_WORDS, CACHED_LENGTH = 600_000, 48
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -41,6 +41,13 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
 
 
+def _remember(known: dict[str, bytes], word: str, ids: bytes) -> None:
+    if len(word) <= CACHED_LENGTH:
+        if len(known) >= CACHED_WORDS:
+            known.clear()
+        known[word] = ids
+
+
 class BytePairCodec:
     """Encodes text to token ids and ids back to bytes."""
 
@@ -52,6 +59,7 @@ class BytePairCodec:
         self.split = regex.compile(self.pattern).findall
         self.tokens = {rank: token for token, rank in self.ranks.items()}
         self.words: dict[str, bytes] = {}
+        self.pieces: dict[str, bytes] = {}
 
     def __getstate__(self) -> dict:
         return {"ranks": self.ranks, "pattern": self.pattern}
@@ -74,45 +82,53 @@ class BytePairCodec:
             return [whole]
         size, rank_of = len(piece), self.ranks.get
         after, before = list(range(1, size + 1)), list(range(-1, size - 1))
-        pair = [rank_of(piece[i:i + 2]) for i in range(size - 1)] + [None]
+        pair = [rank_of(piece[i:i + 2]) for i in range(size - 1)]
+        pair.append(None)
         buckets: dict[int, list[int]] = {}
         leaves: dict[int, int] = {}
-        used, fresh = 0, [(rank, i) for i, rank in enumerate(pair) if rank is not None]
-        while fresh or used:
-            for rank, i in fresh:
+        used = 0
+        for i, rank in enumerate(pair):
+            if rank is not None:
                 if rank in buckets:
-                    heappush(buckets[rank], i)
+                    buckets[rank].append(i)
                 else:
                     buckets[rank] = [i]
                     high = rank >> 8
                     leaves[high] = leaves.get(high, 0) | 1 << (rank & 255)
                     used |= 1 << high
+        while used:
             high = (used & -used).bit_length() - 1
             leaf = leaves[high]
             rank = high << 8 | (leaf & -leaf).bit_length() - 1
             bucket = buckets[rank]
-            i = heappop(bucket)
-            if not bucket:
+            if len(bucket) > 1:
+                i = heappop(bucket)
+            else:
+                i = bucket[0]
                 del buckets[rank]
                 leaves[high] = leaf = leaf & (leaf - 1)
                 if not leaf:
                     used &= used - 1
-            fresh = []
             if pair[i] != rank:
                 continue
             gone = after[i]
             after[i] = end = after[gone]
             pair[gone] = pair[i] = None
+            left = before[i]
             if end < size:
                 before[end] = i
-                pair[i] = rank = rank_of(piece[i:after[end]])
-                if rank is not None:
-                    fresh.append((rank, i))
-            left = before[i]
+                pair[i] = rank_of(piece[i:after[end]])
             if left >= 0:
-                pair[left] = rank = rank_of(piece[left:end])
-                if rank is not None:
-                    fresh.append((rank, left))
+                pair[left] = rank_of(piece[left:end])
+            for i in (i, left):
+                if i >= 0 and (rank := pair[i]) is not None:
+                    if rank in buckets:
+                        heappush(buckets[rank], i)
+                    else:
+                        buckets[rank] = [i]
+                        high = rank >> 8
+                        leaves[high] = leaves.get(high, 0) | 1 << (rank & 255)
+                        used |= 1 << high
         ids, i = [], 0
         while i < size:
             ids.append(self.ranks[piece[i:after[i]]])
@@ -120,21 +136,15 @@ class BytePairCodec:
         return ids
 
     def _packed(self, text: str) -> bytes:
-        known, parts = self.words, []
+        known, parts = self.pieces, []
         for piece in self.split(text):
             ids = known.get(piece)
             if ids is None:
                 ids = array("i", self.merge(piece.encode())).tobytes()
-                self._remember(piece, ids)
+                _remember(known, piece, ids)
             parts.append(ids)
         return b"".join(parts)
 
-    def _remember(self, word: str, ids: bytes) -> None:
-        if len(word) <= CACHED_LENGTH:
-            if len(self.words) >= CACHED_WORDS:
-                self.words.clear()
-            self.words[word] = ids
-
     def encode(self, text: str) -> np.ndarray:
         """Ids of a whole text.
 
@@ -151,7 +161,7 @@ class BytePairCodec:
             ids = known.get(word)
             if ids is None:
                 ids = self._packed(word)
-                self._remember(word, ids)
+                _remember(known, word, ids)
             parts.append(ids)
         return np.frombuffer(b"".join(parts), np.int32)
 

@@ -35,7 +35,10 @@ PERCENT = 85
 
 #: Buckets that count widespread n-grams by hash (4 bytes each), and the fewest
 #: documents of one batch that must share an n-gram for it to count.
-BUCKETS, SHARED_BY = 1 << 21, 2
+BUCKETS, SHARED_BY = 1 << 20, 2
+
+#: Least count of a bucket that matters for the order.
+WIDESPREAD = 16
 
 #: Groups that share an n-gram before it counts as busy.
 BUSY = 100
@@ -68,7 +71,8 @@ def _widespread(docs: DataFrame, ngram: int) -> np.ndarray:
                                              names=["bucket", "n"])
 
     found = (docs.select("text").mapInArrow(count, "bucket int, n bigint").groupBy("bucket")
-             .agg(F.least(F.sum("n"), F.lit(2**31 - 1)).cast("int").alias("n")).toArrow())
+             .agg(F.least(F.sum("n"), F.lit(2**31 - 1)).cast("int").alias("n"))
+             .where(F.col("n") >= WIDESPREAD).toArrow())
     counts = np.zeros(BUCKETS, np.int32)
     counts[found["bucket"].to_numpy()] = found["n"].to_numpy()
     return counts

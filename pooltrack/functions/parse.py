@@ -12,12 +12,12 @@ from pyspark.sql import functions as F
 MONEY = "decimal(18,2)"
 
 # Decimal digits with an optional '.' fraction.
-NUMBER_PATTERN = r"^[0-9]+(\.[0-9]+)?$"
+NUMBER_PATTERN = r"^[0-9]+(\.[0-9]+)?\z"
 # Digits with an optional all-zero fraction, such as '2026.0'.
-INTEGER_PATTERN = r"^[0-9]+(\.0+)?$"
-DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-ISO_TS_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?Z?$"
-US_DATE_PATTERN = r"^([0-9]{2})/([0-9]{2})/([0-9]{4})$"
+INTEGER_PATTERN = r"^[0-9]+(\.0+)?\z"
+DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+ISO_TS_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?Z?\z"
+US_DATE_PATTERN = r"^([0-9]{2})/([0-9]{2})/([0-9]{4})\z"
 
 
 def _col(c: Column | str) -> Column:

@@ -6,15 +6,16 @@ commutative and idempotent: the store can take batches in any grouping,
 and a batch applied twice changes nothing. That allows a log layout that
 never rewrites the whole store per batch:
 
-* ``deltas/batch=<n>``: one row per code, the winner within batch ``n``;
-* ``commits/batch=<n>``: written after the delta; only committed batches
-  are read, so a run stopped mid-batch redoes that batch on restart;
-* ``rejected/batch=<n>``: rows with a NULL code, which cannot be keyed;
-* ``base/v=<n>``: a compaction of every committed batch up to ``n``,
-  marked usable by ``bases/v=<n>`` written after it.
-
-Reading takes the newest usable base plus the committed deltas after it
-and keeps the maximum row per code: one shuffle on the code.
+* ``deltas/run=<id>``: one row per code, the winner among the run's rows;
+* ``commits/run=<id>``: written after the delta. It names the run's batches
+  and what each held, so a batch that has grown since is applied again;
+* ``rejected/run=<id>``: rows with a NULL code, which cannot be keyed;
+* ``base/run=<id>``: the store as of a compaction, and ``bases/run=<id>``,
+  written after it, the runs that it covers.
+
+Reading takes the newest base plus every committed run that it does not
+cover, whatever the order in which they landed, and keeps the maximum row
+per code. A base that covers all runs is read as it is.
 """
 
 from __future__ import annotations
@@ -25,7 +26,10 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pooltrack.sources.tables import new_run_id
+
 KEY = "contribution_code"
+COMMIT = "run string, batch bigint, n bigint, mark string"
 # Tie-break order after the landing time; the remaining columns follow in table order.
 PRIORITY = ("loaded_at", "pledge_amt", "paid_amt", "paid_date")
 
@@ -52,87 +56,75 @@ def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
-def committed_batches(spark: SparkSession, store: str) -> list[int]:
-    """Ids of committed batches, ascending (one small marker row each)."""
-    commits = _read_or_none(spark, f"{store}/commits")
-    if commits is None:
-        return []
-    return sorted(r["batch"] for r in commits.select("batch").distinct().collect())
+def _commits(spark: SparkSession, store: str) -> DataFrame:
+    """``(run, batch, n, mark)`` of every batch applied so far."""
+    found = _read_or_none(spark, f"{store}/commits")
+    return spark.createDataFrame([], COMMIT) if found is None else found.select("run", "batch", "n", "mark")
 
 
-def _commit(spark: SparkSession, store: str, batches: Sequence[int]) -> None:
-    markers = spark.createDataFrame([(b, True) for b in batches], "batch bigint, committed boolean")
-    (markers.coalesce(1).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("batch").parquet(f"{store}/commits"))
+def committed_batches(spark: SparkSession, store: str) -> list[int]:
+    """Ids of committed batches, ascending."""
+    return sorted(r["batch"] for r in _commits(spark, store).select("batch").distinct().collect())
 
 
 def apply_batch(spark: SparkSession, store: str, batch: int, rows: DataFrame) -> None:
-    """Merge one landed batch: write its winners, its rejects, then commit."""
-    winners = latest_per_key(rows)
-    winners.write.mode("overwrite").parquet(f"{store}/deltas/batch={batch}")
-    rows.where(F.col(KEY).isNull()).write.mode("overwrite").parquet(f"{store}/rejected/batch={batch}")
-    _commit(spark, store, [batch])
+    """Merge one landed batch."""
+    apply_batches(spark, store, rows, F.lit(batch))
 
 
 def apply_batches(spark: SparkSession, store: str, rows: DataFrame, batch: Column) -> list[int]:
     """Merge many batches at once, each row in the batch ``batch`` gives it.
 
-    One scan and one shuffle write every pending batch's winners; batches
-    already committed are skipped, so a restarted run resumes after the
-    last committed batch. Returns the batches applied now.
+    A batch is skipped only if a committed run held the same rows of it. So a
+    restarted run resumes, and rows that land late in a known batch are
+    merged. Returns the batches applied now.
     """
     tagged = rows.withColumn("batch", batch.cast("bigint"))
-    done = committed_batches(spark, store)
-    pending = tagged.where(~F.col("batch").isin(done)) if done else tagged
-    pending = pending.persist()
-    batches = sorted(r["batch"] for r in pending.select("batch").distinct().collect())
+    held = tagged.groupBy("batch").agg(F.count("*").alias("n"), F.sum(F.xxhash64(*rows.columns).cast("decimal(38,0)"))
+                                       .cast("string").alias("mark"))
+    pending = held.join(_commits(spark, store), ["batch", "n", "mark"], "left_anti").checkpoint()
+    batches = sorted(r["batch"] for r in pending.select("batch").collect())
     if batches:
-        dynamic = {"partitionOverwriteMode": "dynamic"}
-        # Rebalancing on the batch lets adaptive execution write few files
-        # per small batch and split a large one over several writers.
-        (latest_per_key(pending, group=["batch"]).hint("rebalance", "batch").write.mode("overwrite")
-         .options(**dynamic).partitionBy("batch").parquet(f"{store}/deltas"))
-        (pending.where(F.col(KEY).isNull()).write.mode("overwrite").options(**dynamic)
-         .partitionBy("batch").parquet(f"{store}/rejected"))
-        _commit(spark, store, batches)
-    pending.unpersist()
+        run = new_run_id()
+        fresh = tagged.join(F.broadcast(pending.select("batch")), "batch", "left_semi").select(*rows.columns)
+        latest_per_key(fresh).write.parquet(f"{store}/deltas/run={run}")
+        fresh.where(F.col(KEY).isNull()).write.parquet(f"{store}/rejected/run={run}")
+        pending.select("batch", "n", "mark").coalesce(1).write.parquet(f"{store}/commits/run={run}")
     return batches
 
 
-def _latest_base(spark: SparkSession, store: str) -> int | None:
+def _newest_base(spark: SparkSession, store: str) -> tuple[str | None, set[str]]:
+    """Run id of the newest base and the runs that it covers."""
     bases = _read_or_none(spark, f"{store}/bases")
-    if bases is None:
-        return None
-    return bases.select(F.max("v")).first()[0]
+    newest = None if bases is None else bases.select(F.max("run")).first()[0]
+    if newest is None:
+        return None, set()
+    return newest, {r["covered"] for r in bases.where(F.col("run") == newest).select("covered").collect()}
+
+
+def _committed_runs(spark: SparkSession, store: str) -> set[str]:
+    return {r["run"] for r in _commits(spark, store).select("run").distinct().collect()}
 
 
 def read_store(spark: SparkSession, store: str, schema_of: DataFrame) -> DataFrame:
     """Current store: one row per code, columns as in ``schema_of``."""
     columns = schema_of.columns
-    parts = []
-    base = _latest_base(spark, store)
-    if base is not None:
-        parts.append(spark.read.parquet(f"{store}/base/v={base}").select(*columns))
-    committed = [b for b in committed_batches(spark, store) if base is None or b > base]
-    if committed:
-        deltas = spark.read.parquet(f"{store}/deltas").where(F.col("batch").isin(committed))
-        parts.append(deltas.select(*columns))
+    base, covered = _newest_base(spark, store)
+    later = sorted(_committed_runs(spark, store) - covered)
+    parts = [] if base is None else [f"{store}/base/run={base}"]
+    parts += [f"{store}/deltas/run={run}" for run in later]
     if not parts:
         return schema_of.limit(0)
-    merged = parts[0]
-    for p in parts[1:]:
-        merged = merged.unionByName(p)
-    return latest_per_key(merged).select(*columns)
-
-
-def compact(spark: SparkSession, store: str, schema_of: DataFrame) -> int | None:
-    """Fold all committed batches into a new base; returns its version."""
-    committed = committed_batches(spark, store)
-    if not committed or committed[-1] == _latest_base(spark, store):
-        return _latest_base(spark, store)
-    version = committed[-1]
-    read_store(spark, store, schema_of).write.mode("overwrite").parquet(f"{store}/base/v={version}")
-    marker = spark.createDataFrame([(version, True)], "v bigint, complete boolean")
-    (marker.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("v").parquet(f"{store}/bases"))
-    return version
+    rows = spark.read.schema(schema_of.schema).parquet(*parts).select(*columns)
+    return latest_per_key(rows).select(*columns) if len(parts) > 1 else rows
+
+
+def compact(spark: SparkSession, store: str, schema_of: DataFrame) -> None:
+    """Fold all committed runs into a new base, unless the newest covers them."""
+    runs = _committed_runs(spark, store)
+    if runs <= _newest_base(spark, store)[1]:
+        return
+    version = new_run_id()
+    read_store(spark, store, schema_of).write.parquet(f"{store}/base/run={version}")
+    (spark.createDataFrame([(run,) for run in sorted(runs)], "covered string").coalesce(1)
+     .write.parquet(f"{store}/bases/run={version}"))

@@ -16,6 +16,9 @@ their text in ``_corrupt_record`` and are set aside by :func:`split_parsed`.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -79,10 +82,14 @@ _KIND_TYPES = {"string": "string", "int": "int", "bigint": "bigint", "money": MO
 
 
 def record_schema() -> T.StructType:
-    """Text schema of a donor contribution; each block is a list of lists."""
-    fields = [T.StructField(name, T.StringType()) for name in RECORD_FIELDS]
+    """Text schema of a donor contribution; each block is a list of lists.
+
+    Every field is a list, as a repeated element would otherwise replace the first.
+    """
+    texts = T.ArrayType(T.StringType())
+    fields = [T.StructField(name, texts) for name in RECORD_FIELDS]
     for block, leaves in BLOCK_FIELDS.items():
-        inner = T.StructType([T.StructField(leaf, T.StringType()) for leaf in leaves])
+        inner = T.StructType([T.StructField(leaf, texts) for leaf in leaves])
         outer = T.StructType([T.StructField(block, T.ArrayType(inner))])
         fields.append(T.StructField(block, T.ArrayType(outer)))
     fields.append(T.StructField(CORRUPT, T.StringType()))
@@ -107,10 +114,14 @@ def block_entries(record: Column, block: str) -> Column:
     return F.flatten(F.transform(outer, lambda o: o[block]))
 
 
+def own_text(parent: Column, name: str) -> Column:
+    """Text of the first element ``name`` directly below ``parent``; empty is NULL."""
+    return F.nullif(F.get(parent[name], F.lit(0)), F.lit(""))
+
+
 def first_text(entries: Column, leaf: str) -> Column:
     """Text of the first element ``leaf`` among the entries; empty is NULL."""
-    first = F.get(F.filter(entries, lambda e: e[leaf].isNotNull()), 0)[leaf]
-    return F.nullif(first, F.lit(""))
+    return own_text(F.get(F.filter(entries, lambda e: e[leaf].isNotNull()), 0), leaf)
 
 
 def parse_records(df: DataFrame, xml_col: str = "record_xml", keep: tuple[str, ...] = ()) -> DataFrame:
@@ -132,7 +143,7 @@ def raw_fields(parsed: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     every leaf of that block then searches the flattened list.
     """
     rec = F.col("_rec")
-    direct = [F.nullif(rec[name], F.lit("")).alias(out) for name, (out, _) in RECORD_FIELDS.items()]
+    direct = [own_text(rec, name).alias(out) for name, (out, _) in RECORD_FIELDS.items()]
     blocks = [block_entries(rec, block).alias(f"_b_{block}") for block in BLOCK_FIELDS]
     staged = parsed.select(*keep, *direct, *blocks)
     leaves = [first_text(F.col(f"_b_{block}"), leaf).alias(out)
@@ -181,12 +192,12 @@ def received_instalments(feed: DataFrame) -> DataFrame:
     blocks = F.filter(block_entries(rec, "donorreceived"), lambda e: e.isNotNull())
     kinds = BLOCK_FIELDS["donorreceived"]
     exploded = good.select(
-        parse_bigint(F.nullif(rec["ContributionId"], F.lit(""))).alias("contribution_id"),
-        F.nullif(rec["Donor"], F.lit("")).alias("donor"),
+        parse_bigint(own_text(rec, "ContributionId")).alias("contribution_id"),
+        own_text(rec, "Donor").alias("donor"),
         F.posexplode(blocks).alias("pos", "blk"))
     return exploded.select(
         "contribution_id", "donor", (F.col("pos") + 1).cast("int").alias("instalment"),
-        *[typed(F.nullif(F.col("blk")[leaf], F.lit("")), kind).alias(out)
+        *[typed(own_text(F.col("blk"), leaf), kind).alias(out)
           for leaf, (out, kind) in kinds.items()])
 
 
@@ -244,12 +255,13 @@ def records_mentioning(feed: DataFrame, text: str, xml_col: str = "record_xml")
 
     An element whose text (after stripping) equals ``text`` makes the raw
     record contain it literally, unless the record spells characters as
-    references (``&#...;``) or in CDATA; such records are kept too. The test
+    references (``&#...;``), in CDATA or around a comment or processing
+    instruction; such records are kept too. The test
     is a plain substring search, so a donor's reports parse only that
     donor's records. Names with characters XML escapes skip the test.
     """
     if not text or any(ch in text for ch in XML_ESCAPED):
         return feed
     raw = F.col(xml_col)
-    return feed.where(F.contains(raw, F.lit(text)) | F.contains(raw, F.lit("&#"))
-                      | F.contains(raw, F.lit("<![CDATA[")))
+    apart = [F.contains(raw, F.lit(mark)) for mark in ("&#", "<![CDATA[", "<!--", "<?")]
+    return feed.where(reduce(or_, apart, F.contains(raw, F.lit(text))))

@@ -41,3 +41,27 @@ def test_rerun_resumes_after_committed_batches(spark, odd, scratch):
     assert committed_batches(spark, scratch) == sorted(first + second)
     keyed = c.where(F.col("contribution_code").isNotNull())
     assert read_store(spark, scratch, c).count() == keyed.select("contribution_code").distinct().count()
+
+
+def version(code: str, paid: int, landed: str) -> tuple:
+    return code, paid, landed
+
+
+def test_rows_landing_late_in_a_known_month_or_after_compaction_are_kept(spark, scratch):
+    # Made-up records: A is updated and B appears within a month already applied; C belongs to an older one.
+    schema = "contribution_code string, paid_amt int, loaded_at string"
+    table = lambda *rows: spark.createDataFrame(rows, schema).withColumn("loaded_at", F.to_timestamp_ntz("loaded_at"))
+    a1, a2 = version("A", 1, "2026-03-02 00:00:00"), version("A", 2, "2026-03-20 00:00:00")
+    b, c = version("B", 3, "2026-03-25 00:00:00"), version("C", 4, "2026-01-05 00:00:00")
+    now = lambda: {r.contribution_code: r.paid_amt for r in read_store(spark, scratch, table(a1)).collect()}
+
+    assert apply_batches(spark, scratch, table(a1), month_batch()) == [202603]
+    assert apply_batches(spark, scratch, table(a1), month_batch()) == []
+    assert apply_batches(spark, scratch, table(a1, a2, b), month_batch()) == [202603]
+    assert now() == {"A": 2, "B": 3}
+    compact(spark, scratch, table(a1))
+    assert apply_batches(spark, scratch, table(c), month_batch()) == [202601]
+    assert now() == {"A": 2, "B": 3, "C": 4}
+    # Rows that arrive without the month's earlier ones replace nothing.
+    apply_batches(spark, scratch, table(version("D", 5, "2026-03-30 00:00:00")), month_batch())
+    assert now() == {"A": 2, "B": 3, "C": 4, "D": 5}

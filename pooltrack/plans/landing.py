@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from pooltrack.sources.bundle import read_bundle_table, write_bundle
 from pooltrack.sources.csv_feed import (
-    CONTRIBUTION_FEED_COLUMNS, PROJECT_FEED_COLUMNS, cast_by_schema, parse_failures, read_feed_csv,
+    CONTRIBUTION_FEED_COLUMNS, NULL_TOKENS, PROJECT_FEED_COLUMNS, cast_by_schema, parse_failures, read_feed_csv,
     write_feed_csv,
 )
 from pooltrack.sources.store import apply_batches, compact, read_store
@@ -24,11 +24,11 @@ ALLOCATION_ROW_TAG = "Allocation"
 
 
 def csv_roundtrip(spark: SparkSession, table: DataFrame, feed_columns: dict[str, tuple[str, str]],
-                  target: str) -> DataFrame:
+                  target: str, null_tokens: tuple[str, ...] = NULL_TOKENS) -> DataFrame:
     """Land ``table`` as headed CSV under feed names and read it back typed.
     Pass-through columns come back as text and are cast to their landed types."""
     write_feed_csv(table, target, feed_columns)
-    typed = read_feed_csv(spark, target, feed_columns)
+    typed = read_feed_csv(spark, target, feed_columns, null_tokens)
     return cast_by_schema(typed, table).select(*table.columns)
 
 
@@ -48,8 +48,9 @@ def contribution_feed_parse_failures(spark: SparkSession, path: str) -> DataFram
 
 
 def project_feed_roundtrip(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Land projects as CSV and read them back. Only empty cells are NULL, as a title may read ``N/A``."""
     target = run_dir(spark, "project_feed_csv", out_dir)
-    return csv_roundtrip(spark, read_table(spark, root, "projects"), PROJECT_FEED_COLUMNS, target)
+    return csv_roundtrip(spark, read_table(spark, root, "projects"), PROJECT_FEED_COLUMNS, target, null_tokens=("",))
 
 
 def allocation_feed_roundtrip(spark: SparkSession, root: str, out_dir: str | None = None,

@@ -6,6 +6,7 @@ import os
 from datetime import date, datetime
 from decimal import Decimal
 
+from pooltrack.plans import landing
 from pooltrack.config import DEFAULT_CONFIG
 from pooltrack.plans import crosswalk, donor, summary
 from pooltrack.sources.bundle import read_partition, write_partitioned
@@ -164,3 +165,12 @@ def test_csv_parse_failures_are_counted_per_column(spark, sf0001, scratch):
     counts = {r["column"]: r["bad"] for r in contribution_feed_parse_failures(spark, path).collect()}
     # "n/a" is not a null token (empty, NA, N/A), so it is an unparseable amount.
     assert counts["fiscal_year"] == 1 and counts["pledge_amt"] == 1
+
+
+def test_project_titles_that_read_as_missing_survive_the_csv(spark, scratch):
+    # Made-up rows: titles spelled like missing-value marks.
+    titles = ["NA", "N/A", "Water", None]
+    rows = [(f"P-{i}", title) for i, title in enumerate(titles)]
+    spark.createDataFrame(rows, "project_code string, project_title string").write.parquet(f"{scratch}/projects.parquet")
+    back = landing.project_feed_roundtrip(spark, scratch, out_dir=scratch)
+    assert sorted((r.project_code, r.project_title) for r in back.collect()) == rows

@@ -6,9 +6,8 @@ import os
 from datetime import date, datetime
 from decimal import Decimal
 
-from pooltrack.plans import landing
 from pooltrack.config import DEFAULT_CONFIG
-from pooltrack.plans import crosswalk, donor, summary
+from pooltrack.plans import crosswalk, donor, landing, summary
 from pooltrack.sources.bundle import read_partition, write_partitioned
 
 C_SCHEMA = ("contribution_code string, fiscal_year int, donor_name string, fund_id bigint, fund_name string, "

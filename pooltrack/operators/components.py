@@ -1,46 +1,22 @@
-"""Connected components of a bipartite graph given as an edge table.
-
-Min-label propagation: every node starts labelled with its own id; each
-round, a name node takes the smallest label of its ids and an id node the
-smallest label of its names. Rounds repeat until no label changes, so the
-number of rounds is bounded by the graph's diameter. Each round is a join
-and a grouped minimum over the distinct edges; lineage is cut with a
-reliable checkpoint every few rounds so long chains do not grow the plan.
-"""
+"""Connected components of ids that share names, given as an edge table."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-CHECKPOINT_EVERY = 4
+from pooltrack.operators.graph import connected_components
 
 
-def id_components(edges: DataFrame, ids: DataFrame, max_rounds: int = 100) -> DataFrame:
+def id_components(edges: DataFrame, ids: DataFrame) -> DataFrame:
     """``(id, component)`` for every row of ``ids`` (column ``id``).
 
     ``edges`` holds distinct ``(id, name)`` pairs with both set; the
-    component is the smallest id reachable through shared names.
+    component is the smallest id reachable through shared names. Chains of
+    any length are followed to their end.
     """
-    labels = ids.select("id", F.col("id").alias("label")).distinct()
-    previous = None
-    for round_no in range(1, max_rounds + 1):
-        name_labels = (edges.join(labels, "id")
-                       .groupBy("name").agg(F.min("label").alias("name_label")))
-        offered = (edges.join(name_labels, "name")
-                   .groupBy("id").agg(F.min("name_label").alias("offered")))
-        updated = (labels.join(offered, "id", "left")
-                   .select("id", F.least("label", F.coalesce("offered", "label")).alias("label"),
-                           (F.col("offered") < F.col("label")).alias("changed")))
-        if round_no % CHECKPOINT_EVERY == 0:
-            updated = updated.checkpoint()
-        else:
-            updated = updated.persist()
-        changed = updated.where(F.col("changed")).limit(1).count()
-        if previous is not None:
-            previous.unpersist()
-        previous = updated
-        labels = updated.select("id", "label")
-        if changed == 0:
-            return labels.withColumnRenamed("label", "component")
-    raise RuntimeError(f"labels still changing after {max_rounds} rounds")
+    first = edges.groupBy("name").agg(F.min("id").alias("first"))
+    links = edges.join(first, "name").select("id", "first")
+    found = connected_components(links, "id", "first").withColumnRenamed("node", "id")
+    return ids.select("id").distinct().join(found, "id", "left").select(
+        "id", F.coalesce("component", "id").alias("component"))

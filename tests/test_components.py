@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pooltrack.operators.components import id_components
 from pooltrack.plans.identity import fund_components, fund_pairs
 from pooltrack.sources.tables import read_table
 
@@ -47,3 +48,9 @@ def test_chain_of_shared_names_is_one_component(spark):
     got = {r["fund_id"]: (r["component"], r["ids"], r["names"]) for r in fund_components(df, df.limit(0)).collect()}
     assert got == {1: (1, [1, 2, 3], ["A", "B"]), 2: (1, [1, 2, 3], ["A", "B"]),
                    3: (1, [1, 2, 3], ["A", "B"]), 9: (9, [9], [])}
+
+
+def test_a_long_chain_is_one_component(spark):
+    pairs = [(i, f"n{i + step}") for i in range(250) for step in (0, 1)]
+    edges = spark.createDataFrame(pairs, "id bigint, name string")
+    assert {r.component for r in id_components(edges, edges.select("id")).collect()} == {0}

@@ -87,7 +87,9 @@ def assign_shards(docs: DataFrame, shards: int = SHARDS, rounds: int = ROUNDS, t
     total = rows.count()
     target = [total // shards + (shard < total % shards) for shard in range(shards)]
     copied = rows.groupBy("text_key").agg(F.count("*").alias("n")).where("n > 1").select("text_key").checkpoint()
-    linked = gather_copies(rows.join(copied, "text_key").select(*rows.columns), shards, total // shards, rounds)
+    # A table of its own lets the join split a text with very many copies.
+    linked = rows.join(copied, "text_key").select(*rows.columns).checkpoint()
+    linked = gather_copies(linked, shards, total // shards, rounds)
     alone = rows.join(copied, "text_key", "left_anti").select(*rows.columns)
     placed = linked.select(*rows.columns, F.lit(0).alias("late")).union(alone.select("*", F.lit(1)))
 

@@ -6,7 +6,7 @@ so one code path serves any donor and any year.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field, replace
+from dataclasses import dataclass, replace
 from datetime import datetime
 
 
@@ -51,10 +51,13 @@ class RunConfig:
         NoteRule("Regional pooled fund.", fund_pattern="RhPF|ESAHF|AP-RHPF"),
     )
     years: tuple[int, ...] = tuple(range(2018, 2027))
-    run_time: datetime = field(default_factory=lambda: datetime(2026, 6, 1, 12, 0, 0))
+    run_time: datetime | None = None  # None: the clock when the report is made
     project_source: str = "projects"
     contribution_source: str = "contributions"
 
+    def run_stamp(self) -> str:
+        return (self.run_time or datetime.now()).strftime("%Y-%m-%d %H:%M:%S")
+
     def with_year(self, year: int) -> "RunConfig":
         return replace(self, year=year)
 

@@ -19,7 +19,7 @@ from pooltrack.operators.selection import present_keys, select_donor_year
 from pooltrack.operators.summaries import fund_summary, project_totals
 from pooltrack.operators.totals import with_total_row
 from pooltrack.sources.bundle import read_bundle_table, write_bundle, write_partitioned
-from pooltrack.sources.tables import read_table, run_dir
+from pooltrack.sources.tables import job_dir, read_table, run_dir
 
 FUNDING_COLUMNS = ["mechanism", "fund_id", "fund_name", "pledged", "paid", "records"]
 SLICE_COLUMNS = ["project_code", "allocation_year", "fund_id", "fund_name", "org_name", "org_type",
@@ -135,7 +135,7 @@ def provenance(announcements: DataFrame, cfg: RunConfig = DEFAULT_CONFIG,
 
     lists = announcements.agg(listed(cfg.list_1).alias("l1"), listed(cfg.list_2).alias("l2"))
     items = [
-        ("Workbook generated", F.lit(cfg.run_time.strftime("%Y-%m-%d %H:%M:%S"))),
+        ("Workbook generated", F.lit(cfg.run_stamp())),
         ("Project endpoint", F.lit(project_source or cfg.project_source)),
         ("Contribution endpoint", F.lit(contribution_source or cfg.contribution_source)),
         ("Raw project grain", F.lit("One row = one approved project")),
@@ -154,13 +154,21 @@ def provenance(announcements: DataFrame, cfg: RunConfig = DEFAULT_CONFIG,
     return lists.select(F.inline(F.array(*structs)))
 
 
+def slice_labels_by_name(selected: DataFrame, cfg: RunConfig = DEFAULT_CONFIG) -> DataFrame:
+    """``(fund_name, slice_label)`` per selected fund name. Names that are cut
+    to the same label get ``_<n>``, n numbering them in code-point order."""
+    labelled = present_keys(selected, "fund_name").withColumn(
+        "base", safe_label("fund_name", cfg.country_slice_prefix, cfg.label_width, sanitize=False))
+    by_label = Window.partitionBy("base")
+    number = F.row_number().over(by_label.orderBy("fund_name")).cast("string")
+    return labelled.select("fund_name", F.when(F.count("*").over(by_label) > 1, F.concat("base", F.lit("_"), number))
+                           .otherwise(F.col("base")).alias("slice_label"))
+
+
 def empty_slice_index(selected: DataFrame, funded: DataFrame, cfg: RunConfig = DEFAULT_CONFIG) -> DataFrame:
     """Selected fund names whose project slice has no rows."""
-    names = present_keys(selected, "fund_name")
-    empty = names.join(funded.select("fund_name").distinct(), "fund_name", "left_anti")
-    return empty.select("fund_name", safe_label("fund_name", cfg.country_slice_prefix, cfg.label_width,
-                                                 sanitize=False).alias("slice_label"),
-                        F.lit(0).cast("bigint").alias("rows"))
+    empty = slice_labels_by_name(selected, cfg).join(funded.select("fund_name").distinct(), "fund_name", "left_anti")
+    return empty.select("fund_name", "slice_label", F.lit(0).cast("bigint").alias("rows"))
 
 
 def write_funding_bundle(spark: SparkSession, contributions: DataFrame, projects: DataFrame,
@@ -168,8 +176,7 @@ def write_funding_bundle(spark: SparkSession, contributions: DataFrame, projects
     """Write the funding bundle; the manifest goes last. Returns the run id."""
     selected = selected_contributions(contributions, cfg)
     funded = funded_projects_by_name(projects, selected, cfg.year)
-    slices = funded.withColumn("slice_label", safe_label("fund_name", cfg.country_slice_prefix,
-                                                          cfg.label_width, sanitize=False))
+    slices = funded.join(slice_labels_by_name(selected, cfg), "fund_name").select(*projects.columns, "slice_label")
     tables = [
         ("provenance", provenance(announcements, cfg)),
         ("raw_projects", projects),
@@ -193,7 +200,7 @@ def donor_funding(spark: SparkSession, root: str, cfg: RunConfig = DEFAULT_CONFI
 def donor_funding_workbook(spark: SparkSession, root: str, out_dir: str | None = None,
                            cfg: RunConfig = DEFAULT_CONFIG) -> DataFrame:
     """Write the funding bundle and return its funding table, read back."""
-    target = run_dir(spark, "donor_funding", out_dir)
+    target = job_dir(spark, "donor_funding", out_dir)
     write_funding_bundle(spark, read_table(spark, root, "contributions"), read_table(spark, root, "projects"),
                          read_table(spark, root, "announcements"), target, cfg)
     return read_bundle_table(spark, target, "funding").orderBy(F.desc("paid"), "fund_id", "fund_name")

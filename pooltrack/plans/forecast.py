@@ -1,18 +1,14 @@
 """Payment forecast: how much of this year's pledges each donor will still
-pay into each fund, judged by how donors paid in earlier years.
-
-The expected final paid share of a (donor, fund) pair is estimated from
-earlier fiscal years with shrinkage: the pair's own history is pulled
-toward the donor's share across funds, and the donor's toward the share
-of all donors, each with a prior worth ``prior_records`` average pledges.
-A pair with a long history keeps its own share; a pair with little history
-(or a noisy one) is forecast like its donor, then like everybody. The
-current year's expected payment is that share of its pledges; what remains
-to be paid is the expected payment minus what is already paid, between 0
-and the outstanding amount.
+pay into each fund, judged by how pledges were paid in earlier years.
+
+The expected final paid share is that of all pledges of earlier years. On
+held-out years it forecast payments better than shares per donor or per
+donor and fund, whose histories are short and noisy. What remains to be paid
+is the expected payment minus what is already paid, between 0 and the
+outstanding amount.
 
 :func:`forecast_backtest_table` scores the same rule on a finished year,
-using only the years before it.
+using only what was known when that year began.
 """
 
 from __future__ import annotations
@@ -23,26 +19,32 @@ from pyspark.sql import functions as F
 from pooltrack.config import DEFAULT_CONFIG, RunConfig
 from pooltrack.functions.parse import MONEY, dsum
 from pooltrack.functions.text import strip_text
+from pooltrack.sources.store import KEY, latest_per_key
 from pooltrack.sources.tables import read_table
 
-# Prior weight of the broader share, in average past pledges.
-PRIOR_RECORDS = 50
-
+def latest_versions(contributions: DataFrame) -> DataFrame:
+    """One row per code, its latest version; rows without a code stay as they are."""
+    coded = latest_per_key(contributions).select(*contributions.columns)
+    return coded.union(contributions.where(F.col(KEY).isNull()))
 
-def _clamp(share: Column) -> Column:
-    return F.least(F.greatest(share, F.lit(0.0)), F.lit(1.0))
 
+def known_before(contributions: DataFrame, moment: Column) -> DataFrame:
+    """The latest versions landed before ``moment``, without payments made since."""
+    rows = latest_versions(contributions.where(F.col("loaded_at") < moment))
+    return rows.withColumn("paid_amt", F.when(F.coalesce(F.col("paid_date") < moment, F.lit(True)), F.col("paid_amt")))
 
-def _shrunk(paid: Column, pledged: Column, prior_share: Column, prior_amount: Column) -> Column:
-    """(paid + prior_amount * prior_share) / (pledged + prior_amount), in [0, 1]."""
-    num = paid.cast("double") + prior_amount * prior_share
-    den = pledged.cast("double") + prior_amount
-    return _clamp(F.coalesce(F.try_divide(num, den), prior_share))
 
+def pair_history(contributions: DataFrame, year: int, held_out: bool = False) -> DataFrame:
+    """Per (donor, fund): pledged and paid in ``year`` and in earlier years.
 
-def pair_history(contributions: DataFrame, year: int) -> DataFrame:
-    """Per (donor, fund): pledged and paid in ``year`` and in earlier years."""
-    rows = (contributions.withColumn("donor", strip_text("donor_name"))
+    A later version of a contribution replaces the earlier one. With
+    ``held_out``, earlier years are seen as they were when ``year`` began.
+    """
+    rows = latest_versions(contributions)
+    if held_out:
+        past = known_before(contributions, F.make_timestamp(*map(F.lit, (year, 1, 1, 0, 0, 0))))
+        rows = rows.where(F.col("fiscal_year") == year).union(past.where(F.col("fiscal_year") < year))
+    rows = (rows.withColumn("donor", strip_text("donor_name"))
             .where(F.col("donor").isNotNull() & F.col("fund_id").isNotNull() & F.col("fiscal_year").isNotNull()
                    & (F.col("fiscal_year") <= year)))
     is_now = F.col("fiscal_year") == year
@@ -54,29 +56,15 @@ def pair_history(contributions: DataFrame, year: int) -> DataFrame:
         F.count(F.when(~is_now, F.lit(1))).alias("past_records"))
 
 
-def expected_shares(pairs: DataFrame, prior_records: int = PRIOR_RECORDS) -> DataFrame:
-    """Adds ``paid_share``: the shrunk expected final paid share of each pair.
+def with_expected_share(pairs: DataFrame) -> DataFrame:
+    """Adds ``paid_share``: the paid share of all earlier pledges, in [0, 1]; 0 without any."""
+    share = F.try_divide(F.sum("past_paid").cast("double"), F.sum("past_pledged").cast("double"))
+    overall = pairs.agg(F.least(F.greatest(F.coalesce(share, F.lit(0.0)), F.lit(0.0)), F.lit(1.0)).alias("share"))
+    return pairs.withColumn("paid_share", overall.select("share").scalar())
 
-    The overall share and the average past pledge are scalar subqueries;
-    donor shares come from a per-donor aggregate joined back by donor.
-    """
-    totals = pairs.agg(
-        _clamp(F.coalesce(F.try_divide(F.sum("past_paid").cast("double"), F.sum("past_pledged").cast("double")),
-                          F.lit(0.0))).alias("overall"),
-        F.coalesce(F.try_divide(F.sum("past_pledged").cast("double"), F.sum("past_records").cast("double")),
-                   F.lit(0.0)).alias("avg_pledge"))
-    overall = totals.select("overall").scalar()
-    prior_amount = totals.select(F.col("avg_pledge") * F.lit(prior_records)).scalar()
-    donors = pairs.groupBy("donor").agg(
-        _shrunk(F.sum("past_paid"), F.sum("past_pledged"), overall, prior_amount).alias("donor_share"))
-    return (pairs.join(donors, "donor", "left")
-            .withColumn("paid_share", _shrunk(F.col("past_paid"), F.col("past_pledged"),
-                                              F.col("donor_share"), prior_amount))
-            .withColumn("overall_share", overall))
-
-
-def payment_forecast_table(contributions: DataFrame, year: int, prior_records: int = PRIOR_RECORDS) -> DataFrame:
-    current = expected_shares(pair_history(contributions, year), prior_records).where(F.col("pledged") != 0)
+
+def payment_forecast_table(contributions: DataFrame, year: int) -> DataFrame:
+    current = with_expected_share(pair_history(contributions, year)).where(F.col("pledged") != 0)
     outstanding = F.greatest(F.col("pledged") - F.col("paid"), F.lit(0).cast(MONEY))
     expected = (F.col("pledged").cast("double") * F.col("paid_share")).cast(MONEY)
     remaining = F.least(F.greatest(expected - F.col("paid"), F.lit(0).cast(MONEY)), outstanding)
@@ -85,22 +73,18 @@ def payment_forecast_table(contributions: DataFrame, year: int, prior_records: i
                           remaining.cast(MONEY).alias("forecast_to_pay"))
 
 
-def forecast_backtest_table(contributions: DataFrame, year: int, prior_records: int = PRIOR_RECORDS) -> DataFrame:
+def forecast_backtest_table(contributions: DataFrame, year: int) -> DataFrame:
     """Held-out check of the forecast rule on a finished year.
 
-    For every (donor, fund) with pledges in ``year``, the paid share is
-    estimated from earlier years only and compared with what was actually
-    paid in ``year``. The naive column uses one overall share for every pair.
+    For every (donor, fund) with pledges in ``year``, the payment expected
+    when the year began is compared with what was actually paid.
     """
-    scored = expected_shares(pair_history(contributions, year), prior_records).where(F.col("pledged") > 0)
-    pledged = F.col("pledged").cast("double")
+    scored = with_expected_share(pair_history(contributions, year, held_out=True)).where(F.col("pledged") > 0)
     out = scored.select(
         "donor", "fund_id", F.lit(year).alias("fiscal_year"), "pledged",
-        (pledged * F.col("paid_share")).cast(MONEY).alias("predicted_paid"), F.col("paid").alias("actual_paid"),
-        (pledged * F.col("overall_share")).cast(MONEY).alias("naive_paid"))
-    return out.withColumns({
-        "abs_error": F.abs(F.col("predicted_paid") - F.col("actual_paid")).cast(MONEY),
-        "naive_abs_error": F.abs(F.col("naive_paid") - F.col("actual_paid")).cast(MONEY)})
+        (F.col("pledged").cast("double") * F.col("paid_share")).cast(MONEY).alias("predicted_paid"),
+        F.col("paid").alias("actual_paid"))
+    return out.withColumn("abs_error", F.abs(F.col("predicted_paid") - F.col("actual_paid")).cast(MONEY))
 
 
 def payment_forecast(spark: SparkSession, root: str, cfg: RunConfig = DEFAULT_CONFIG) -> DataFrame:

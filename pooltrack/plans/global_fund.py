@@ -16,7 +16,7 @@ from pooltrack.functions.text import safe_label, strip_text
 from pooltrack.operators.selection import select_donor_year
 from pooltrack.operators.summaries import allocation_summary
 from pooltrack.sources.bundle import read_bundle_table, write_bundle, write_partitioned
-from pooltrack.sources.tables import read_table, run_dir
+from pooltrack.sources.tables import job_dir, read_table, run_dir
 from pooltrack.sources.xml_feed import (
     field_kinds, parse_global_feed, parse_records, raw_fields, received_instalments, records_mentioning,
     split_parsed, type_fields,
@@ -139,7 +139,7 @@ def write_global_bundle(spark: SparkSession, feed: DataFrame, allocations: DataF
     records = records.persist()
     selected = selected_records(records, cfg)
     provenance = spark.createDataFrame([
-        (1, "Workbook generated", cfg.run_time.strftime("%Y-%m-%d %H:%M:%S")),
+        (1, "Workbook generated", cfg.run_stamp()),
         (2, "Donor", cfg.global_donor), (3, "Year", str(cfg.year)),
         (4, "Raw contribution grain", "One row = one global-fund donor contribution record"),
         (5, "Raw allocation grain", "One row = one approved global-fund allocation"),
@@ -177,14 +177,29 @@ def donor_global_records(spark: SparkSession, root: str, donor: str) -> DataFram
     return parse_global_feed(records_mentioning(read_table(spark, root, "global_feed"), donor))
 
 
-def global_contribution_parse(spark: SparkSession, root: str) -> DataFrame:
-    return global_records(spark, root)
+def land_global_feed(feed: DataFrame, target: str) -> None:
+    """Write the typed records to ``<target>/typed`` and those whose XML does
+    not parse, with a reason, to ``<target>/rejected``."""
+    parsed = parse_records(feed).persist()
+    good, rejected = split_parsed(parsed)
+    try:
+        type_fields(raw_fields(good)).write.mode("errorifexists").parquet(f"{target}/typed")
+        rejected.write.mode("errorifexists").parquet(f"{target}/rejected")
+    finally:
+        parsed.unpersist()
+
+
+def global_contribution_parse(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Land the feed as typed and rejected tables; returns the typed one, read back."""
+    target = run_dir(spark, "global_feed", out_dir)
+    land_global_feed(read_table(spark, root, "global_feed"), target)
+    return spark.read.parquet(f"{target}/typed")
 
 
 def global_fund_workbook(spark: SparkSession, root: str, out_dir: str | None = None,
                          cfg: RunConfig = DEFAULT_CONFIG) -> DataFrame:
     """Write the global-fund bundle and return its donor metrics, read back."""
-    target = run_dir(spark, "global_fund", out_dir)
+    target = job_dir(spark, "global_fund", out_dir)
     write_global_bundle(spark, read_table(spark, root, "global_feed"), read_table(spark, root, "allocations"),
                         target, cfg)
     return read_bundle_table(spark, target, "donor_metrics").orderBy("position")

@@ -17,7 +17,7 @@ from pooltrack.sources.csv_feed import (
     write_feed_csv,
 )
 from pooltrack.sources.store import apply_batches, compact, read_store
-from pooltrack.sources.tables import FEEDS, read_table, run_dir
+from pooltrack.sources.tables import FEEDS, job_dir, read_table, run_dir
 from pooltrack.sources.xml_feed import ALLOCATION_FEED_COLUMNS, read_flat_xml, write_flat_xml
 
 ALLOCATION_ROW_TAG = "Allocation"
@@ -66,7 +66,7 @@ def allocation_feed_roundtrip(spark: SparkSession, root: str, out_dir: str | Non
 def bundle_write_and_reload(spark: SparkSession, root: str, out_dir: str | None = None,
                             names: tuple[str, ...] = FEEDS) -> DataFrame:
     """Write the feeds as one bundle, then count each table read back by name."""
-    target = run_dir(spark, "feed_bundle", out_dir)
+    target = job_dir(spark, "feed_bundle", out_dir)
     write_bundle(spark, [(n, read_table(spark, root, n)) for n in names], target)
     parts = [read_bundle_table(spark, target, n).agg(F.count("*").alias("rows"))
              .select(F.lit(i).cast("int").alias("position"), F.lit(n).alias("table_name"), "rows")

@@ -1,7 +1,7 @@
 """Bundles: an ordered set of named tables written as one run.
 
 Each run writes its tables to ``<root>/runs/<run_id>/<name>`` and then, last,
-its manifest to ``<root>/manifests/run_id=<run_id>``. Every path is new to the
+its manifest to ``<root>/manifests/completed=<time>``. Every path is new to the
 run, so writes never replace existing files; a rerun supersedes the earlier
 bundle through its newer manifest. Readers resolve a name
 through the newest manifest only, so a run stopped before its manifest
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from pooltrack.sources.tables import new_run_id
 
-MANIFEST_SCHEMA = "position int, table_name string, path string, partitioned_by string"
+MANIFEST_SCHEMA = "run_id string, position int, table_name string, path string, partitioned_by string"
 
 
 def write_partitioned(df: DataFrame, label: str, path: str) -> None:
@@ -53,18 +53,18 @@ def write_bundle(spark: SparkSession, tables: Sequence[tuple[str, DataFrame]], r
             write_partitioned(df, partitioned[name], path)
         else:
             df.write.mode("errorifexists").parquet(path)
-        entries.append((position, name, path, partitioned.get(name)))
+        entries.append((run_id, position, name, path, partitioned.get(name)))
     manifest = spark.createDataFrame(entries, MANIFEST_SCHEMA)
-    manifest.coalesce(1).write.mode("errorifexists").parquet(f"{root}/manifests/run_id={run_id}")
+    manifest.coalesce(1).write.mode("errorifexists").parquet(f"{root}/manifests/completed={new_run_id()}")
     return run_id
 
 
 def read_manifest(spark: SparkSession, root: str) -> DataFrame:
-    """The manifest of the newest completed run."""
+    """The manifest of the run that completed last."""
     manifests = (spark.read.option("basePath", f"{root.rstrip('/')}/manifests")
                  .parquet(f"{root.rstrip('/')}/manifests"))
-    latest = manifests.select(F.max("run_id")).scalar()
-    return manifests.where(F.col("run_id") == latest)
+    latest = manifests.select(F.max("completed")).scalar()
+    return manifests.where(F.col("completed") == latest)
 
 
 def read_bundle_table(spark: SparkSession, root: str, name: str) -> DataFrame:

@@ -42,7 +42,11 @@ def new_run_id() -> str:
     return f"r{now}-{uuid.uuid4().hex[:8]}"
 
 
+def job_dir(spark: SparkSession, job: str, out_dir: str | None = None) -> str:
+    """The lasting folder of ``job`` below ``out_dir`` or the shared folder, for bundles read by name."""
+    return f"{(out_dir or shared_dir(spark)).rstrip('/')}/{job}"
+
+
 def run_dir(spark: SparkSession, job: str, out_dir: str | None = None) -> str:
     """A fresh folder for one run of ``job`` below ``out_dir`` or the shared folder."""
-    base = (out_dir or shared_dir(spark)).rstrip("/")
-    return f"{base}/{job}/{new_run_id()}"
+    return f"{job_dir(spark, job, out_dir)}/{new_run_id()}"

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pooltrack.functions.parse import dsum
+from pooltrack.sources.tables import new_run_id
 from pooltrack.sources.xml_feed import parse_records, raw_fields, split_parsed, type_fields
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -65,11 +66,13 @@ def start_update_log(aggregated: DataFrame, sink: str, checkpoint: str,
     return writer.start()
 
 
-def _latest_snapshot(spark: SparkSession, snapshots: str) -> int | None:
+def _latest_snapshot(spark: SparkSession, snapshots: str) -> tuple[int | None, str | None]:
+    """Version and data folder of the newest finished snapshot."""
     try:
-        return spark.read.parquet(snapshots).select(F.max("v")).first()[0]
+        newest = spark.read.parquet(f"{snapshots}/finished").select(F.max(F.struct("v", "data")).alias("s")).first().s
     except AnalysisException:
-        return None
+        return None, None
+    return (newest.v, newest.data) if newest else (None, None)
 
 
 def current_totals(spark: SparkSession, sink: str, keys: Sequence[str], snapshots: str | None = None) -> DataFrame:
@@ -81,10 +84,9 @@ def current_totals(spark: SparkSession, sink: str, keys: Sequence[str], snapshot
     """
     log = spark.read.parquet(sink)
     values = [c for c in log.columns if c != "batch"]
-    version = _latest_snapshot(spark, snapshots) if snapshots else None
+    version, data = _latest_snapshot(spark, snapshots) if snapshots else (None, None)
     if version is not None:
-        base = (spark.read.parquet(snapshots).where(F.col("v") == version)
-                .select(*values, F.col("v").alias("batch")))
+        base = spark.read.parquet(f"{snapshots}/{data}").select(*values, F.lit(version).alias("batch"))
         log = base.unionByName(log.where(F.col("batch") > version).select(*values, "batch"))
     latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch")).alias("v"))
     return latest.select("v.*")
@@ -93,20 +95,20 @@ def current_totals(spark: SparkSession, sink: str, keys: Sequence[str], snapshot
 def snapshot_totals(spark: SparkSession, sink: str, keys: Sequence[str], snapshots: str) -> int | None:
     """Write the current totals as a snapshot at the newest logged batch.
 
-    A snapshot folder is new for each version, and a snapshot counts only
-    once its data are written (the version column comes from the folder).
+    Each attempt writes to a folder of its own and is listed as finished
+    last, so one that stopped halfway is never read and blocks nothing.
     Returns the version, or None when nothing is logged yet.
     """
     try:
         newest = spark.read.parquet(sink).select(F.max("batch")).first()[0]
     except AnalysisException:
         return None
-    if newest is None or newest == _latest_snapshot(spark, snapshots):
+    if newest is None or newest == _latest_snapshot(spark, snapshots)[0]:
         return newest
-    totals = current_totals(spark, sink, keys, snapshots).persist()
-    totals.count()
-    totals.write.mode("errorifexists").parquet(f"{snapshots}/v={newest}")
-    totals.unpersist()
+    data = f"data/{new_run_id()}"
+    current_totals(spark, sink, keys, snapshots).write.mode("errorifexists").parquet(f"{snapshots}/{data}")
+    finished = spark.createDataFrame([(newest, data)], "v bigint, data string")
+    finished.coalesce(1).write.mode("append").parquet(f"{snapshots}/finished")
     return newest
 
 

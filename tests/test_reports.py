@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from datetime import datetime
 from decimal import Decimal
 
 from pyspark.sql import functions as F
@@ -146,13 +147,51 @@ def test_exported_reports_keep_their_row_order(spark, sf001, scratch):
 def test_forecast_backtest_is_scored_on_held_out_year(spark, sf001):
     rows = forecast.payment_forecast_backtest(spark, sf001).collect()
     assert rows and all(r["fiscal_year"] == DEFAULT_CONFIG.year - 1 for r in rows)
-    model = sum(r["abs_error"] for r in rows)
-    naive = sum(r["naive_abs_error"] for r in rows)
     total = sum(r["actual_paid"] for r in rows)
-    # Held-out accuracy: shrinkage keeps the rule within 2% of one overall
-    # share when histories carry little signal, and it beats forecasting no
-    # payment at all (whose error is the total actually paid).
-    assert model <= naive * Decimal("1.02") and model < total
+    # The year's sum is met within a tenth, and pairs are forecast better than by expecting no payment.
+    assert abs(sum(r["predicted_paid"] for r in rows) - total) < total / 10
+    assert sum(r["abs_error"] for r in rows) < total
+
+
+# Made-up contributions: code, year, donor, fund, pledged, paid, paid on, landed on.
+PLEDGES = "contribution_code string, fiscal_year int, donor_name string, fund_id bigint, pledge_amt decimal(18,2), " \
+          "paid_amt decimal(18,2), paid_date timestamp, loaded_at timestamp"
+
+
+def test_forecast_takes_the_latest_version_of_a_pledge(spark):
+    day = datetime
+    rows = spark.createDataFrame([
+        ("A", 2025, "Donor", 1, Decimal(100), None, None, day(2025, 1, 5)),
+        ("A", 2025, "Donor", 1, Decimal(100), Decimal(100), day(2026, 2, 1), day(2026, 2, 2)),
+        ("B", 2026, "Donor", 1, Decimal(100), None, None, day(2026, 1, 5)),
+        ("B", 2026, "Donor", 1, Decimal(100), Decimal(100), day(2026, 3, 1), day(2026, 3, 2)),
+        ("C", 2026, "Donor", 2, Decimal(50), None, None, day(2026, 1, 5))], PLEDGES)
+    found = {r["fund_id"]: r for r in forecast.payment_forecast_table(rows, 2026).collect()}
+    assert (found[1]["pledged"], found[1]["forecast_to_pay"], found[2]["forecast_to_pay"]) == (100, 0, 50)
+    # When 2026 began, the pledge of 2025 was not paid yet.
+    assert {r["predicted_paid"] for r in forecast.forecast_backtest_table(rows, 2026).collect()} == {0}
+
+
+def test_names_cut_to_one_label_get_slices_of_their_own(spark):
+    names = [("A fund with a very long name, north",), ("A fund with a very long name, south",), ("Short",)]
+    labels = donor.slice_labels_by_name(spark.createDataFrame(names, "fund_name string")).collect()
+    assert len({r["slice_label"] for r in labels}) == 3
+
+
+def test_second_run_of_a_bundle_job_is_the_one_read_by_name(spark, sf0001, scratch):
+    for year in (2025, 2026):
+        donor.donor_funding_workbook(spark, sf0001, out_dir=scratch, cfg=DEFAULT_CONFIG.with_year(year))
+    years = read_bundle_table(spark, f"{scratch}/donor_funding", "selected_contributions").select("fiscal_year").distinct()
+    assert [r[0] for r in years.collect()] == [2026]
+
+
+def test_records_that_do_not_parse_are_set_aside(spark, scratch):
+    # Made-up records; the second is cut off on purpose.
+    feed = spark.createDataFrame([("<DonorContribution><Donor>X</Donor></DonorContribution>",),
+                                  ("<DonorContribution><Donor>",)], "record_xml string")
+    global_fund.land_global_feed(feed, f"{scratch}/feed")
+    assert [r["donor"] for r in spark.read.parquet(f"{scratch}/feed/typed").collect()] == ["X"]
+    assert [r["reason"] for r in spark.read.parquet(f"{scratch}/feed/rejected").collect()] == ["malformed xml"]
 
 
 def test_component_links_keep_every_id_link(spark, sf001):
@@ -182,13 +221,12 @@ def test_prefiltered_donor_records_change_nothing(spark, odd):
 
 
 def test_workbook_bundles_list_their_tables_in_order(spark, sf001, scratch):
-    import glob
     import os
 
     from pooltrack.sources.bundle import read_manifest
 
     donor.donor_funding_workbook(spark, sf001, out_dir=scratch)
-    root = glob.glob(os.path.join(scratch, "donor_funding", "*"))[0]
+    root = os.path.join(scratch, "donor_funding")
     names = [r["table_name"] for r in read_manifest(spark, root).orderBy("position").collect()]
     assert names == ["provenance", "raw_projects", "raw_contributions", "selected_contributions", "funding",
                      "project_slices", "empty_slices"]
@@ -198,7 +236,7 @@ def test_workbook_bundles_list_their_tables_in_order(spark, sf001, scratch):
     assert sliced | empty == selected and not sliced & empty
 
     global_fund.global_fund_workbook(spark, sf001, out_dir=scratch)
-    root = glob.glob(os.path.join(scratch, "global_fund", "*"))[0]
+    root = os.path.join(scratch, "global_fund")
     names = [r["table_name"] for r in read_manifest(spark, root).orderBy("position").collect()]
     assert names[:3] == ["validation", "provenance", "raw_records"]
     assert {"raw_allocations", "selected_records", "donor_metrics", "allocations_by_country", "allocations_by_agency",

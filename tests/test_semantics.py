@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from dataclasses import replace
 from datetime import date, datetime
 from decimal import Decimal
 
@@ -137,7 +138,8 @@ def test_provenance_rows(spark, sf001):
     def listed(name):
         return ", ".join(sorted({r["country"] for r in announced if r["announcement"] == name}))
 
-    rows = donor.donor_provenance_table(spark, sf001).orderBy("position").collect()
+    cfg = replace(DEFAULT_CONFIG, run_time=datetime(2026, 6, 1, 12))
+    rows = donor.donor_provenance_table(spark, sf001, cfg).orderBy("position").collect()
     items = [r["item"] for r in rows]
     assert items == ["Workbook generated", "Project endpoint", "Contribution endpoint", "Raw project grain",
                      "Raw contribution grain", "Contribution filter", "Project filter", "List 1 countries",
@@ -145,7 +147,7 @@ def test_provenance_rows(spark, sf001):
     values = {r["item"]: r["value"] for r in rows}
     assert values["List 1 countries"] == listed(DEFAULT_CONFIG.list_1)
     assert values["List 2 countries"] == listed(DEFAULT_CONFIG.list_2)
-    assert values["Workbook generated"] == DEFAULT_CONFIG.run_time.strftime("%Y-%m-%d %H:%M:%S")
+    assert values["Workbook generated"] == "2026-06-01 12:00:00"
 
 
 def test_csv_parse_failures_are_counted_per_column(spark, sf0001, scratch):

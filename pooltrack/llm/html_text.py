@@ -1,16 +1,14 @@
 """Main text of web pages, by templates deduced from each host's pages.
 
-Pages of one host come from few templates, and template elements show in
-the same numbers on the same pages. Each opening and closing tag gets an
-occurrence vector: how often it occurs on each page of its host. Tags with
-equal vectors form a class. An element whose opening and closing tags share
-a class belongs to the template; ``<p>`` or ``<b>`` that writers leave open
-fall out, as they are content. The template elements nest, and their slots
-hold the text. Of these slots, the host's main one is extracted, without
-menus, adverts and other page furniture inside it.
-
-Vectors are kept as sums of hashes, so a host with a third of all pages
-costs one row per tag and task.
+Pages of one host come from few templates, whose elements close as often as
+they open. An element belongs to the template if its opening and closing tags
+occur equally often on most pages that hold it, so a truncated page changes
+nothing for the others. The template elements nest, and their slots hold the
+text. Of these slots, the host's main one is extracted, without menus, adverts
+and other page furniture inside it.
+
+Tags are counted per element and task, so a host with a third of all pages
+costs one row per element and task.
 """
 
 from __future__ import annotations
@@ -21,7 +19,6 @@ from collections import Counter, defaultdict
 from collections.abc import Iterator
 
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -47,6 +44,11 @@ FURNITURE_WORDS = {"ad", "ads", "advert", "advertisement", "banner", "breadcrumb
                    "sponsored", "subscribe"}
 MAIN = ("article", "main")
 
+#: Elements that are content rather than template.
+NO_SLOT = INLINE | VOID | {"p"}
+#: Share of a page's text that its main slot holds, at least, where no element is named as the main one.
+HOLDER_SHARE = 0.8
+
 #: Templates joined by broadcast, at most; each is a few hundred bytes.
 BROADCAST_HOSTS = 20_000
 
@@ -90,62 +92,82 @@ def is_furniture(element: str) -> bool:
     return name in FURNITURE or not FURNITURE_WORDS.isdisjoint(re.split(r"[^a-z]+", words))
 
 
-def page_counts(page: str) -> tuple[Counter, Counter]:
-    """How often each tag occurs, and the characters of text directly inside each element."""
-    tags, chars, inside = Counter(), Counter(), []
+def visible(page: str) -> Iterator[tuple[str, str, str]]:
+    """The pieces of a page without furniture; the furniture's tags come as kind ``hidden``."""
+    hidden: list[str] = []
     for kind, element, text in pieces(page):
         if kind == "text":
-            if inside:
-                chars[inside[-1]] += len(text)
-        elif element.partition(" ")[0] not in INLINE | {"p"}:
-            tags[kind, element] += 1
-            if kind == "open" and element.partition(" ")[0] not in VOID:
-                inside.append(element)
-            elif kind == "close" and element in inside:
-                del inside[len(inside) - 1 - inside[::-1].index(element):]
-    return tags, chars
+            if not hidden:
+                yield kind, element, text
+        elif element.partition(" ")[0] in VOID:
+            yield "hidden" if hidden else kind, element, ""
+        elif hidden or kind == "open" and is_furniture(element):
+            if not hidden or element == hidden[0]:
+                hidden.append(element) if kind == "open" else hidden.pop()
+            yield "hidden", element, ""
+        else:
+            yield kind, element, ""
+
+
+def page_counts(page: str) -> tuple[Counter, Counter, str | None]:
+    """How often each element opens and closes, and the innermost one that holds nearly all text."""
+    opened, closed = Counter(), Counter()
+    inside: list[tuple[str, int]] = []
+    spans: list[tuple[int, str]] = []
+    chars = 0
+    for kind, element, text in visible(page):
+        if kind == "text":
+            chars += len(text.strip())
+        elif kind != "hidden" and element.partition(" ")[0] not in NO_SLOT:
+            if kind == "open":
+                opened[element] += 1
+                inside.append((element, chars))
+                continue
+            closed[element] += 1
+            while inside:
+                name, start = inside.pop()
+                spans.append((chars - start, name))
+                if name == element:
+                    break
+    spans += [(chars - start, name) for name, start in reversed(inside)]
+    # Inner elements come before those around them.
+    holder = min((s for s in spans if s[0] >= HOLDER_SHARE * chars > 0), key=lambda s: s[0], default=(0, None))[1]
+    return opened, closed, holder
 
 
-COUNTS = "host string, element string, opened bigint, closed bigint, on_pages bigint, chars bigint"
+COUNTS = "host string, element string, on_pages bigint, agreed bigint, held bigint"
 
 
-def _tag_vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per host and element: fingerprints of the two tags' occurrence vectors, pages and characters."""
+def _tag_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Per host and element: pages with it, those where its tags agree, and those whose text it holds."""
     for batch in batches:
-        found: dict[tuple[str, str], list[int]] = defaultdict(lambda: [0, 0, 0, 0])
-        for host, page_id, page in zip(*(batch.column(c) for c in ("host", "page_id", "html"))):
-            host, seed = host.as_py(), str(page_id.as_py())
-            tags, chars = page_counts(page.as_py() or "")
-            for (kind, element), count in tags.items():
+        found: dict[tuple[str, str], list[int]] = defaultdict(lambda: [0, 0, 0])
+        for host, page in zip(batch.column("host"), batch.column("html")):
+            host = host.as_py()
+            opened, closed, holder = page_counts(page.as_py() or "")
+            for element, count in opened.items():
                 row = found[host, element]
-                row[0 if kind == "open" else 1] ^= xxhash.xxh64_intdigest(f"{seed}:{count}") >> 1
-                row[2] += kind == "open"
-            for element, count in chars.items():
-                found[host, element][3] += count
+                row[0] += 1
+                row[1] += closed[element] == count
+                row[2] += element == holder
         yield pa.RecordBatch.from_pylist(
-            [{"host": h, "element": e, "opened": a, "closed": b, "on_pages": n, "chars": c}
-             for (h, e), (a, b, n, c) in found.items()],
+            [{"host": h, "element": e, "on_pages": n, "agreed": a, "held": t} for (h, e), (n, a, t) in found.items()],
             pa.schema([("host", pa.string()), ("element", pa.string())]
-                      + [(c, pa.int64()) for c in ("opened", "closed", "on_pages", "chars")]))
+                      + [(c, pa.int64()) for c in ("on_pages", "agreed", "held")]))
 
 
 def host_templates(pages: DataFrame) -> DataFrame:
     """``(host, main)``: the template elements that hold each host's main text.
 
-    ``pages`` has host, page_id and html. An ``<article>`` or ``<main>`` in the template is the main slot;
-    without one it is the template element with most text that is not page furniture.
+    ``pages`` has host and html. An ``<article>`` or ``<main>`` in the template is the main slot. Without one,
+    it is each template element that is the innermost one around nearly all text on most pages with it.
     """
-    tags = (pages.mapInArrow(_tag_vectors, COUNTS).groupBy("host", "element")
-            .agg(F.bit_xor("opened").alias("opened"), F.bit_xor("closed").alias("closed"),
-                 F.sum("on_pages").alias("on_pages"), F.sum("chars").alias("chars")))
-    name = F.substring_index("element", " ", 1)
-    words = F.split(F.regexp_replace("element", "^[^ ]* ?", ""), "[^a-z]+")
-    furniture = name.isin(*FURNITURE) | F.arrays_overlap(words, F.array(*map(F.lit, sorted(FURNITURE_WORDS))))
-    template = tags.where((F.col("opened") == F.col("closed")) & ~furniture)
-    named = F.collect_list(F.when(name.isin(*MAIN), F.col("element")))
-    return template.groupBy("host").agg(
-        F.when(F.size(named) > 0, F.array_sort(named))
-        .otherwise(F.array(F.max_by("element", F.struct("chars", "element")))).alias("main"))
+    tags = (pages.mapInArrow(_tag_counts, COUNTS).groupBy("host", "element")
+            .agg(*(F.sum(c).alias(c) for c in ("on_pages", "agreed", "held"))))
+    template = tags.where(2 * F.col("agreed") > F.col("on_pages"))
+    named = F.collect_list(F.when(F.substring_index("element", " ", 1).isin(*MAIN), F.col("element")))
+    holders = F.collect_list(F.when(2 * F.col("held") > F.col("on_pages"), F.col("element")))
+    return template.groupBy("host").agg(F.array_sort(F.when(F.size(named) > 0, named).otherwise(holders)).alias("main"))
 
 
 def main_text(page: str | None, main: list[str] | None) -> str:
@@ -157,7 +179,7 @@ def main_text(page: str | None, main: list[str] | None) -> str:
 def _blocks(page: str, main: set[str]) -> tuple[list[str] | None, list[str]]:
     whole: list[str] = []
     inner: list[str] = []
-    seen, open_main, hidden, block, block_main = False, 0, [], [], False
+    seen, open_main, block, block_main = False, 0, [], False
 
     def end() -> None:
         text = " ".join(html.unescape("".join(block)).split())
@@ -167,32 +189,24 @@ def _blocks(page: str, main: set[str]) -> tuple[list[str] | None, list[str]]:
                 inner.append(text)
         block.clear()
 
-    for kind, element, text in pieces(page):
+    for kind, element, text in visible(page):
         name = element.partition(" ")[0]
         if kind == "text":
-            if not hidden:
-                block_main = open_main > 0
-                block.append(text)
+            block_main = open_main > 0
+            block.append(text)
             continue
         if name == "br":
             block.append(" ")
         elif name not in INLINE:
             end()
-        if name in VOID:
-            continue
-        if hidden:
-            if element == hidden[0]:
-                hidden.append(element) if kind == "open" else hidden.pop()
-        elif kind == "open" and is_furniture(element):
-            hidden.append(element)
-        elif element in main:
+        if kind != "hidden" and element in main:
             seen |= kind == "open"
             open_main += 1 if kind == "open" else -1
     end()
     return (inner if seen else None), whole
 
 
-def extract_text(pages: DataFrame, page_id: str = "page_id", url: str = "url", page: str = "html",
+def extract_text(pages: DataFrame, url: str = "url", page: str = "html",
                  text: str = "text") -> DataFrame:
     """``pages`` with the main text of each page.
 
@@ -202,7 +216,7 @@ def extract_text(pages: DataFrame, page_id: str = "page_id", url: str = "url", p
     """
     host = url_host(F.col(url))
     templates = host_templates(pages.select(
-        host.alias("host"), F.col(page_id).alias("page_id"), F.col(page).alias("html"))).checkpoint()
+        host.alias("host"), F.col(page).alias("html"))).checkpoint()
     if templates.count() <= BROADCAST_HOSTS:
         templates = F.broadcast(templates)
 

@@ -139,6 +139,18 @@ def test_main_text_leaves_out_page_furniture(spark):
     assert texts == {i: f"Head & tail\nFirst part\nSecond {i}" for i in range(3)} | {3: "", 4: "only <this"}
 
 
+def test_a_truncated_page_leaves_the_template_of_its_host(spark):
+    # Made-up pages; the last one of each host is cut off on purpose.
+    slots = {"a.example": ("<article>", "</article>"), "b.example": ("<div class='text'><div>", "</div></div>")}
+    rows = []
+    for host, (start, end) in slots.items():
+        page = f"<html><body><div class='top'>Site</div>{start}<h1>Head</h1><p>{'Long text. ' * 9}</p>"
+        rows += [(f"{host}{i}", f"http://{host}/{i}", page + f"{end}<div class='end'>Bye</div></body></html>") for i in range(4)]
+        rows.append((f"{host}4", f"http://{host}/4", page))
+    found = html_text.extract_text(spark.createDataFrame(rows, "page_id string, url string, html string"))
+    assert {r.text for r in found.collect()} == {"Head\n" + " ".join(["Long text."] * 9)}
+
+
 def test_word_frequency_score_and_model_probability(docs):
     scored = {r.doc_id: r for r in lm_scoring.score_documents(docs, F.col("doc_id") % 3 != 0).collect()}
     words = {i: re.findall(r"[^\x20\x09-\x0D]+", (t or "").lower()) + [None] for i, t in enumerate(TEXTS)}

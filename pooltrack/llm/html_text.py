@@ -17,6 +17,7 @@ import html
 import re
 from collections import Counter, defaultdict
 from collections.abc import Iterator
+from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -42,8 +43,23 @@ FURNITURE_WORDS = {"ad", "ads", "advert", "advertisement", "banner", "breadcrumb
                    "consent", "cookie", "cookies", "disqus", "footer", "header", "menu", "nav", "navbar", "navigation",
                    "newsletter", "notice", "popup", "promo", "related", "share", "sidebar", "social", "sponsor",
                    "sponsored", "subscribe"}
+COMMENT_WORDS = {"comment", "comments", "disqus"}
+#: Words that make an article furniture; others describe the layout around it.
+ARTICLE_WORDS = COMMENT_WORDS | {"ad", "ads", "advert", "advertisement", "promo", "related", "sponsor", "sponsored"}
+#: A class that says whether a part exists, such as has-sidebar, does not make its element that part.
+STATE = re.compile(r"(?<!\S)(?:has|no|with|without|hide|show)[-_]\S*")
 MAIN = ("article", "main")
 
+#: Open elements that a following tag ends, by the name of that tag.
+ENDED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
+            "th": {"td", "th"}}
+ENDED_BY |= {name: ENDED_BY.get(name, set()) | {"p"} for name in (
+    "address", "article", "aside", "blockquote", "dd", "details", "div", "dl", "dt", "fieldset", "figcaption", "figure",
+    "footer", "form", "h1", "h2", "h3", "h4", "h5", "h6", "header", "hr", "li", "main", "menu", "nav", "ol", "p", "pre",
+    "section", "table", "ul")}
+#: Elements whose outside no tag within them ends.
+BARRIERS = {"ul", "ol", "menu", "dl", "table", "td", "th", "button", "object"}
+
 #: Elements that are content rather than template.
 NO_SLOT = INLINE | VOID | {"p"}
 #: Share of a page's text that its main slot holds, at least, where no element is named as the main one.
@@ -54,11 +70,12 @@ BROADCAST_HOSTS = 20_000
 
 
 def pieces(page: str) -> Iterator[tuple[str, str, str]]:
-    """``(kind, element, text)`` in page order; kind is open, close or text.
+    """``(kind, element, text)`` in page order; kind is open, close, end or text.
 
     An element is its name plus class, id and role words. A closing tag is
     named after the nearest open element that it closes; one that closes
-    nothing is skipped.
+    nothing is skipped. Elements without a closing tag get an ``end`` where
+    their parent closes, a sibling starts or the page stops.
     """
     stack: list[tuple[str, str]] = []
     at, size = 0, len(page)
@@ -72,10 +89,19 @@ def pieces(page: str) -> Iterator[tuple[str, str, str]]:
             if m[1]:
                 depth = next((i for i in range(len(stack) - 1, -1, -1) if stack[i][0] == name), None)
                 if depth is not None:
-                    element = stack[depth][1]
-                    del stack[depth:]
-                    yield "close", element, ""
+                    while len(stack) > depth + 1:
+                        yield "end", stack.pop()[1], ""
+                    yield "close", stack.pop()[1], ""
                 continue
+            if name in ENDED_BY:
+                ended, depth = ENDED_BY[name], len(stack)
+                for i in range(len(stack) - 1, -1, -1):
+                    if stack[i][0] in ended:
+                        depth = i
+                    elif stack[i][0] in BARRIERS:
+                        break
+                while len(stack) > depth:
+                    yield "end", stack.pop()[1], ""
             words = " ".join(a or b or c for a, b, c in NAMED.findall(m[3])).lower() if m[3] else ""
             element = f"{name} {re.sub(r'[0-9]+', '0', words)}".strip()
             yield "open", element, ""
@@ -85,25 +111,67 @@ def pieces(page: str) -> Iterator[tuple[str, str, str]]:
                 yield "close", element, ""
             elif name not in VOID:
                 stack.append((name, element))
+    while stack:
+        yield "end", stack.pop()[1], ""
 
 
-def is_furniture(element: str) -> bool:
+@lru_cache(100_000)
+def furniture_words(element: str) -> frozenset[str]:
+    """The words in an element's class, id and role that name page furniture."""
     name, _, words = element.partition(" ")
-    return name in FURNITURE or not FURNITURE_WORDS.isdisjoint(re.split(r"[^a-z]+", words))
+    marks = ARTICLE_WORDS if name == "article" else FURNITURE_WORDS
+    return frozenset(marks.intersection(re.split(r"[^a-z]+", STATE.sub("", words))))
+
+
+def furniture(parts: list[tuple[str, str, str]]) -> set[int]:
+    """Places in ``parts`` where page furniture opens.
+
+    Some pages name a part of the layout in the class of what encloses the
+    whole text. An element is therefore kept if it holds most of the text and
+    every article and main element of the page. Comments can be longer than
+    the text, so they are only kept if they hold such an element.
+    """
+    found, doubtful, stack = set(), [], []
+    chars = slots = sure = 0
+    for at, (kind, element, text) in enumerate(parts):
+        name = element.partition(" ")[0]
+        if kind == "text":
+            if not sure:
+                chars += len(text.strip())
+        elif name in VOID:
+            continue
+        elif kind == "open":
+            certain = name in FURNITURE and name != "form"
+            words = furniture_words(element) if name not in ("html", "body", "main") else ()
+            slot = name in MAIN and not sure
+            stack.append((at, chars, slots, certain, words or name == "form"))
+            slots += slot
+            sure += certain
+            if certain:
+                found.add(at)
+        else:
+            start, chars_before, slots_before, certain, marked = stack.pop()
+            sure -= certain
+            if marked and not certain:
+                doubtful.append((start, chars - chars_before, slots - slots_before))
+    for start, held, held_slots in doubtful:
+        comments = not slots and not COMMENT_WORDS.isdisjoint(furniture_words(parts[start][1]))
+        if 2 * held <= chars or held_slots < slots or comments:
+            found.add(start)
+    return found
 
 
 def visible(page: str) -> Iterator[tuple[str, str, str]]:
     """The pieces of a page without furniture; the furniture's tags come as kind ``hidden``."""
-    hidden: list[str] = []
-    for kind, element, text in pieces(page):
+    parts = list(pieces(page))
+    left_out, hidden = furniture(parts), 0
+    for at, (kind, element, text) in enumerate(parts):
         if kind == "text":
             if not hidden:
                 yield kind, element, text
-        elif element.partition(" ")[0] in VOID:
-            yield "hidden" if hidden else kind, element, ""
-        elif hidden or kind == "open" and is_furniture(element):
-            if not hidden or element == hidden[0]:
-                hidden.append(element) if kind == "open" else hidden.pop()
+        elif hidden or at in left_out:
+            if element.partition(" ")[0] not in VOID:
+                hidden += 1 if kind == "open" else -1
             yield "hidden", element, ""
         else:
             yield kind, element, ""
@@ -123,13 +191,9 @@ def page_counts(page: str) -> tuple[Counter, Counter, str | None]:
                 opened[element] += 1
                 inside.append((element, chars))
                 continue
-            closed[element] += 1
-            while inside:
-                name, start = inside.pop()
-                spans.append((chars - start, name))
-                if name == element:
-                    break
-    spans += [(chars - start, name) for name, start in reversed(inside)]
+            closed[element] += kind == "close"
+            name, start = inside.pop()
+            spans.append((chars - start, name))
     # Inner elements come before those around them.
     holder = min((s for s in spans if s[0] >= HOLDER_SHARE * chars > 0), key=lambda s: s[0], default=(0, None))[1]
     return opened, closed, holder

@@ -151,6 +151,25 @@ def test_a_truncated_page_leaves_the_template_of_its_host(spark):
     assert {r.text for r in found.collect()} == {"Head\n" + " ".join(["Long text."] * 9)}
 
 
+@pytest.mark.parametrize("page", [
+    "<p class='notice'>Old<p>{}",
+    "<p class='notice'>Old<div>{}</div>",
+    "<ul><li class='menu-item'>A<li class='menu-item'>B</ul><article>{}</article>",
+    "<body class='no-sidebar'><article>{}</article>",
+    "<body class='sidebar'><p>{}</p>",
+    "<div class='content has-sidebar'>{}</div>",
+    "<div class='sidebar-left'><main>{}</main><div class='sidebar'>Links</div></div>",
+    "<form id='nav'><article class='post header'>{}</article></form>",
+    "<article class='sidebar-left'>{}</article><article class='comment'>Me too!</article>",
+    "<article>{}</article><div class='related'><article>Card</article></div>",
+    "<div>{}</div><div class='comments'>" + "Me too! " * 40 + "</div>",
+])
+def test_page_furniture_ends_and_never_encloses_the_text(page):
+    # Made-up pages.
+    text = "The text of this page."
+    assert html_text.main_text(page.format(text), ["article"]) == text
+
+
 def test_word_frequency_score_and_model_probability(docs):
     scored = {r.doc_id: r for r in lm_scoring.score_documents(docs, F.col("doc_id") % 3 != 0).collect()}
     words = {i: re.findall(r"[^\x20\x09-\x0D]+", (t or "").lower()) + [None] for i, t in enumerate(TEXTS)}

@@ -1,25 +1,27 @@
 """Sharding: equal texts together, shards of equal row counts.
 
-Balanced label propagation. Every document starts in a shard given by a
-hash. In each round the documents with the same text vote for the shard that
-most of them are in, among those with room. The others move there, as many
-as the shard's quota lets in. A text with more copies than a shard holds
-fills one shard and goes on in the next.
-
-Documents without copies are never moved for their own sake. At the end they
-fill the gaps, which makes the counts differ by one at most. Ranks come from
-counts of small buckets, so no task orders a whole shard.
+Texts with copies are packed first. The few that take a good part of a shard
+are placed one by one, largest first: each goes whole into the fullest shard
+that has room, or fills shards up and leaves its rest in one more. The others
+follow each other in the places left. A text is only split where it fits in
+no shard, or where copies leave too little room to keep all texts whole.
+
+Documents without copies fill the gaps, which makes the counts differ by one
+at most. Ranks come from counts of small buckets, so no task orders a whole
+shard.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pooltrack.sources.tables import read_table
 
 SHARDS = 24
-ROUNDS = 8
+#: A text with this part of a shard's rows is placed by itself; there are few of them.
+LARGE_PART = 16
 
 #: Rows that one task orders when documents are numbered, about.
 BUCKET_ROWS = 50_000
@@ -35,25 +37,61 @@ def _lookup(values: list, shard: str):
     return F.get(F.array(*map(F.lit, values)), F.col(shard))
 
 
-def gather_copies(linked: DataFrame, shards: int, room: int, rounds: int) -> DataFrame:
-    """Move documents with equal ``text_key`` to common shards of at most ``room`` of them."""
-    for number in range(rounds):
-        spare = [max(0, room - n) for n in _by_shard(linked, shards)]
-        cells = linked.groupBy("text_key", "shard").agg(F.count("*").alias("votes"))
-        best = F.struct("votes", F.xxhash64("text_key", "shard").alias("tie"), "shard")
-        wanted = cells.groupBy("text_key").agg(F.max(F.when(_lookup(spare, "shard") > 0, best)).alias("best"))
-        moves = (cells.join(wanted, "text_key").where(
-            F.struct("votes", F.xxhash64("text_key", "shard").alias("tie"), "shard") < F.col("best"))
-            .select("text_key", "shard", "votes", F.col("best.shard").alias("target")).checkpoint())
-        asked = _by_shard(moves, shards, "sum(votes)", "target")
-        if not any(asked):
-            break
-        quota = [min(1.0, s / a) if a else 0.0 for s, a in zip(spare, asked)]
-        draw = F.pmod(F.xxhash64("doc_id", "salt", F.lit(number)), F.lit(1_000_000)) / 1e6
-        linked = (linked.join(moves.drop("votes"), ["text_key", "shard"], "left")
-                  .withColumn("shard", F.when(draw < _lookup(quota, "target"), F.col("target")).otherwise(F.col("shard")))
-                  .drop("target").checkpoint())
-    return linked
+def place_large(texts: list[tuple[int, int]], free: list[int]) -> dict[int, list[tuple[int, int]]]:
+    """``(first copy, shard)`` of each piece, by text; ``texts`` has keys and copies, and ``free`` is updated."""
+    pieces = {}
+    for key, copies in sorted(texts, key=lambda t: (-t[1], t[0])):
+        pieces[key], at = [], 0
+        while at < copies:
+            fitting = [s for s, room in enumerate(free) if room >= copies - at]
+            shard = min(fitting, key=free.__getitem__) if fitting else max(range(len(free)), key=free.__getitem__)
+            pieces[key].append((at, shard))
+            taken = min(free[shard], copies - at)
+            free[shard] -= taken
+            at += taken
+    return pieces
+
+
+def _shard_at(place: Column, rooms: list[int]) -> Column:
+    """The shard of a place, when the shards' rooms follow each other."""
+    shard, end = F.lit(None).cast("int"), sum(rooms)
+    for number in reversed(range(len(rooms))):
+        shard = F.when(place < end, F.lit(number)).otherwise(shard)
+        end -= rooms[number]
+    return shard
+
+
+def place_copies(rows: DataFrame, target: list[int], buckets: int) -> DataFrame:
+    """The rows whose text has copies, with their ``shard``; none gets more than its target."""
+    spark, free = rows.sparkSession, list(target)
+    copied = rows.groupBy("text_key").agg(F.count("*").alias("n")).where("n > 1").checkpoint()
+    least = max(2, sum(target) // len(target) // LARGE_PART)
+    pieces = place_large([(r.text_key, r.n) for r in copied.where(F.col("n") >= least).collect()], free)
+    table = pa.table({"text_key": pa.array(list(pieces), pa.int64()), "pieces": pa.array(
+        [[{"first": first, "shard": shard} for first, shard in p] for p in pieces.values()],
+        pa.list_(pa.struct([("first", pa.int64()), ("shard", pa.int32())])))})
+    large = rows.join(F.broadcast(spark.createDataFrame(table)), "text_key").withColumn("late", F.lit(0))
+    large = _numbered(large, "text_key", "late", 4 * buckets).withColumn(
+        "shard", F.expr("element_at(filter(pieces, p -> p.first <= slot), -1).shard"))
+
+    small = copied.where(F.col("n") < least)
+    size = small.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("rows"), F.coalesce(F.max("n"), F.lit(0)).alias("most"),
+                     F.count("*").alias("texts")).first()
+    small = small.withColumn("bucket", F.pmod(F.xxhash64("text_key"), F.lit(max(64, size.texts // BUCKET_ROWS))))
+    before = Window.orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
+    starts = small.groupBy("bucket").agg(F.sum("n").alias("n")).select(
+        "bucket", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("start"))
+    inside = Window.partitionBy("bucket").orderBy("text_key").rowsBetween(Window.unboundedPreceding, -1)
+    small = (small.withColumn("ahead", F.coalesce(F.sum("n").over(inside), F.lit(0))).join(F.broadcast(starts), "bucket")
+             .select("text_key", (F.col("start") + F.col("ahead")).alias("place")))
+    small, place = rows.join(small, "text_key"), F.col("place")
+    # A text that starts within these rooms ends within its shard.
+    rooms = [max(0, room - size.most + 1) for room in free]
+    if sum(rooms) < size.rows:
+        rooms = free
+        copy = F.row_number().over(Window.partitionBy("text_key").orderBy("doc_id", "salt"))
+        small = small.withColumn("place", place + copy - 1)
+    return large.select(*rows.columns, "shard").union(small.select(*rows.columns, _shard_at(place, rooms).alias("shard")))
 
 
 def _numbered(rows: DataFrame, part: str, first: str, buckets: int) -> DataFrame:
@@ -72,7 +110,7 @@ def _numbered(rows: DataFrame, part: str, first: str, buckets: int) -> DataFrame
             .withColumn("slot", F.col("start") + F.col("number") - 1).drop("bucket", "number", "start"))
 
 
-def assign_shards(docs: DataFrame, shards: int = SHARDS, rounds: int = ROUNDS, text: str = "text") -> DataFrame:
+def assign_shards(docs: DataFrame, shards: int = SHARDS, text: str = "text") -> DataFrame:
     """``(doc_id, size, text_crc32, shard, slot)`` for every row of ``docs``.
 
     ``size`` is the text's UTF-8 bytes plus 8. Null texts count as empty
@@ -82,18 +120,14 @@ def assign_shards(docs: DataFrame, shards: int = SHARDS, rounds: int = ROUNDS, t
     body = F.coalesce(F.col(text), F.lit(""))
     rows = docs.select("doc_id", F.octet_length(body).cast("long").alias("bytes"), F.crc32(body.cast("binary")).alias("text_crc32"),
                        F.xxhash64(body).alias("text_key"), F.monotonically_increasing_id().alias("salt"))
-    rows = rows.select("doc_id", (F.col("bytes") + 8).alias("size"), "text_crc32", "text_key", "salt",
-                       F.pmod(F.xxhash64("doc_id", "salt"), F.lit(shards)).cast("int").alias("shard")).checkpoint()
+    rows = rows.select("doc_id", (F.col("bytes") + 8).alias("size"), "text_crc32", "text_key", "salt").checkpoint()
     total = rows.count()
     target = [total // shards + (shard < total % shards) for shard in range(shards)]
-    copied = rows.groupBy("text_key").agg(F.count("*").alias("n")).where("n > 1").select("text_key").checkpoint()
-    # A table of its own lets the join split a text with very many copies.
-    linked = rows.join(copied, "text_key").select(*rows.columns).checkpoint()
-    linked = gather_copies(linked, shards, total // shards, rounds)
-    alone = rows.join(copied, "text_key", "left_anti").select(*rows.columns)
-    placed = linked.select(*rows.columns, F.lit(0).alias("late")).union(alone.select("*", F.lit(1)))
-
     buckets = max(16, total // shards // BUCKET_ROWS)
+    linked = place_copies(rows, target, buckets).checkpoint()
+    alone = rows.join(linked.select("text_key").distinct(), "text_key", "left_anti").select(
+        *rows.columns, F.pmod(F.xxhash64("doc_id", "salt"), F.lit(shards)).cast("int").alias("shard"))
+    placed = linked.select("*", F.lit(0).alias("late")).union(alone.select("*", F.lit(1)))
     placed = _numbered(placed, "shard", "late", buckets).checkpoint()
     held = _by_shard(placed, shards)
     # Rows beyond a shard's target go to the free slots of the others, in order.

@@ -101,7 +101,21 @@ def test_shards_have_equal_rows_and_keep_copies_together(spark):
         slots.setdefault(row.shard, []).append(row.slot)
     assert all(sorted(s) == list(range(len(s))) for s in slots.values())
     assert max(map(len, slots.values())) - min(map(len, slots.values())) <= 1
-    assert len({r.shard for r in placed if texts[r.doc_id] == "same"}) <= 4
+    assert len({r.shard for r in placed if texts[r.doc_id] == "same"}) <= 3
+
+
+@pytest.mark.parametrize("copies, alone", [([800, 90, 7] + [2] * 300, 900), ([800] + [3] * 533, 0)])
+def test_copies_take_as_few_shards_as_they_fit_in(spark, copies, alone):
+    texts = [f"copied {i}" for i, n in enumerate(copies) for _ in range(n)] + [f"alone {i}" for i in range(alone)]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    placed = sharding.assign_shards(rows, shards=24).collect()
+    shards, sizes = {}, Counter(r.shard for r in placed)
+    for row in placed:
+        shards.setdefault(texts[row.doc_id], set()).add(row.shard)
+    assert len(placed) == len(texts) and max(sizes.values()) - min(sizes.values()) <= 1
+    assert len(shards["copied 0"]) == -(-800 // max(sizes.values()))
+    split = sum(len(s) > 1 for text, s in shards.items() if text != "copied 0")
+    assert split <= (0 if alone else 24)
 
 
 def test_links_spread_trust_and_distrust(spark):

@@ -141,7 +141,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, text: str = "text"
             result = result.checkpoint().select(*keep, F.col("__hits").alias("__before"), fresh.alias("__now"))
             result = result.select(*keep, F.struct(
                 F.col("__now.n_words").alias("n_words"),
-                F.array_union("__before.hits", "__now.hits").alias("hits"),
+                F.array_sort(F.array_union("__before.hits", "__now.hits")).alias("hits"),
                 F.array_sort(F.array_union("__before.items", "__now.items")).alias("items")).alias("__hits"))
         scanned = True
     hit = F.size("__hits.hits")

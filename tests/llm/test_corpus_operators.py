@@ -77,6 +77,15 @@ def test_contamination_equals_a_search_for_every_window(spark, docs):
             assert found.contaminated == (bool(hits) and 20 * len(hits) >= len(words))
 
 
+def test_hits_of_several_blocks_are_cut_from_the_text(spark):
+    row = spark.createDataFrame([(1, "keep a1 a2 a3 and b1 b2 b3 too")], "doc_id int, text string")
+    for items in (["b1 b2 b3", "a1 a2 a3"], ["a1 a2 a3", "b1 b2 b3"]):
+        benchmark = spark.createDataFrame(list(enumerate(items)), "item_id int, text string").coalesce(1)
+        found = contamination.find_contamination(row, benchmark, window=3, block_windows=3)
+        cut = found.select(contamination.cut_hits("text", "contamination.hits").alias("text")).first().text
+        assert cut.split() == ["keep", "and", "too"]
+
+
 def test_secrets_are_found_and_masked(spark):
     # Made-up credentials.
     texts = ['x password = "abcd1234" y', "token=abc: longenough1", "key AKIA" + "Q7" * 8, "id " + "0f" * 20,

@@ -88,9 +88,11 @@ def find_secrets(text: str, allowed: re.Pattern) -> list[tuple[int, int, int]]:
         if allowed.fullmatch(token[0]):
             continue
         for first, last in random_spans(token[0]):
-            first, last = first + token.start(), last + token.start()
-            if not any(a < last and first < b for a, b in known):
-                found.append((first, 3, last))
+            at, last = first + token.start(), last + token.start()
+            for a, b in [*known, (last, last)]:
+                if at < min(a, last):
+                    found.append((at, 3, min(a, last)))
+                at = max(at, b)
     return sorted(found)
 
 

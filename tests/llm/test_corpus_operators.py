@@ -98,6 +98,14 @@ def test_secrets_are_found_and_masked(spark):
     assert masked[3] == "id [secret]" and masked[5] == texts[5] and masked[6] is None
 
 
+def test_a_secret_key_beside_an_access_key_is_found():
+    # Made-up credentials.
+    access, secret = "AKIA" + "Q7" * 8, "/zK8vQ2mX7pL4wR9tB3nY6cD1fG5hJ0kM8sA2eU4i"
+    allowed = re.compile(secret_scan.allow_list(secret_scan.ALLOWED))
+    found = secret_scan.find_secrets(f"see {access}{secret} ok", allowed)
+    assert secret_scan.redacted(f"see {access}{secret} ok", found, "").split() == ["see", "ok"]
+
+
 def test_shards_have_equal_rows_and_keep_copies_together(spark):
     texts = ["same"] * 50 + ["pair"] * 2 + [None, ""] + [f"text {i}" for i in range(60)]
     rows = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")

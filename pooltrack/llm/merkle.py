@@ -57,11 +57,11 @@ def addresses(height: int) -> list[np.ndarray]:
 
 
 class Block:
-    """A subtree over a run of digests."""
+    """A subtree over a run of digests. It has at least ``levels`` levels above them, even over a single one."""
 
-    def __init__(self, leaves: list[str]) -> None:
+    def __init__(self, leaves: list[str], levels: int = 0) -> None:
         self.counts = [len(leaves)]
-        while self.counts[0] > 1:
+        while self.counts[0] > 1 or len(self.counts) <= levels:
             self.counts.insert(0, -(-self.counts[0] // FAN))
         self.address = [level.tolist() for level in addresses(len(self.counts) - 1)]
         self.store = [""] * (self.address[-1][-1] + 1)
@@ -126,10 +126,15 @@ def _block(height: int) -> Column:
     return F.floor(F.col("place") / FAN ** height)
 
 
+def _subtree(rows: list[tuple], height: int) -> Block:
+    """The block of ``rows``; one that follows others is as high as they are."""
+    return Block([row[3] for row in rows], height if rows[0][1] else 0)
+
+
 def _tiers(nodes: DataFrame, height: int) -> list[DataFrame]:
     """``nodes`` (tree, place, digest), their blocks' roots and so on, until each tree has one node."""
     def root(block: list[tuple]) -> Iterator[tuple]:
-        yield (*block[0][:2], Block([row[3] for row in block]).root)
+        yield (*block[0][:2], _subtree(block, height).root)
 
     tiers = [nodes]
     while tiers[-1].where("place > 0").limit(1).count():
@@ -154,7 +159,7 @@ def _paths(tiers: list[DataFrame], top: DataFrame, height: int) -> DataFrame:
     """``(tree, place, subroot, path)`` of the first of ``tiers``, given the paths of the last one's nodes."""
     def spread(block: list[tuple]) -> Iterator[tuple]:
         (tree, _, *_, subroot, above), nodes = block[0], block[1:]
-        for row, path in zip(nodes, Block([row[3] for row in nodes]).paths(above)):
+        for row, path in zip(nodes, _subtree(nodes, height).paths(above)):
             yield tree, row[2], subroot, path
 
     for tier in reversed(tiers[:-1]):
@@ -191,7 +196,7 @@ def with_proofs(leaves: DataFrame, height: int = HEIGHT) -> DataFrame:
 
     def prove(block: list[tuple]) -> Iterator[tuple]:
         (*_, subroot, above), nodes = block[0], block[1:]
-        for (_, _, _, leaf, claimed, doc_id, _, _), path in zip(nodes, Block([row[3] for row in nodes]).paths(above)):
+        for (_, _, _, leaf, claimed, doc_id, _, _), path in zip(nodes, _subtree(nodes, height).paths(above)):
             found = folded(claimed, path)
             yield doc_id, leaf, subroot, root, digest("".join(path)), found, found == root
 

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 from datetime import datetime, timezone
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -50,3 +52,15 @@ def job_dir(spark: SparkSession, job: str, out_dir: str | None = None) -> str:
 def run_dir(spark: SparkSession, job: str, out_dir: str | None = None) -> str:
     """A fresh folder for one run of ``job`` below ``out_dir`` or the shared folder."""
     return f"{job_dir(spark, job, out_dir)}/{new_run_id()}"
+
+
+def table_writer(spark: SparkSession, folder: str) -> Callable[[DataFrame], DataFrame]:
+    """A function that writes a DataFrame as the next table below ``folder`` and reads it again."""
+    numbers = count()
+
+    def keep(rows: DataFrame) -> DataFrame:
+        path = f"{folder}/{next(numbers):04d}"
+        rows.write.parquet(path)
+        return spark.read.schema(rows.schema).parquet(path)
+
+    return keep

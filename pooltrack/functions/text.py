@@ -73,9 +73,23 @@ def flag_glyph(c: Column | str, yes: str = "✓", no: str = "") -> Column:
     return F.when(_col(c), F.lit(yes)).otherwise(F.lit(no))
 
 
-def dollars_text(c: Column | str) -> Column:
-    """``$`` and whole dollars with comma separators, rounded half to even."""
-    return F.concat(F.lit("$"), F.format_number(F.bround(_col(c), 0), 0))
+def dollars_text(c: Column | str, minus_first: bool = False) -> Column:
+    """``$`` and whole dollars with comma separators, rounded half to even.
+    A negative amount reads ``$-1,234``, or ``-$1,234`` with ``minus_first``."""
+    whole = F.bround(_col(c), 0)
+    if minus_first:
+        return F.concat(F.when(whole < 0, F.lit("-$")).otherwise(F.lit("$")), F.format_number(F.abs(whole), 0))
+    return F.concat(F.lit("$"), F.format_number(whole, 0))
+
+
+def count_text(c: Column | str) -> Column:
+    """A whole number with comma separators."""
+    return F.format_number(_col(c), 0)
+
+
+def percent_text(c: Column | str) -> Column:
+    """A ratio as whole percent, rounded half to even: ``87%``."""
+    return F.concat(F.bround(_col(c) * 100, 0).cast("bigint").cast("string"), F.lit("%"))
 
 
 def millions_text(c: Column | str) -> Column:

@@ -31,6 +31,8 @@ def exclude_labels(df: DataFrame, col: str, labels: Sequence[str]) -> DataFrame:
 
 def slice_by_key(df: DataFrame, col: str, value, year: int | None = None,
                  year_col: str = "allocation_year") -> DataFrame:
+    """Rows whose ``col`` equals ``value``, of one year if given. On a table
+    partitioned by ``col``, only that partition is read."""
     cond = F.col(col) == value
     if year is not None:
         cond = cond & (F.col(year_col) == year)

@@ -7,6 +7,8 @@ the funds (by id or by name) that received the donor's money.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -174,17 +176,19 @@ def empty_slice_index(selected: DataFrame, funded: DataFrame, cfg: RunConfig = D
 def write_funding_bundle(spark: SparkSession, contributions: DataFrame, projects: DataFrame,
                          announcements: DataFrame, root: str, cfg: RunConfig = DEFAULT_CONFIG) -> str:
     """Write the funding bundle; the manifest goes last. Returns the run id."""
-    selected = selected_contributions(contributions, cfg)
-    funded = funded_projects_by_name(projects, selected, cfg.year)
-    slices = funded.join(slice_labels_by_name(selected, cfg), "fund_name").select(*projects.columns, "slice_label")
+    def funded(read: Callable[[str], DataFrame]) -> DataFrame:
+        return funded_projects_by_name(projects, read("selected_contributions"), cfg.year)
+
     tables = [
         ("provenance", provenance(announcements, cfg)),
         ("raw_projects", projects),
         ("raw_contributions", contributions),
-        ("selected_contributions", selected),
-        ("funding", funding_table(selected, cfg)),
-        ("project_slices", slices),
-        ("empty_slices", empty_slice_index(selected, funded, cfg)),
+        ("selected_contributions", selected_contributions(contributions, cfg)),
+        # The rest is built from the selected rows as written.
+        ("funding", lambda read: funding_table(read("selected_contributions"), cfg)),
+        ("project_slices", lambda read: funded(read).join(slice_labels_by_name(read("selected_contributions"), cfg), "fund_name")
+         .select(*projects.columns, "slice_label")),
+        ("empty_slices", lambda read: empty_slice_index(read("selected_contributions"), funded(read), cfg)),
     ]
     return write_bundle(spark, tables, root, partitioned={"project_slices": "slice_label"})
 

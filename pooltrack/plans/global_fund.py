@@ -131,13 +131,10 @@ def parse_issues(feed: DataFrame) -> DataFrame:
 
 def write_global_bundle(spark: SparkSession, feed: DataFrame, allocations: DataFrame, root: str,
                         cfg: RunConfig = DEFAULT_CONFIG) -> str:
-    parsed = parse_records(feed, keep=("feed_year", "fetched_at"))
+    # Kept until good and rejected records are written, so the XML is parsed once.
+    parsed = parse_records(feed, keep=("feed_year", "fetched_at")).persist()
     good, rejected = split_parsed(parsed)
     records = type_fields(raw_fields(good, keep=("feed_year", "fetched_at")), keep=("feed_year", "fetched_at"))
-    # Several tables derive from the parsed records; keep them for the span
-    # of the bundle write so the XML is parsed once, not once per table.
-    records = records.persist()
-    selected = selected_records(records, cfg)
     provenance = spark.createDataFrame([
         (1, "Workbook generated", cfg.run_stamp()),
         (2, "Donor", cfg.global_donor), (3, "Year", str(cfg.year)),
@@ -151,8 +148,8 @@ def write_global_bundle(spark: SparkSession, feed: DataFrame, allocations: DataF
         ("raw_records", records),
         ("rejected_records", rejected),
         ("raw_allocations", allocations),
-        ("selected_records", selected),
-        ("donor_metrics", donor_metrics(selected)),
+        ("selected_records", lambda read: selected_records(read("raw_records"), cfg)),
+        ("donor_metrics", lambda read: donor_metrics(read("selected_records"))),
         ("allocations_by_country", by_dimension(allocations, ["country_name"], cfg.year)),
         ("allocations_by_agency", by_dimension(allocations, ["agency_name", "agency_short_name"], cfg.year)),
         ("allocations_by_sector", by_dimension(allocations, ["sector_name"], cfg.year)),
@@ -162,7 +159,7 @@ def write_global_bundle(spark: SparkSession, feed: DataFrame, allocations: DataF
     try:
         return write_bundle(spark, tables, root, partitioned={"allocation_slices": "slice_label"})
     finally:
-        records.unpersist()
+        parsed.unpersist()
 
 
 # ---- jobs over landed tables ------------------------------------------------

@@ -16,7 +16,7 @@ from pooltrack.sources.csv_feed import (
     CONTRIBUTION_FEED_COLUMNS, NULL_TOKENS, PROJECT_FEED_COLUMNS, cast_by_schema, parse_failures, read_feed_csv,
     write_feed_csv,
 )
-from pooltrack.sources.store import apply_batches, compact, read_store
+from pooltrack.sources.store import apply_batches, read_store
 from pooltrack.sources.tables import FEEDS, job_dir, read_table, run_dir
 from pooltrack.sources.xml_feed import ALLOCATION_FEED_COLUMNS, read_flat_xml, write_flat_xml
 
@@ -84,12 +84,11 @@ def month_batch(ts: str = "loaded_at") -> F.Column:
 
 def contribution_latest_versions(spark: SparkSession, root: str, out_dir: str | None = None,
                                  store: str | None = None) -> DataFrame:
-    """Apply the contribution feed to the store in monthly landing batches,
-    compact it and return one row per code, its latest version."""
+    """Apply the contribution feed to the store in monthly landing batches
+    and return one row per code, its latest version."""
     contributions = read_table(spark, root, "contributions")
     store = store or run_dir(spark, "contribution_store", out_dir)
     apply_batches(spark, store, contributions, month_batch("loaded_at"))
-    compact(spark, store, contributions)
     return read_store(spark, store, contributions)
 
 

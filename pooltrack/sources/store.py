@@ -1,21 +1,11 @@
-"""A keyed store that keeps the latest landed version of each contribution.
+"""The latest landed version of each contribution, kept across runs.
 
 Picking the latest version is a maximum under one total order (landing time
-first, then the record's own fields), so merging is associative,
-commutative and idempotent: the store can take batches in any grouping,
-and a batch applied twice changes nothing. That allows a log layout that
-never rewrites the whole store per batch:
-
-* ``deltas/run=<id>``: one row per code, the winner among the run's rows;
-* ``commits/run=<id>``: written after the delta. It names the run's batches
-  and what each held, so a batch that has grown since is applied again;
-* ``rejected/run=<id>``: rows with a NULL code, which cannot be keyed;
-* ``base/run=<id>``: the store as of a compaction, and ``bases/run=<id>``,
-  written after it, the runs that it covers.
-
-Reading takes the newest base plus every committed run that it does not
-cover, whatever the order in which they landed, and keeps the maximum row
-per code. A base that covers all runs is read as it is.
+first, then the record's own fields), so batches may come in any grouping and
+order, and a batch applied twice changes nothing. Each run joins the new rows
+to the table written last, keeps the latest version of every code and writes
+the result as a new bundle, together with the batches that it holds and the
+rows without a code. A run that stops midway leaves the earlier bundle.
 """
 
 from __future__ import annotations
@@ -26,10 +16,10 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pooltrack.sources.tables import new_run_id
+from pooltrack.sources.bundle import read_bundle_table, write_bundle
 
 KEY = "contribution_code"
-COMMIT = "run string, batch bigint, n bigint, mark string"
+BATCHES = "batch bigint, n bigint, mark string"
 # Tie-break order after the landing time; the remaining columns follow in table order.
 PRIORITY = ("loaded_at", "pledge_amt", "paid_amt", "paid_date")
 
@@ -49,82 +39,48 @@ def latest_per_key(rows: DataFrame, group: Sequence[str] = ()) -> DataFrame:
     return best.select(*group, "v.*")
 
 
-def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
+def _stored(spark: SparkSession, store: str, name: str, empty: DataFrame) -> DataFrame:
+    """Table ``name`` of the store, or ``empty`` before the first run."""
     try:
-        return spark.read.parquet(path)
+        return read_bundle_table(spark, store, name)
     except AnalysisException:
-        return None
+        return empty
 
 
-def _commits(spark: SparkSession, store: str) -> DataFrame:
-    """``(run, batch, n, mark)`` of every batch applied so far."""
-    found = _read_or_none(spark, f"{store}/commits")
-    return spark.createDataFrame([], COMMIT) if found is None else found.select("run", "batch", "n", "mark")
+def _batches(spark: SparkSession, store: str) -> DataFrame:
+    """What each applied batch held: its rows' number and a sum of their hashes."""
+    return _stored(spark, store, "batches", spark.createDataFrame([], BATCHES))
 
 
-def committed_batches(spark: SparkSession, store: str) -> list[int]:
-    """Ids of committed batches, ascending."""
-    return sorted(r["batch"] for r in _commits(spark, store).select("batch").distinct().collect())
-
-
-def apply_batch(spark: SparkSession, store: str, batch: int, rows: DataFrame) -> None:
-    """Merge one landed batch."""
-    apply_batches(spark, store, rows, F.lit(batch))
+def applied_batches(spark: SparkSession, store: str) -> list[int]:
+    """Ids of applied batches, ascending."""
+    return sorted(r["batch"] for r in _batches(spark, store).select("batch").distinct().collect())
 
 
 def apply_batches(spark: SparkSession, store: str, rows: DataFrame, batch: Column) -> list[int]:
-    """Merge many batches at once, each row in the batch ``batch`` gives it.
+    """Merge landed rows, each in the batch that ``batch`` gives it; returns the batches applied now.
 
-    A batch is skipped only if a committed run held the same rows of it. So a
-    restarted run resumes, and rows that land late in a known batch are
-    merged. Returns the batches applied now.
+    A batch is skipped only if the same rows of it were applied before. So a
+    restarted run resumes, and rows that land late in a known batch are merged.
     """
     tagged = rows.withColumn("batch", batch.cast("bigint"))
     held = tagged.groupBy("batch").agg(F.count("*").alias("n"), F.sum(F.xxhash64(*rows.columns).cast("decimal(38,0)"))
                                        .cast("string").alias("mark"))
-    pending = held.join(_commits(spark, store), ["batch", "n", "mark"], "left_anti").checkpoint()
+    known = _batches(spark, store)
+    pending = held.join(known, ["batch", "n", "mark"], "left_anti").checkpoint()
     batches = sorted(r["batch"] for r in pending.select("batch").collect())
     if batches:
-        run = new_run_id()
-        fresh = tagged.join(F.broadcast(pending.select("batch")), "batch", "left_semi").select(*rows.columns)
-        latest_per_key(fresh).write.parquet(f"{store}/deltas/run={run}")
-        fresh.where(F.col(KEY).isNull()).write.parquet(f"{store}/rejected/run={run}")
-        pending.select("batch", "n", "mark").coalesce(1).write.parquet(f"{store}/commits/run={run}")
+        fresh = tagged.where(F.col("batch").isin(batches))
+        no_code = fresh.where(F.col(KEY).isNull())
+        earlier = _stored(spark, store, "without_code", no_code.limit(0)).where(~F.col("batch").isin(batches))
+        write_bundle(spark, [
+            ("records", latest_per_key(read_store(spark, store, rows).unionByName(fresh.drop("batch")))),
+            ("without_code", earlier.unionByName(no_code)),
+            ("batches", known.unionByName(pending).coalesce(1)),
+        ], store)
     return batches
 
 
-def _newest_base(spark: SparkSession, store: str) -> tuple[str | None, set[str]]:
-    """Run id of the newest base and the runs that it covers."""
-    bases = _read_or_none(spark, f"{store}/bases")
-    newest = None if bases is None else bases.select(F.max("run")).first()[0]
-    if newest is None:
-        return None, set()
-    return newest, {r["covered"] for r in bases.where(F.col("run") == newest).select("covered").collect()}
-
-
-def _committed_runs(spark: SparkSession, store: str) -> set[str]:
-    return {r["run"] for r in _commits(spark, store).select("run").distinct().collect()}
-
-
 def read_store(spark: SparkSession, store: str, schema_of: DataFrame) -> DataFrame:
-    """Current store: one row per code, columns as in ``schema_of``."""
-    columns = schema_of.columns
-    base, covered = _newest_base(spark, store)
-    later = sorted(_committed_runs(spark, store) - covered)
-    parts = [] if base is None else [f"{store}/base/run={base}"]
-    parts += [f"{store}/deltas/run={run}" for run in later]
-    if not parts:
-        return schema_of.limit(0)
-    rows = spark.read.schema(schema_of.schema).parquet(*parts).select(*columns)
-    return latest_per_key(rows).select(*columns) if len(parts) > 1 else rows
-
-
-def compact(spark: SparkSession, store: str, schema_of: DataFrame) -> None:
-    """Fold all committed runs into a new base, unless the newest covers them."""
-    runs = _committed_runs(spark, store)
-    if runs <= _newest_base(spark, store)[1]:
-        return
-    version = new_run_id()
-    read_store(spark, store, schema_of).write.parquet(f"{store}/base/run={version}")
-    (spark.createDataFrame([(run,) for run in sorted(runs)], "covered string").coalesce(1)
-     .write.parquet(f"{store}/bases/run={version}"))
+    """The store as of its last finished run: one row per code, columns as in ``schema_of``."""
+    return _stored(spark, store, "records", schema_of.limit(0)).select(*schema_of.columns)

@@ -6,42 +6,37 @@ left off. Sinks are written per micro-batch under ``batch=<id>`` with
 overwrite: a batch replayed after a failure has the same id and the same
 input, so it replaces its own earlier output and nothing is counted twice.
 
-Aggregating jobs run in update mode and append each batch's changed groups
-to an update log; the current table is the newest update of every group,
-read from the newest snapshot of the log plus the batches after it.
-No watermark is set: late records (landing months after their pledge)
+Aggregating jobs write their complete table per batch, and readers take the
+newest one. No watermark is set: late records (landing months after their pledge)
 must still change their month, and the state is one row per group, which
 stays small (funds x years, or calendar months).
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pooltrack.functions.parse import dsum
-from pooltrack.sources.tables import new_run_id
 from pooltrack.sources.xml_feed import parse_records, raw_fields, split_parsed, type_fields
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 STATE_PROVIDER_CONF = "spark.sql.streaming.stateStore.providerClass"
 
+#: Files of one batch, so that a first run doesn't take the whole backlog at once.
+FILES_PER_BATCH = 1000
+
 INGEST_COLUMNS = ["feed_year", "fetched_at", "contribution_id", "contribution_code", "donor", "year",
                   "pledge_amount_usd", "commitment_amount_usd", "received_amount_usd", "received_date",
                   "writeoff_amount_usd", "outstanding_amount_usd"]
 
 
 def read_feed_stream(spark: SparkSession, folder: str, files: str, schema,
-                     max_files_per_trigger: int | None = None) -> DataFrame:
+                     max_files_per_trigger: int = FILES_PER_BATCH) -> DataFrame:
     """Stream the Parquet files of ``folder`` whose names match ``files``."""
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", files)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    return (spark.readStream.schema(schema).option("pathGlobFilter", files)
+            .option("maxFilesPerTrigger", max_files_per_trigger).parquet(folder))
 
 
 def prefer_rocksdb_state(spark: SparkSession) -> None:
@@ -57,59 +52,17 @@ def _per_batch(path: str):
     return write
 
 
-def start_update_log(aggregated: DataFrame, sink: str, checkpoint: str,
-                     available_now: bool = True) -> StreamingQuery:
-    """Run an aggregation in update mode, logging changed groups per batch."""
-    writer = (aggregated.writeStream.outputMode("update").foreachBatch(_per_batch(sink))
-              .option("checkpointLocation", checkpoint))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
-
-
-def _latest_snapshot(spark: SparkSession, snapshots: str) -> tuple[int | None, str | None]:
-    """Version and data folder of the newest finished snapshot."""
-    try:
-        newest = spark.read.parquet(f"{snapshots}/finished").select(F.max(F.struct("v", "data")).alias("s")).first().s
-    except AnalysisException:
-        return None, None
-    return (newest.v, newest.data) if newest else (None, None)
-
-
-def current_totals(spark: SparkSession, sink: str, keys: Sequence[str], snapshots: str | None = None) -> DataFrame:
-    """The newest logged update of every group.
-
-    With ``snapshots``, the newest snapshot stands for every batch up to its
-    version, and only later batches are read (the batch filter prunes the
-    older partition folders).
-    """
-    log = spark.read.parquet(sink)
-    values = [c for c in log.columns if c != "batch"]
-    version, data = _latest_snapshot(spark, snapshots) if snapshots else (None, None)
-    if version is not None:
-        base = spark.read.parquet(f"{snapshots}/{data}").select(*values, F.lit(version).alias("batch"))
-        log = base.unionByName(log.where(F.col("batch") > version).select(*values, "batch"))
-    latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch")).alias("v"))
-    return latest.select("v.*")
-
-
-def snapshot_totals(spark: SparkSession, sink: str, keys: Sequence[str], snapshots: str) -> int | None:
-    """Write the current totals as a snapshot at the newest logged batch.
-
-    Each attempt writes to a folder of its own and is listed as finished
-    last, so one that stopped halfway is never read and blocks nothing.
-    Returns the version, or None when nothing is logged yet.
-    """
-    try:
-        newest = spark.read.parquet(sink).select(F.max("batch")).first()[0]
-    except AnalysisException:
-        return None
-    if newest is None or newest == _latest_snapshot(spark, snapshots)[0]:
-        return newest
-    data = f"data/{new_run_id()}"
-    current_totals(spark, sink, keys, snapshots).write.mode("errorifexists").parquet(f"{snapshots}/{data}")
-    finished = spark.createDataFrame([(newest, data)], "v bigint, data string")
-    finished.coalesce(1).write.mode("append").parquet(f"{snapshots}/finished")
-    return newest
+def start_totals(aggregated: DataFrame, sink: str, checkpoint: str) -> StreamingQuery:
+    """Run an aggregation over the files present, writing all its groups per batch."""
+    return (aggregated.writeStream.outputMode("complete").foreachBatch(_per_batch(sink))
+            .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+
+
+def current_totals(spark: SparkSession, sink: str) -> DataFrame:
+    """The table that the newest batch wrote; the other batches' folders are not read."""
+    tables = spark.read.parquet(sink)
+    newest = tables.select(F.max("batch")).first()[0]
+    return tables.where(F.col("batch") == newest).drop("batch")
 
 
 def fund_year_totals(stream: DataFrame) -> DataFrame:

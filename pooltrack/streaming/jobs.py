@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pooltrack.sources.tables import run_dir
 from pooltrack.streaming.feeds import (
-    current_totals, fund_year_totals, monthly_pledge_totals, prefer_rocksdb_state, read_feed_stream,
-    read_ingested, run_to_end, snapshot_totals, start_distinct, start_global_ingest, start_update_log,
+    FILES_PER_BATCH, current_totals, fund_year_totals, monthly_pledge_totals, prefer_rocksdb_state, read_feed_stream,
+    read_ingested, run_to_end, start_distinct, start_global_ingest, start_totals,
 )
 
 
@@ -26,26 +26,23 @@ def _state(spark: SparkSession, job: str, state: str | None) -> str:
 
 
 def stream_fund_totals(spark: SparkSession, folder: str, files: str = "*.parquet", state: str | None = None,
-                       max_files_per_trigger: int | None = None) -> DataFrame:
+                       max_files_per_trigger: int = FILES_PER_BATCH) -> DataFrame:
     state = _state(spark, "contribution_stream_fund_totals", state)
     stream = read_feed_stream(spark, folder, files, _schema(spark, folder, files), max_files_per_trigger)
-    run_to_end(start_update_log(fund_year_totals(stream), f"{state}/updates", f"{state}/checkpoint"))
-    keys = ["fund_id", "fiscal_year"]
-    snapshot_totals(spark, f"{state}/updates", keys, f"{state}/snapshots")
-    return current_totals(spark, f"{state}/updates", keys, f"{state}/snapshots")
+    run_to_end(start_totals(fund_year_totals(stream), f"{state}/totals", f"{state}/checkpoint"))
+    return current_totals(spark, f"{state}/totals")
 
 
 def stream_monthly_totals(spark: SparkSession, folder: str, files: str = "*.parquet", state: str | None = None,
-                          max_files_per_trigger: int | None = None) -> DataFrame:
+                          max_files_per_trigger: int = FILES_PER_BATCH) -> DataFrame:
     state = _state(spark, "monthly_pledge_stream_totals", state)
     stream = read_feed_stream(spark, folder, files, _schema(spark, folder, files), max_files_per_trigger)
-    run_to_end(start_update_log(monthly_pledge_totals(stream), f"{state}/updates", f"{state}/checkpoint"))
-    snapshot_totals(spark, f"{state}/updates", ["month_start"], f"{state}/snapshots")
-    return current_totals(spark, f"{state}/updates", ["month_start"], f"{state}/snapshots")
+    run_to_end(start_totals(monthly_pledge_totals(stream), f"{state}/totals", f"{state}/checkpoint"))
+    return current_totals(spark, f"{state}/totals")
 
 
 def stream_distinct(spark: SparkSession, folder: str, files: str = "*.parquet", state: str | None = None,
-                    max_files_per_trigger: int | None = None) -> DataFrame:
+                    max_files_per_trigger: int = FILES_PER_BATCH) -> DataFrame:
     state = _state(spark, "contribution_stream_distinct", state)
     prefer_rocksdb_state(spark)
     schema = _schema(spark, folder, files)
@@ -55,7 +52,7 @@ def stream_distinct(spark: SparkSession, folder: str, files: str = "*.parquet",
 
 
 def stream_global_ingest(spark: SparkSession, folder: str, files: str = "*.parquet", state: str | None = None,
-                         max_files_per_trigger: int | None = None) -> DataFrame:
+                         max_files_per_trigger: int = FILES_PER_BATCH) -> DataFrame:
     state = _state(spark, "global_feed_stream_ingest", state)
     stream = read_feed_stream(spark, folder, files, _schema(spark, folder, files), max_files_per_trigger)
     run_to_end(start_global_ingest(stream, f"{state}/out", f"{state}/checkpoint"))

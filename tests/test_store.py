@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from pooltrack.plans.landing import month_batch
-from pooltrack.sources.store import apply_batch, apply_batches, compact, committed_batches, read_store
+from pooltrack.sources import store
+from pooltrack.sources.store import applied_batches, apply_batches, read_store
 from pooltrack.sources.tables import read_table
 from tests.sqlcheck import bag
 
@@ -23,22 +25,18 @@ def test_batches_one_by_one_equal_all_at_once(spark, odd, scratch):
     stepwise = os.path.join(scratch, "stepwise")
     for q in quarters:
         rows = c.where(F.year("loaded_at") * 10 + F.quarter("loaded_at") == q)
-        apply_batch(spark, stepwise, q, rows)
-        if q == quarters[len(quarters) // 2]:
-            compact(spark, stepwise, c)
+        apply_batches(spark, stepwise, rows, F.lit(q))
     # Applying a batch again changes nothing.
-    apply_batch(spark, stepwise, quarters[-1], c.where(F.year("loaded_at") * 10 + F.quarter("loaded_at") == quarters[-1]))
-    assert bag(read_store(spark, stepwise, c).collect()) == expected
-    compact(spark, stepwise, c)
+    assert apply_batches(spark, stepwise, c.where(F.year("loaded_at") * 10 + F.quarter("loaded_at") == quarters[-1]), F.lit(quarters[-1])) == []
     assert bag(read_store(spark, stepwise, c).collect()) == expected
 
 
-def test_rerun_resumes_after_committed_batches(spark, odd, scratch):
+def test_rerun_resumes_after_applied_batches(spark, odd, scratch):
     c = read_table(spark, odd, "contributions")
     first = apply_batches(spark, scratch, c.where(F.col("loaded_at") < "2024-01-01"), month_batch())
     second = apply_batches(spark, scratch, c, month_batch())
     assert first and not set(first) & set(second)
-    assert committed_batches(spark, scratch) == sorted(first + second)
+    assert applied_batches(spark, scratch) == sorted(first + second)
     keyed = c.where(F.col("contribution_code").isNotNull())
     assert read_store(spark, scratch, c).count() == keyed.select("contribution_code").distinct().count()
 
@@ -47,7 +45,21 @@ def version(code: str, paid: int, landed: str) -> tuple:
     return code, paid, landed
 
 
-def test_rows_landing_late_in_a_known_month_or_after_compaction_are_kept(spark, scratch):
+def test_a_run_that_stops_midway_leaves_the_store_as_it_was(spark, odd, scratch, monkeypatch):
+    c = read_table(spark, odd, "contributions")
+    apply_batches(spark, scratch, c.where(F.col("loaded_at") < "2024-01-01"), month_batch())
+    before = bag(read_store(spark, scratch, c).collect())
+
+    def stops(rows):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patched, pytest.raises(RuntimeError):
+        patched.setattr(store, "latest_per_key", stops)
+        apply_batches(spark, scratch, c, month_batch())
+    assert bag(read_store(spark, scratch, c).collect()) == before
+
+
+def test_rows_landing_late_in_a_known_month_are_kept(spark, scratch):
     # Made-up records: A is updated and B appears within a month already applied; C belongs to an older one.
     schema = "contribution_code string, paid_amt int, loaded_at string"
     table = lambda *rows: spark.createDataFrame(rows, schema).withColumn("loaded_at", F.to_timestamp_ntz("loaded_at"))
@@ -59,7 +71,6 @@ def test_rows_landing_late_in_a_known_month_or_after_compaction_are_kept(spark,
     assert apply_batches(spark, scratch, table(a1), month_batch()) == []
     assert apply_batches(spark, scratch, table(a1, a2, b), month_batch()) == [202603]
     assert now() == {"A": 2, "B": 3}
-    compact(spark, scratch, table(a1))
     assert apply_batches(spark, scratch, table(c), month_batch()) == [202601]
     assert now() == {"A": 2, "B": 3, "C": 4}
     # Rows that arrive without the month's earlier ones replace nothing.

@@ -9,8 +9,9 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from pooltrack.streaming import jobs
-from pooltrack.streaming.feeds import current_totals, fund_year_totals, monthly_pledge_totals, snapshot_totals
+from pooltrack.streaming.feeds import INGEST_COLUMNS, fund_year_totals, monthly_pledge_totals
 from pooltrack.sources.tables import read_table
+from pooltrack.sources.xml_feed import parse_global_feed
 from tests.sqlcheck import bag
 
 
@@ -72,17 +73,4 @@ def test_global_ingest_keeps_repeats_without_duplicating(spark, sf0001, scratch)
     for i, part in enumerate(parts[1:], start=1):
         move_files(part, feed, f"p{i}")
     out = jobs.stream_global_ingest(spark, feed, state=state, max_files_per_trigger=1)
-    assert out.count() == g.count()
-
-
-def test_snapshot_left_halfway_blocks_nothing(spark, scratch):
-    log, snapshots = f"{scratch}/log", f"{scratch}/snapshots"
-    rows = lambda *values: spark.createDataFrame(values, "k int, total int")
-    rows((1, 10), (2, 20)).write.parquet(f"{log}/batch=0")
-    # A snapshot whose data were written, but which stopped before it was listed as finished.
-    rows((1, 99)).write.parquet(f"{snapshots}/data/stopped")
-    assert snapshot_totals(spark, log, ["k"], snapshots) == 0
-    rows((2, 25)).write.parquet(f"{log}/batch=1")
-    for _ in range(2):
-        assert sorted(map(tuple, current_totals(spark, log, ["k"], snapshots).select("k", "total").collect())) == [(1, 10), (2, 25)]
-        assert snapshot_totals(spark, log, ["k"], snapshots) == 1
+    assert bag(out.collect()) == bag(parse_global_feed(g, keep=("feed_year", "fetched_at")).select(*INGEST_COLUMNS).collect())

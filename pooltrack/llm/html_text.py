@@ -26,8 +26,8 @@ from pyspark.sql import functions as F
 from pooltrack.llm.urls import url_host
 from pooltrack.sources.tables import read_table
 
-#: Comments, declarations, tags (with quoted attributes) and text.
-PIECE = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([A-Za-z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^'">])*)(?:>|\Z)|([^<]+|<)""", re.S)
+#: Comments, declarations, tags (with quoted attributes) and text. A tag with an unclosed quote ends at the next ``>``.
+PIECE = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([A-Za-z][^\s/>]*+)((?:"[^"]*"|'[^']*'|[^'">])*+(?=>|\Z)|[^>]*+)>?|([^<]+|<)""", re.S)
 NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 
 #: Elements whose content is not markup; it ends at their closing tag only.
@@ -60,6 +60,9 @@ ENDED_BY |= {name: ENDED_BY.get(name, set()) | {"p"} for name in (
 #: Elements whose outside no tag within them ends.
 BARRIERS = {"ul", "ol", "menu", "dl", "table", "td", "th", "button", "object"}
 
+#: Elements within which or beside which a block goes on.
+FLOWING = INLINE | RAW | {"button"}
+
 #: Elements that are content rather than template.
 NO_SLOT = INLINE | VOID | {"p"}
 #: Share of a page's text that its main slot holds, at least, where no element is named as the main one.
@@ -78,6 +81,13 @@ def pieces(page: str) -> Iterator[tuple[str, str, str]]:
     their parent closes, a sibling starts or the page stops.
     """
     stack: list[tuple[str, str]] = []
+    held: Counter = Counter()  # open elements by name, so that only tags that end something search the stack
+
+    def pop() -> str:
+        name, element = stack.pop()
+        held[name] -= 1
+        return element
+
     at, size = 0, len(page)
     while at < size:
         m = PIECE.match(page, at)
@@ -87,13 +97,12 @@ def pieces(page: str) -> Iterator[tuple[str, str, str]]:
         elif m[2]:
             name = m[2].lower()
             if m[1]:
-                depth = next((i for i in range(len(stack) - 1, -1, -1) if stack[i][0] == name), None)
-                if depth is not None:
-                    while len(stack) > depth + 1:
-                        yield "end", stack.pop()[1], ""
-                    yield "close", stack.pop()[1], ""
+                if held[name]:
+                    while stack[-1][0] != name:
+                        yield "end", pop(), ""
+                    yield "close", pop(), ""
                 continue
-            if name in ENDED_BY:
+            if any(held[other] for other in ENDED_BY.get(name, ())):
                 ended, depth = ENDED_BY[name], len(stack)
                 for i in range(len(stack) - 1, -1, -1):
                     if stack[i][0] in ended:
@@ -101,18 +110,21 @@ def pieces(page: str) -> Iterator[tuple[str, str, str]]:
                     elif stack[i][0] in BARRIERS:
                         break
                 while len(stack) > depth:
-                    yield "end", stack.pop()[1], ""
+                    yield "end", pop(), ""
             words = " ".join(a or b or c for a, b, c in NAMED.findall(m[3])).lower() if m[3] else ""
             element = f"{name} {re.sub(r'[0-9]+', '0', words)}".strip()
             yield "open", element, ""
-            if name in RAW and not m[3].endswith("/"):
+            if name == "svg" and m[3].endswith("/"):
+                yield "close", element, ""
+            elif name in RAW:
                 end = re.compile(rf"</{name}[^>]*>", re.I).search(page, at)
                 at = end.end() if end else size
                 yield "close", element, ""
             elif name not in VOID:
                 stack.append((name, element))
+                held[name] += 1
     while stack:
-        yield "end", stack.pop()[1], ""
+        yield "end", pop(), ""
 
 
 @lru_cache(100_000)
@@ -261,7 +273,7 @@ def _blocks(page: str, main: set[str]) -> tuple[list[str] | None, list[str]]:
             continue
         if name == "br":
             block.append(" ")
-        elif name not in INLINE:
+        elif name not in FLOWING:
             end()
         if kind != "hidden" and element in main:
             seen |= kind == "open"

@@ -4,7 +4,8 @@ Rules allow or block urls by host and path. Hosts with allowed pages are
 trusted seeds of a personalised PageRank along the links between hosts.
 Hosts with blocked pages are distrusted seeds of the same walk against the
 links, so hosts that link to bad ones lose standing. A url without a rule is
-blocked when its host's distrust exceeds its trust.
+blocked when its host's distrust exceeds its trust. The walks go on until they
+reach no further host and the scores have settled.
 
 Links are summed per pair of hosts before any walk, so the rounds work on
 host pairs and never on pages.
@@ -18,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pooltrack.llm.urls import LOWER, UPPER, url_host, url_path
-from pooltrack.sources.tables import read_table
+from pooltrack.sources.tables import read_table, run_dir, table_writer
 
 
 class Rule(NamedTuple):
@@ -33,8 +34,10 @@ RULES = (Rule("allow", "org"), Rule("block", "example.org", "/es/"), Rule("block
          Rule("allow", "com", "/fr/"), Rule("block", "com", "/de/"))
 
 DAMPING = 0.85
-ROUNDS = 12
-CHECKPOINT_EVERY = 4
+#: What all scores together may still change by when the walk ends.
+TOLERANCE = 1e-4
+#: Rounds between two tables of scores.
+KEEP_EVERY = 8
 
 #: Host scores joined by broadcast, at most; a row has well under 100 bytes.
 BROADCAST_HOSTS = 100_000
@@ -70,32 +73,38 @@ def host_links(pages: DataFrame) -> DataFrame:
             .groupBy("source", "target").agg(F.sum("links").alias("links")))
 
 
-def propagate(links: DataFrame, seeds: DataFrame, rounds: int = ROUNDS) -> DataFrame:
+def propagate(links: DataFrame, seeds: DataFrame, tolerance: float = TOLERANCE) -> DataFrame:
     """``(host, trust, distrust)`` of every host that a walk reaches.
 
     ``seeds`` has host, trust and distrust with each column summing to one.
-    Trust follows the links, distrust goes against them.
+    Trust follows the links, distrust goes against them. A round moves at
+    most ``DAMPING`` of what the round before moved, which tells how many are
+    enough for ``tolerance``; longer chains of links are followed to their end.
     """
+    keep = table_writer(links.sparkSession, run_dir(links.sparkSession, "host_scores"))
     both = (links.select(F.lit("trust").alias("kind"), F.col("source").alias("node"), F.col("target").alias("peer"), "links")
             .union(links.select(F.lit("distrust"), "target", "source", "links")))
     total = both.groupBy("kind", "node").agg(F.sum("links").alias("total"))
     steps = both.join(total, ["kind", "node"]).select(
-        "kind", "node", "peer", (F.lit(DAMPING) * F.col("links") / F.col("total")).alias("share")).checkpoint()
-    start = (seeds.select(F.lit("trust").alias("kind"), F.col("host").alias("node"), F.col("trust").alias("score"))
-             .union(seeds.select(F.lit("distrust"), "host", "distrust")).where("score > 0").checkpoint())
-    scores = start
-    for number in range(1, rounds + 1):
+        "kind", "node", "peer", (F.lit(DAMPING) * F.col("links") / F.col("total")).alias("share"))
+    steps = keep(steps)
+    start = keep(seeds.select(F.lit("trust").alias("kind"), F.col("host").alias("node"), F.col("trust").alias("score"))
+                 .union(seeds.select(F.lit("distrust"), "host", "distrust")).where("score > 0"))
+    scores, rounds, reached, before = start, 0, start.count(), -1
+    while reached > before or DAMPING ** rounds > tolerance:
         moved = scores.join(steps, ["kind", "node"]).select("kind", F.col("peer").alias("node"),
                                                            (F.col("score") * F.col("share")).alias("score"))
         kept = start.select("kind", "node", (F.col("score") * (1 - DAMPING)).alias("score"))
         scores = moved.union(kept).groupBy("kind", "node").agg(F.sum("score").alias("score"))
-        if number % CHECKPOINT_EVERY == 0:
-            scores = scores.checkpoint()
+        rounds += 1
+        if rounds % KEEP_EVERY == 0:
+            scores = keep(scores)
+            before, reached = reached, scores.count()
     of = lambda kind: F.coalesce(F.sum(F.when(F.col("kind") == kind, F.col("score"))), F.lit(0.0)).alias(kind)
     return scores.groupBy(F.col("node").alias("host")).agg(of("trust"), of("distrust"))
 
 
-def judge_urls(pages: DataFrame, rules: tuple[Rule, ...] = RULES, rounds: int = ROUNDS) -> DataFrame:
+def judge_urls(pages: DataFrame, rules: tuple[Rule, ...] = RULES, tolerance: float = TOLERANCE) -> DataFrame:
     """``pages`` (url, html and any other column) with host, path, rule and verdict.
 
     Also gives the host's trust and distrust. Null urls and urls without
@@ -114,7 +123,7 @@ def judge_urls(pages: DataFrame, rules: tuple[Rule, ...] = RULES, rounds: int =
     part = lambda own, whole: F.coalesce(F.try_divide(F.col(own), F.col(whole)), F.lit(0.0))
     seeds = seeds.join(F.broadcast(sums)).select("host", part("allowed", "all_allowed").alias("trust"),
                                                  part("blocked", "all_blocked").alias("distrust"))
-    scores = propagate(host_links(judged.select("host", "html")), seeds, rounds).checkpoint()
+    scores = propagate(host_links(judged.select("host", "html")), seeds, tolerance).checkpoint()
     if scores.count() <= BROADCAST_HOSTS:
         scores = F.broadcast(scores)
     zero = F.lit(0.0)

@@ -7,6 +7,7 @@ import re
 import zlib
 from collections import Counter
 from math import log10
+from time import perf_counter
 
 import numpy as np
 import pytest
@@ -147,6 +148,26 @@ def test_links_spread_trust_and_distrust(spark):
         ("shady.net", "/a", None, "block"), ("", "", None, "allow")], key=str)
 
 
+def test_distrust_follows_chains_to_their_end_and_scores_equal_a_walk_in_memory(spark):
+    # Made-up hosts: each of 20 links to the next, the last one to a blocked page, and some to a trusted host.
+    hosts = [f"h{i}.net" for i in range(20)] + ["bad.com"]
+    links = {h: [n] + ["good.org"] * (i % 7 == 6) for i, (h, n) in enumerate(zip(hosts, hosts[1:]))} | {"good.org": ["h3.net"]}
+    rows = [(f"http://{h}/de/", "".join(f"<a href='http://{n}/'>" for n in links.get(h, []))) for h in [*hosts, "good.org"]]
+    found = {r.host: r for r in url_trust.judge_urls(spark.createDataFrame(rows, "url string, html string")).collect()}
+    forward = {(a, b): 1 / len(ns) for a, ns in links.items() for b in ns}
+    sources = Counter(b for ns in links.values() for b in ns)
+    backward = {(b, a): 1 / sources[b] for a, ns in links.items() for b in ns}
+    for column, steps, seed in (("trust", forward, "good.org"), ("distrust", backward, "bad.com")):
+        score = {seed: 1.0}
+        for _ in range(300):
+            moved = Counter({seed: 0.15})
+            for (a, b), share in steps.items():
+                moved[b] += 0.85 * share * score.get(a, 0)
+            score = moved
+        assert all(found[h][column] == pytest.approx(score.get(h, 0), abs=2e-4) for h in found)
+    assert found["h0.net"].distrust > 0 and found["h0.net"].verdict == "block"
+
+
 def test_vector_links_equal_all_pairs(spark):
     rng = np.random.default_rng(3)
     base = rng.normal(size=(40, 8))
@@ -201,6 +222,26 @@ def test_page_furniture_ends_and_never_encloses_the_text(page):
     assert html_text.main_text(page.format(text), ["article"]) == text
 
 
+@pytest.mark.parametrize("page, text", [
+    ("<article><svg class='i'/><p>Text here</p></article>", "Text here"),
+    ("<article><p>One <script>x()</script>two<button>Buy</button> three</p></article>", "One two three"),
+    ("<article><p>Before <a href='x>link</a> after</p></article>", "Before link after"),
+])
+def test_small_elements_and_broken_tags_leave_the_text_whole(page, text):
+    assert html_text.main_text(page, ["article"]) == text
+
+
+def test_a_page_twice_as_long_takes_about_twice_the_time():
+    def seconds(page: str) -> float:
+        start = perf_counter()
+        html_text.main_text(page, ["article"])
+        return perf_counter() - start
+
+    for page in ("<div>", "<div></b>", "<b><p>x", "<a href='"):
+        short, long = (min(seconds("<i title='" * (page == "<b><p>x") + page * n) for _ in range(3)) for n in (8_000, 32_000))
+        assert long < 10 * short + 0.05
+
+
 def test_word_frequency_score_and_model_probability(docs):
     scored = {r.doc_id: r for r in lm_scoring.score_documents(docs, F.col("doc_id") % 3 != 0).collect()}
     words = {i: re.findall(r"[^\x20\x09-\x0D]+", (t or "").lower()) + [None] for i, t in enumerate(TEXTS)}

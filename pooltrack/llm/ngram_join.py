@@ -43,8 +43,8 @@ WIDESPREAD = 16
 #: Groups that share an n-gram before it counts as busy.
 BUSY = 100
 
-#: Members of a cluster compared in one block.
-BLOCK = 400
+#: Members of a cluster compared in one block, and their n-grams, about.
+BLOCK, BLOCK_GRAMS = 400, 1_000_000
 
 #: Cluster members and busy n-grams joined by broadcast, at most (about 16 bytes each).
 BROADCAST_ROWS = 1_000_000
@@ -161,10 +161,19 @@ def _forest(linked: np.ndarray) -> Iterator[tuple[int, int]]:
             yield from ((node, int(other)) for other in found)
 
 
+def _shared(sets: list[np.ndarray], buckets: int = 1 << 20) -> list[np.ndarray]:
+    """The sets without most n-grams that only one of them has: those alone in their hash bucket."""
+    users = np.zeros(buckets, np.int32)
+    for found in sets:
+        users[found % np.uint64(buckets)] += 1  # once per set, however many of its n-grams meet there
+    return [found[users[found % np.uint64(buckets)] > 1] for found in sets]
+
+
 def similar(sets: list[np.ndarray], percent: int, columns: int = 8192) -> np.ndarray:
     """Matrix of the sets that reach the similarity, in exact integers."""
     sizes = np.array([len(s) for s in sets], np.int64)
-    owner = np.repeat(np.arange(len(sets)), sizes)
+    sets = _shared(sets)
+    owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
     _, gram, count = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
     repeated = count[gram] > 1
     number = np.cumsum(count > 1) - 1
@@ -181,9 +190,12 @@ def similar(sets: list[np.ndarray], percent: int, columns: int = 8192) -> np.nda
 
 
 def verified_links(docs: DataFrame, clusters: DataFrame, ngram: int, percent: int) -> DataFrame:
-    """``(left, right)``: spanning trees of the links inside each cluster."""
-    sizes = clusters.groupBy("cluster").agg(F.count("*").alias("size")).where("size > 1")
-    blocks = F.ceil(F.col("size") / BLOCK).cast("int")
+    """``(left, right)``: spanning trees of the links inside each cluster.
+
+    ``clusters`` has member, cluster and n, the size of the member's set.
+    """
+    sizes = clusters.groupBy("cluster").agg(F.count("*").alias("size"), F.sum("n").alias("grams")).where("size > 1")
+    blocks = F.ceil(F.greatest(F.col("size") / BLOCK, F.col("grams") / BLOCK_GRAMS)).cast("int")
     members = clusters.join(sizes.checkpoint(), "cluster").select(
         "member", "cluster", blocks.alias("blocks"), F.pmod(F.xxhash64("member"), blocks).cast("int").alias("block"))
     texts = docs.join(_small(members.checkpoint()), docs.doc_id == F.col("member"))
@@ -217,7 +229,8 @@ def near_copies(docs: DataFrame, ngram: int = NGRAM, percent: int = PERCENT) ->
     sets = document_sets(docs, ngram, percent).checkpoint()
     distinct = (sets.where("n > 0 and doc_id is not null").groupBy("n", "key")
                 .agg(F.min("doc_id").alias("member"), F.first("prefix").alias("prefix")).checkpoint())
-    links = verified_links(docs, candidate_clusters(distinct.select("member", "n", "prefix"), percent), ngram, percent)
+    clusters = candidate_clusters(distinct.select("member", "n", "prefix"), percent).join(distinct.select("member", "n"), "member")
+    links = verified_links(docs, clusters, ngram, percent)
     joined = connected_components(links, "left", "right")
     found = distinct.join(joined, distinct.member == joined.node, "left").select(
         "n", "key", F.coalesce("component", "member").alias("component_id")).checkpoint()

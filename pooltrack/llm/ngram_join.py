@@ -44,7 +44,7 @@ WIDESPREAD = 16
 BUSY = 100
 
 #: Members of a cluster compared in one block, and their n-grams, about.
-BLOCK, BLOCK_GRAMS = 400, 1_000_000
+BLOCK, BLOCK_GRAMS = 400, 4_000_000
 
 #: Cluster members and busy n-grams joined by broadcast, at most (about 16 bytes each).
 BROADCAST_ROWS = 1_000_000

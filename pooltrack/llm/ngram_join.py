@@ -105,22 +105,25 @@ def _small(rows: DataFrame) -> DataFrame:
 
 
 def _may_link(percent: int) -> str:
-    """SQL test of two prefix rows by size and position.
+    """SQL test of a pair of groups that share ``common`` prefix n-grams, by sizes and positions.
 
-    At the first n-gram that two sets share, what follows in the shorter
-    rest is all that they can still have in common.
+    Below the lower of the two prefixes' ends, all that both sets hold is
+    counted in ``common``; above it, they share at most the rest of that
+    set. Nor can they share more than what follows their first common
+    n-gram in the shorter rest.
     """
-    rest = "least(a.n - a.place, b.n - b.place)"
-    return (f"100 * least(a.n, b.n) >= {percent} * greatest(a.n, b.n) "
-            f"and {100 + percent} * ({rest}) >= {percent} * (a.n + b.n)")
+    rest = f"(greatest(low_n, high_n) * {percent} + 99) div 100 - 1"
+    after = "least(low_n - low_place, high_n - high_place)"
+    return f"{100 + percent} * least(common + {rest}, {after}) >= {percent} * (low_n + high_n)"
 
 
 def candidate_clusters(sets: DataFrame, percent: int = PERCENT) -> DataFrame:
     """``(member, cluster)``: sets that may link share a cluster. ``sets`` has member, n and prefix.
 
-    Groups that share an n-gram with few others are paired and filtered by
-    size and position. Those that share a busy one are joined to the first
-    of them with a similar size, which takes one row each.
+    Groups that share an n-gram with few others are paired, and a pair stays
+    if sizes, positions and the number of shared n-grams allow a link. Groups
+    that share a busy n-gram are joined to the first of them with a similar
+    size, which takes one row each; the filter of pairs need not count those.
     """
     groups = sets.groupBy("n", F.xxhash64("prefix").alias("start")).agg(
         F.min("member").alias("group"), F.first("prefix").alias("prefix"), F.count("*").alias("members"))
@@ -130,8 +133,12 @@ def candidate_clusters(sets: DataFrame, percent: int = PERCENT) -> DataFrame:
     shared = grams.join(_small(seen), "gram").checkpoint()
 
     rare = shared.where(F.col("groups") <= BUSY)
-    pairs = rare.alias("a").join(rare.alias("b"), F.expr(f"a.gram = b.gram and a.group < b.group and {_may_link(percent)}"))
-    pairs = pairs.select(F.col("a.group").alias("low"), F.col("b.group").alias("high")).distinct()
+    near = f"a.gram = b.gram and a.group < b.group and 100 * least(a.n, b.n) >= {percent} * greatest(a.n, b.n)"
+    pairs = (rare.alias("a").join(rare.alias("b"), F.expr(near))
+             .groupBy(F.col("a.group").alias("low"), F.col("b.group").alias("high"))
+             .agg(F.count("*").alias("common"), F.first("a.n").alias("low_n"), F.first("b.n").alias("high_n"),
+                  F.min("a.place").alias("low_place"), F.min("b.place").alias("high_place"))
+             .where(_may_link(percent)).select("low", "high"))
 
     # Two sizes within the threshold lie in the same band or in neighbouring ones.
     band = F.floor(F.log("n") / -log(percent / 100)) if percent < 100 else F.col("n")

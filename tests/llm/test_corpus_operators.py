@@ -58,6 +58,37 @@ def test_near_copies_equal_all_pairs(docs):
     assert {r.doc_id for r in kept.collect()} == {i for i in sets if group[i] == i}
 
 
+@pytest.mark.parametrize("busy", [3, 100])
+def test_texts_around_the_threshold_link_as_all_pairs_do(spark, monkeypatch, busy):
+    monkeypatch.setattr(ngram_join, "BUSY", busy)
+    rng = np.random.default_rng(5)
+    texts = []
+    for _ in range(12):
+        base = rng.integers(0, 5000, rng.integers(8, 160)).tolist()
+        for _ in range(8):
+            words = list(base)
+            for at in rng.integers(0, len(words), rng.integers(0, 4)):
+                words[at] = int(rng.integers(0, 5000))
+            texts.append(" ".join(f"w{w}" for w in words[:len(words) - rng.integers(0, len(words) // 6 + 1)]))
+    sets = [set(zip(*(t.split()[i:] for i in range(4)))) for t in texts]
+    group = list(range(len(texts)))
+    links = [(a, b) for a in group for b in range(a) if 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b])]
+    for _ in group:
+        for a, b in links:
+            group[a] = group[b] = min(group[a], group[b])
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    assert len(links) > 50
+    assert {r.doc_id: r.component_id for r in ngram_join.near_copies(rows).collect()} == dict(enumerate(group))
+
+
+def test_long_texts_with_one_common_passage_are_not_compared(spark):
+    passage = " the same few words in all of them "
+    texts = [" ".join(f"w{i}x{j}" for j in range(400)) + passage + " ".join(f"v{i}x{j}" for j in range(400)) for i in range(30)]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    sets = ngram_join.document_sets(rows, 4, 85).withColumnRenamed("doc_id", "member")
+    assert ngram_join.candidate_clusters(sets).count() == 0
+
+
 def test_contamination_equals_a_search_for_every_window(spark, docs):
     items = [("7", PROSE[2].upper()), ("12", "ONE two"), ("3", None), ("x", "nowhere to be found")]
     benchmark = spark.createDataFrame(items, "item_id string, text string")
@@ -107,6 +138,22 @@ def test_a_secret_key_beside_an_access_key_is_found():
     assert secret_scan.redacted(f"see {access}{secret} ok", found, "").split() == ["see", "ok"]
 
 
+def test_a_text_with_twice_the_secrets_takes_about_twice_the_time():
+    # Made-up credentials.
+    allowed = re.compile(secret_scan.allow_list(secret_scan.ALLOWED))
+    part = "token=abcd1234efgh see zK8vQ2mX7pL4wR9tB3nY6 ok\n"
+
+    def seconds(parts: int) -> float:
+        text, times = part * parts, []
+        for _ in range(3):
+            start = perf_counter()
+            assert len(secret_scan.find_secrets(text, allowed)) == 2 * parts
+            times.append(perf_counter() - start)
+        return min(times)
+
+    assert seconds(8000) < 3 * seconds(4000)
+
+
 def test_shards_have_equal_rows_and_keep_copies_together(spark):
     texts = ["same"] * 50 + ["pair"] * 2 + [None, ""] + [f"text {i}" for i in range(60)]
     rows = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")

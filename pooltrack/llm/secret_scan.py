@@ -83,16 +83,26 @@ def find_secrets(text: str, allowed: re.Pattern) -> list[tuple[int, int, int]]:
         found += [(m.start(), 0, m.end()) for m in ASSIGN.finditer(text) if len(m[2]) >= ASSIGNED_LENGTH]
     found += [(m.start(), 1, m.end()) for m in ACCESS.finditer(text)]
     found += [(m.start(), 2, m.end()) for m in HEX.finditer(text)]
-    known = sorted((first, last) for first, _, last in found)
+    known: list[tuple[int, int]] = []
+    for first, _, last in sorted(found):
+        if known and first <= known[-1][1]:
+            known[-1] = known[-1][0], max(last, known[-1][1])
+        else:
+            known.append((first, last))
+    passed = 0
     for token in CANDIDATE.finditer(text):
         if allowed.fullmatch(token[0]):
             continue
         for first, last in random_spans(token[0]):
             at, last = first + token.start(), last + token.start()
-            for a, b in [*known, (last, last)]:
+            while passed < len(known) and known[passed][1] <= at:
+                passed += 1
+            ahead = passed
+            while at < last:
+                a, b = known[ahead] if ahead < len(known) else (last, last)
                 if at < min(a, last):
                     found.append((at, 3, min(a, last)))
-                at = max(at, b)
+                at, ahead = max(at, b), ahead + 1
     return sorted(found)
 
 

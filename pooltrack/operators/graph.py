@@ -34,8 +34,8 @@ def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
     Edges may repeat, point either way or join a node to itself. Those with
     a null end are ignored.
     """
-    ends = edges.select(F.col(left).alias("a"), F.col(right).alias("b")).where("a is not null and b is not null")
     keep = table_writer(edges.sparkSession, run_dir(edges.sparkSession, "components"))
+    ends = keep(edges.select(F.col(left).alias("a"), F.col(right).alias("b")).where("a is not null and b is not null"))
     links = keep(ends.where("a <> b").select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("peer")).distinct())
     mark = F.struct(F.count("*").alias("n"), F.bit_xor(F.xxhash64("node", "peer")).alias("sum"))
     before, now = None, links.agg(mark).first()

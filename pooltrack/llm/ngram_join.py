@@ -130,7 +130,7 @@ def candidate_clusters(sets: DataFrame, percent: int = PERCENT) -> DataFrame:
     groups = groups.checkpoint()
     grams = groups.select("group", "n", F.posexplode("prefix").alias("place", "gram"))
     seen = grams.groupBy("gram").agg(F.count("*").alias("groups")).where("groups > 1").checkpoint()
-    shared = grams.join(_small(seen), "gram").checkpoint()
+    shared = grams.join(seen.hint("merge"), "gram").checkpoint()
 
     rare = shared.where(F.col("groups") <= BUSY)
     near = f"a.gram = b.gram and a.group < b.group and 100 * least(a.n, b.n) >= {percent} * greatest(a.n, b.n)"

@@ -250,6 +250,38 @@ def test_a_truncated_page_leaves_the_template_of_its_host(spark):
     assert {r.text for r in found.collect()} == {"Head\n" + " ".join(["Long text."] * 9)}
 
 
+def test_tag_classes_equal_those_of_whole_occurrence_vectors(spark):
+    # Made-up pages: some elements on all pages, some on every third, some left open, one page cut off.
+    rows = []
+    for i in range(30):
+        page = ("<html><body><div class='top'>Site</div>" + "<section><h2>Part</h2></section>" * (i % 3)
+                + "<div class='ad'><i>Buy</i></div>" * (i % 3 == 0) + "<ul><li>One<li>Two</ul>" + f"<article>Text {i}</article>")
+        rows.append(("h.example", page + "</body></html>" if i else page[:-3]))
+    found = html_text.template_classes(spark.createDataFrame(rows, "host string, html string").repartition(4)).collect()
+    vectors = {}
+    for row in found:
+        counts = [html_text.page_tags(page).get(row.element, html_text.PageTags()) for _, page in rows]
+        vectors[row.element, "opening"] = tuple(t.opened for t in counts)
+        vectors[row.element, "closing"] = tuple(t.closed for t in counts)
+    sums = {(r.element, kind): (r.on_pages, r[kind]) for r in found for kind in ("opening", "closing") if r.element}
+    assert len(sums) > 12
+    for a in sums:
+        for b in sums:
+            # Tags that close nowhere differ by the pages with their element.
+            assert (sums[a] == sums[b]) == (vectors[a] == vectors[b] and sums[a][0] == sums[b][0])
+    around = {r.element: r.around for r in found}
+    assert (around["h2"], around["section"], around["article"], around["body"]) == ("section", "body", "body", "html")
+
+
+def test_the_template_tells_furniture_from_content_with_a_similar_name(spark):
+    # Made-up pages: each has an advert, one has a section named like a list of links.
+    page = "<html><body><article><p>Text</p><div class='ad'>Buy</div>{}</article></body></html>"
+    rows = [(i, f"http://h.example/{i}", page.format("<section id='related-work'>Others</section>" * (i == 7))) for i in range(40)]
+    found = {r.page_id: r.text for r in html_text.extract_text(
+        spark.createDataFrame(rows, "page_id int, url string, html string")).collect()}
+    assert found == {i: "Text\nOthers" if i == 7 else "Text" for i in range(40)}
+
+
 @pytest.mark.parametrize("page", [
     "<p class='notice'>Old<p>{}",
     "<p class='notice'>Old<div>{}</div>",

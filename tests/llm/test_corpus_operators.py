@@ -183,6 +183,23 @@ def test_copies_take_as_few_shards_as_they_fit_in(spark, copies, alone):
     assert split <= (0 if alone else 24)
 
 
+def test_each_round_of_propagation_cuts_fewer_links_within_the_quotas(spark):
+    free = [70, 60, 50, 40, 45]
+    texts = [f"copied {i % 60}" for i in range(240)]
+    rows = spark.createDataFrame([(i, t, i) for i, t in enumerate(texts)], "doc_id bigint, text string, salt bigint")
+    pieces, before = sharding.spread(rows.withColumn("text_key", F.xxhash64("text")), free, 2), None
+    while pieces is not None:
+        pieces = pieces.checkpoint()
+        held = Counter()
+        for row in pieces.collect():
+            held[row.shard] += row.n
+        assert sum(held.values()) == 240 and all(held[s] <= room for s, room in enumerate(free))
+        pieces, cut, moved = sharding.propagate(pieces, free, 3)
+        assert before is None or cut == before
+        before = cut - moved
+    assert before < 40
+
+
 def test_links_spread_trust_and_distrust(spark):
     page = lambda *hosts: "".join(f'<a href="http://{h}/x">l</a>' for h in hosts)
     pages = spark.createDataFrame([

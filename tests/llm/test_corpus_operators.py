@@ -15,7 +15,7 @@ import tiktoken
 from pyspark.sql import functions as F
 
 from pooltrack.llm import (
-    bpe, contamination, html_text, lm_scoring, ngram_join, secret_scan, sharding, toxicity, url_trust, vector_dedup,
+    attention, bpe, contamination, html_text, lm_scoring, ngram_join, secret_scan, sharding, toxicity, url_trust, vector_dedup,
 )
 
 # Made-up prose: each document repeats its own few words.
@@ -350,6 +350,22 @@ def test_word_frequency_score_and_model_probability(docs):
         assert scored[i].score < 0
 
 
+def test_the_model_learns_from_documents_beyond_its_first_sample(spark):
+    # Made-up ids: few texts hold the second pattern, and the first sample may miss all of them.
+    rows = [(i, ([1, 2, 3] if i % 8 else [4, 5, 6]) * 60) for i in range(400)]
+    texts = spark.createDataFrame(rows, "doc_id int, ids array<int>").repartition(3)
+    counts, before = lm_scoring.id_counts(texts, 9)
+    assert counts.tolist() == [0, *[21000] * 3, *[3000] * 3, 0, 0, 400]
+    order = np.argsort(-counts, kind="stable")
+    assert before[2, order.tolist().index(1)] == 21000 and before[9].sum() == 400
+    model = attention.AttentionModel.start(counts, before)
+    odd, score = [np.array([4, 5, 6] * 60, np.int32)], []
+    for number in range(3):
+        score.append(model.log10_probability(odd)[0])
+        lm_scoring.train_round(texts, model, 1.0, 0.01, number)
+    assert score[0] < score[1] < score[2]
+
+
 def test_toxic_words_raise_the_score(spark):
     # Made-up insults among made-up ordinary words.
     rng = np.random.default_rng(1)

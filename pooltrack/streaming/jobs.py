@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pooltrack.sources.tables import run_dir
+from pooltrack.sources.tables import run_dir, table_path
 from pooltrack.streaming.feeds import (
     FILES_PER_BATCH, current_totals, fund_year_totals, monthly_pledge_totals, prefer_rocksdb_state, read_feed_stream,
     read_ingested, run_to_end, start_distinct, start_global_ingest, start_totals,
@@ -61,6 +61,14 @@ def stream_global_ingest(spark: SparkSession, folder: str, files: str = "*.parqu
 
 # ---- jobs over landed tables ------------------------------------------------
 
+def _landed(root: str, name: str) -> tuple[str, str]:
+    """Folder and files of a table for a stream, whether it landed as one file or as a folder of files.
+
+    A file stream takes a plain path to be a folder, but a pattern for either.
+    """
+    return table_path(root, f"{{{name}}}"), "*"
+
+
 def contribution_stream_fund_totals(spark: SparkSession, root: str) -> DataFrame:
     return stream_fund_totals(spark, root, "contributions.parquet")
 
@@ -70,7 +78,7 @@ def monthly_pledge_stream_totals(spark: SparkSession, root: str) -> DataFrame:
 
 
 def contribution_stream_distinct(spark: SparkSession, root: str) -> DataFrame:
-    return stream_distinct(spark, root, "contributions.parquet")
+    return stream_distinct(spark, *_landed(root, "contributions"))
 
 
 def global_feed_stream_ingest(spark: SparkSession, root: str) -> DataFrame:

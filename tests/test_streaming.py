@@ -4,6 +4,8 @@ whatever the batch sizes, and a restart neither loses nor repeats rows."""
 from __future__ import annotations
 
 import os
+from datetime import date, datetime
+from decimal import Decimal
 
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -74,3 +76,17 @@ def test_global_ingest_keeps_repeats_without_duplicating(spark, sf0001, scratch)
         move_files(part, feed, f"p{i}")
     out = jobs.stream_global_ingest(spark, feed, state=state, max_files_per_trigger=1)
     assert bag(out.collect()) == bag(parse_global_feed(g, keep=("feed_year", "fetched_at")).select(*INGEST_COLUMNS).collect())
+
+
+def land_contributions(spark, root):
+    """Made-up contributions, landed as a folder of several files; one row repeats."""
+    schema = ("contribution_code string, fund_id bigint, fiscal_year int, pledge_amt decimal(18,2), paid_amt decimal(18,2), "
+              "pledge_date timestamp_ntz, loaded_at timestamp_ntz")
+    rows = [("A", 1, 2024, Decimal(10), Decimal(5), datetime(2024, 3, 4), datetime(2024, 3, 5)),
+            ("B", 1, 2024, Decimal(7), None, datetime(2024, 3, 9), datetime(2024, 9, 1))]
+    spark.createDataFrame([*rows, rows[0]], schema).repartition(3).write.parquet(os.path.join(root, "contributions.parquet"))
+
+
+def test_distinct_rows_of_a_table_landed_as_a_folder(spark, scratch):
+    land_contributions(spark, scratch)
+    assert sorted(r.contribution_code for r in jobs.contribution_stream_distinct(spark, scratch).collect()) == ["A", "B"]

@@ -70,7 +70,7 @@ def _landed(root: str, name: str) -> tuple[str, str]:
 
 
 def contribution_stream_fund_totals(spark: SparkSession, root: str) -> DataFrame:
-    return stream_fund_totals(spark, root, "contributions.parquet")
+    return stream_fund_totals(spark, *_landed(root, "contributions"))
 
 
 def monthly_pledge_stream_totals(spark: SparkSession, root: str) -> DataFrame:

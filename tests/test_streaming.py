@@ -90,3 +90,8 @@ def land_contributions(spark, root):
 def test_distinct_rows_of_a_table_landed_as_a_folder(spark, scratch):
     land_contributions(spark, scratch)
     assert sorted(r.contribution_code for r in jobs.contribution_stream_distinct(spark, scratch).collect()) == ["A", "B"]
+
+
+def test_fund_totals_of_a_table_landed_as_a_folder(spark, scratch):
+    land_contributions(spark, scratch)
+    assert [tuple(r) for r in jobs.contribution_stream_fund_totals(spark, scratch).collect()] == [(1, 2024, 3, 27, 10)]

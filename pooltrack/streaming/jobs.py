@@ -82,7 +82,7 @@ def contribution_stream_distinct(spark: SparkSession, root: str) -> DataFrame:
 
 
 def global_feed_stream_ingest(spark: SparkSession, root: str) -> DataFrame:
-    return stream_global_ingest(spark, root, "global_feed.parquet")
+    return stream_global_ingest(spark, *_landed(root, "global_feed"))
 
 
 # ---- plain SQL (DuckDB): the same results from the table read at once --------

@@ -95,3 +95,10 @@ def test_distinct_rows_of_a_table_landed_as_a_folder(spark, scratch):
 def test_fund_totals_of_a_table_landed_as_a_folder(spark, scratch):
     land_contributions(spark, scratch)
     assert [tuple(r) for r in jobs.contribution_stream_fund_totals(spark, scratch).collect()] == [(1, 2024, 3, 27, 10)]
+
+
+def test_ingest_of_a_feed_landed_as_a_folder(spark, scratch):
+    rows = [(2024, datetime(2024, 1, day), f"<DonorContribution><ContributionId>{day}</ContributionId></DonorContribution>") for day in (1, 2, 3)]
+    feed = spark.createDataFrame(rows, "feed_year int, fetched_at timestamp_ntz, record_xml string")
+    feed.repartition(3).write.parquet(os.path.join(scratch, "global_feed.parquet"))
+    assert sorted(r.contribution_id for r in jobs.global_feed_stream_ingest(spark, scratch).collect()) == [1, 2, 3]

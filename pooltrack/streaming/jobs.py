@@ -74,7 +74,7 @@ def contribution_stream_fund_totals(spark: SparkSession, root: str) -> DataFrame
 
 
 def monthly_pledge_stream_totals(spark: SparkSession, root: str) -> DataFrame:
-    return stream_monthly_totals(spark, root, "contributions.parquet")
+    return stream_monthly_totals(spark, *_landed(root, "contributions"))
 
 
 def contribution_stream_distinct(spark: SparkSession, root: str) -> DataFrame:

@@ -102,3 +102,8 @@ def test_ingest_of_a_feed_landed_as_a_folder(spark, scratch):
     feed = spark.createDataFrame(rows, "feed_year int, fetched_at timestamp_ntz, record_xml string")
     feed.repartition(3).write.parquet(os.path.join(scratch, "global_feed.parquet"))
     assert sorted(r.contribution_id for r in jobs.global_feed_stream_ingest(spark, scratch).collect()) == [1, 2, 3]
+
+
+def test_monthly_totals_of_a_table_landed_as_a_folder(spark, scratch):
+    land_contributions(spark, scratch)
+    assert [tuple(r) for r in jobs.monthly_pledge_stream_totals(spark, scratch).collect()] == [(date(2024, 3, 1), 3, 27, 10, 1)]

@@ -245,6 +245,24 @@ def test_vector_links_equal_all_pairs(spark):
     assert all(r.component_id == r.vec_id and r.kept for r in found.collect() if not r.n_links)
 
 
+def test_vectors_without_clusters_are_sent_once_per_block_and_lose_no_link(spark):
+    rng = np.random.default_rng(4)
+    base = rng.normal(size=(150, 8))
+    vectors = np.concatenate([base, base[:50] + 0.05 * rng.normal(size=(50, 8)), np.repeat(base[:1], 60, 0)])
+    rows = [(i, [float(x) for x in v], 1) for i, v in enumerate(vectors)]
+    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    linked = (units @ units.T >= 0.93) & ~np.eye(len(units), dtype=bool)
+    lowest = np.arange(len(units))
+    for _ in rows:
+        lowest = np.minimum(lowest, np.where(linked, lowest, len(units)).min(1))
+    found = vector_dedup.near_duplicate_vectors(spark.createDataFrame(rows, "vec_id bigint, embedding array<float>, label int"), block_values=8 * 50)
+    assert {r.vec_id: (r.n_links, r.component_id) for r in found.collect()} == {
+        i: (int(linked[i].sum()), int(lowest[i])) for i, *_ in rows}
+    # 256 cells of 2,500 vectors fit into 16 blocks, and one of 100,000 vectors takes three more.
+    plan = vector_dedup.lay_out(np.zeros((257, 64)), np.array([2500] * 256 + [100_000]), 0, 40_000)
+    assert (plan.start + plan.parts).max() == 19 and plan.parts[-1] == 3
+
+
 def test_main_text_leaves_out_page_furniture(spark):
     page = ("<html><head><title>T</title><script>var t='</p>'</script></head><body><nav><a href='/'>Menu</a></nav>"
             "<div class='ad'>Buy</div><article><h1>Head &amp; tail</h1><p><b>First  part<br><p>Second\n{}</p>"

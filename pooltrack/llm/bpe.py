@@ -31,9 +31,18 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
 
-#: Encodings of words and of pre-tokens kept by each Python worker, and the longest kept.
+#: Encodings of words and pre-tokens kept by each Python worker, and the longest kept.
 CACHED_WORDS, CACHED_LENGTH = 600_000, 48
 
+#: Texts whose ids a task holds at once.
+PART_ROWS = 500
+
+
+def in_parts(batches: Iterator[pa.Array], rows: int = PART_ROWS) -> Iterator[pa.Array]:
+    """The batches' rows in order, a few at a time: what is derived from texts can take several times their memory."""
+    for batch in batches:
+        yield from (batch.slice(at, rows) for at in range(0, len(batch), rows))
+
 
 def read_ranks(path: str) -> dict[bytes, int]:
     """Token bytes to rank, from a file of ``base64 rank`` lines."""
@@ -58,8 +67,8 @@ class BytePairCodec:
     def _prepare(self) -> None:
         self.split = regex.compile(self.pattern).findall
         self.tokens = {rank: token for token, rank in self.ranks.items()}
-        self.words: dict[str, bytes] = {}
-        self.pieces: dict[str, bytes] = {}
+        # A pre-token split again is itself, so words and pre-tokens can share their entries.
+        self.known: dict[str, bytes] = {}
 
     def __getstate__(self) -> dict:
         return {"ranks": self.ranks, "pattern": self.pattern}
@@ -136,7 +145,7 @@ class BytePairCodec:
         return ids
 
     def _packed(self, text: str) -> bytes:
-        known, parts = self.pieces, []
+        known, parts = self.known, []
         for piece in self.split(text):
             ids = known.get(piece)
             if ids is None:
@@ -155,7 +164,7 @@ class BytePairCodec:
         if WHITE_BEFORE_SPACE(text):
             return np.frombuffer(self._packed(text), np.int32)
         first, *rest = text.split(" ")
-        known, parts = self.words, [self._packed(first)]
+        known, parts = self.known, [self._packed(first)]
         for word in rest:
             word = " " + word
             ids = known.get(word)
@@ -184,7 +193,7 @@ def encode_column(spark: SparkSession, text: str, ranks: dict[bytes, int], decod
     @F.arrow_udf("struct<ids: array<int>, decoded: binary>")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         codec = shared.value
-        for batch in batches:
+        for batch in in_parts(batches):
             ids = [codec.encode(value.as_py() or "") for value in batch]
             ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
             values = pa.array(np.concatenate(ids) if ids else np.empty(0, np.int32), pa.int32())

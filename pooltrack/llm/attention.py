@@ -95,7 +95,8 @@ class AttentionModel:
         z = np.concatenate([x[:, BLOCK:], weights @ v], -1)
         return x, q, k, v, weights, z, z @ self.output + self.bias
 
-    def _gradients(self, seen: np.ndarray, first: np.ndarray, target: np.ndarray) -> dict[str, np.ndarray]:
+    def _gradients(self, seen: np.ndarray, first: np.ndarray, target: np.ndarray) -> dict[str, tuple]:
+        """For each part of the model: which rows of it have a slope, and the slopes."""
         x, q, k, v, weights, z, logits = self._forward(seen, first)
         known = target >= 0
         error = np.exp(logits - logits.max(-1, keepdims=True))
@@ -115,11 +116,13 @@ class AttentionModel:
         dx = dk @ self.key.T + dv @ self.value.T
         dx[:, BLOCK:] += dz[..., :WIDTH] + dq @ self.query.T
         whole, own = x.reshape(-1, WIDTH), x[:, BLOCK:].reshape(-1, WIDTH)
-        embedding = np.zeros_like(self.embedding)
-        np.add.at(embedding, seen.ravel(), dx.reshape(-1, WIDTH))
-        return {"embedding": embedding, "query": own.T @ dq.reshape(-1, WIDTH), "key": whole.T @ dk.reshape(-1, WIDTH),
-                "value": whole.T @ dv.reshape(-1, WIDTH), "nearness": near,
-                "output": z.reshape(-1, 2 * WIDTH).T @ flat, "bias": flat.sum(0)}
+        order = np.argsort(seen, axis=None, kind="stable")
+        read, starts = np.unique(seen.ravel()[order], return_index=True)
+        slopes = {"query": own.T @ dq.reshape(-1, WIDTH), "key": whole.T @ dk.reshape(-1, WIDTH),
+                  "value": whole.T @ dv.reshape(-1, WIDTH), "nearness": near,
+                  "output": z.reshape(-1, 2 * WIDTH).T @ flat, "bias": flat.sum(0)}
+        return {"embedding": (read, np.add.reduceat(dx.reshape(-1, WIDTH)[order], starts)),
+                **{name: (slice(None), slope) for name, slope in slopes.items()}}
 
     def train(self, texts: list[np.ndarray], steps: int, seed: int = 6) -> None:
         """Steps on random blocks of the texts."""
@@ -166,7 +169,11 @@ class AttentionModel:
 
 
 class Pace:
-    """Adam: steps along the mean slope, longer where slopes are small."""
+    """Adam: steps along the mean slope, longer where slopes are small.
+
+    Ids that a step did not read keep their embeddings, so its time doesn't
+    depend on the size of the vocabulary.
+    """
 
     def __init__(self, model: AttentionModel) -> None:
         self.steps = 0
@@ -175,12 +182,12 @@ class Pace:
 
     def step(self, model: AttentionModel, seen: np.ndarray, first: np.ndarray, target: np.ndarray, rate: float) -> None:
         self.steps += 1
-        for name, slope in model._gradients(seen, first, target).items():
-            mean, square = self.mean[name], self.square[name]
-            mean += 0.1 * (slope - mean)
-            square += 0.01 * (slope ** 2 - square)
+        for name, (at, slope) in model._gradients(seen, first, target).items():
+            mean, square = self.mean[name][at], self.square[name][at]
+            self.mean[name][at] = mean = mean + 0.1 * (slope - mean)
+            self.square[name][at] = square = square + 0.01 * (slope ** 2 - square)
             change = mean / (1 - 0.9 ** self.steps) / (np.sqrt(square / (1 - 0.99 ** self.steps)) + 1e-8)
-            getattr(model, name)[...] -= (rate * change).astype(np.float32)
+            getattr(model, name)[at] -= (rate * change).astype(np.float32)
 
 
 def blocks(texts: list[np.ndarray], end: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

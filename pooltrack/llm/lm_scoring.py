@@ -2,9 +2,10 @@
 
 A causal self-attention model reads subword ids and scores every document in
 parallel. It learns from all training documents: its id frequencies and
-classes come from counts of the whole corpus. Its weights start from a small
-sample; then, in rounds, every task trains on a fixed share of the blocks of
-its own documents, and the changes are averaged.
+classes come from counts of the whole corpus. Its weights get their first
+values from a few documents. Then, in rounds, every task trains on the blocks
+of its own documents, and the changes are averaged. Each block of the corpus
+is trained on in one of the rounds.
 
 The frequency score needs the counts of all words in the training documents.
 Tasks hold the most frequent ones; the others, most of which occur once or
@@ -21,8 +22,8 @@ import tiktoken
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pooltrack.llm.attention import BEFORE, BLOCK, STEP_BLOCKS, WIDTH, AttentionModel, Pace, blocks
-from pooltrack.llm.bpe import SPLIT_PATTERN, rank_file, read_ranks
+from pooltrack.llm.attention import BEFORE, STEP_BLOCKS, WIDTH, AttentionModel, Pace, blocks
+from pooltrack.llm.bpe import SPLIT_PATTERN, in_parts, rank_file, read_ranks
 from pooltrack.llm.shingles import look_up, most_common, word_hashes
 from pooltrack.sources.tables import read_table, run_dir, table_writer
 
@@ -32,8 +33,8 @@ SAMPLE_ROWS, STEPS = 2000, 600
 #: Ids of each that these steps read; the rounds read whole documents.
 SAMPLE_IDS = 4096
 
-#: Rounds of training over all documents; the share of blocks that each takes, and blocks per round at least.
-ROUNDS, ROUND_SHARE, ROUND_BLOCKS = 3, 0.01, 20_000
+#: Rounds in which the blocks of all documents are trained on.
+ROUNDS = 3
 #: Length of a step in the rounds; it shrinks from one to the next.
 ROUND_RATE = 0.0015
 
@@ -58,10 +59,12 @@ def word_counts(docs: DataFrame) -> DataFrame:
     """``(gram, n)``: how often each word, by hash, occurs in ``docs``."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            words = [word_hashes(t.as_py() or "") for t in batch.column(0)]
-            values, counts = np.unique(np.concatenate(words or [np.empty(0, np.uint64)]), return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(values.view(np.int64)), pa.array(counts.astype(np.int64))],
-                                             names=["gram", "n"])
+            parts = [np.unique(np.concatenate([word_hashes(t.as_py() or "") for t in part]), return_counts=True)
+                     for part in in_parts([batch.column(0)])]
+            grams, counts = map(np.concatenate, zip(*parts)) if parts else (np.empty(0, np.uint64), np.empty(0, np.int64))
+            values, places = np.unique(grams, return_inverse=True)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(values.view(np.int64)), pa.array(np.bincount(places, counts, len(values)).astype(np.int64))], names=["gram", "n"])
 
     return docs.select("text").mapInArrow(count, "gram bigint, n bigint").groupBy("gram").agg(F.sum("n").alias("n"))
 
@@ -72,7 +75,7 @@ def _subwords(spark: SparkSession, ranks: dict[bytes, int]) -> Column:
     @F.arrow_udf("array<int>")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoding = subword_encoding(shared.value)
-        for batch in batches:
+        for batch in in_parts(batches):
             yield pa.array([subword_ids(encoding, t.as_py()) for t in batch], pa.list_(pa.int32()))
 
     return encode.asNondeterministic()(F.col("text"))
@@ -117,8 +120,10 @@ def id_counts(texts: DataFrame, end: int) -> tuple[np.ndarray, np.ndarray]:
     return counts, before.reshape(-1, BEFORE)
 
 
-def train_round(texts: DataFrame, model: AttentionModel, share: float, rate: float, seed: int) -> None:
-    """Every task trains ``model`` on a ``share`` of its texts' blocks; the mean change is applied.
+def train_round(texts: DataFrame, model: AttentionModel, rate: float, number: int = 0, rounds: int = 1) -> None:
+    """Every task trains ``model`` on its texts' blocks; the mean change is applied.
+
+    With several ``rounds``, this one takes every block whose turn is ``number``.
 
     A row of weights that a task did not change doesn't count in its mean.
     """
@@ -126,11 +131,13 @@ def train_round(texts: DataFrame, model: AttentionModel, share: float, rate: flo
     values = [f"v{i}" for i in range(WIDTH)]
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own, rng, waiting, held = shared.value.copy(), np.random.default_rng(seed), [], 0
+        own, rng, waiting, held = shared.value.copy(), np.random.default_rng(number), [], 0
         pace = Pace(own)
-        for batch in batches:
-            read = blocks(_ids(batch.column(0)), own.end)
-            picked = np.flatnonzero(rng.random(len(read[0])) < share)
+        turn = number
+        for part in in_parts(batch.column(0) for batch in batches):
+            read = blocks(_ids(part), own.end)
+            picked = np.arange(turn, len(read[0]), rounds)
+            turn = (turn - len(read[0])) % rounds
             waiting.append([part[picked] for part in read])
             held += len(picked)
             if held >= STEP_BLOCKS:
@@ -140,7 +147,7 @@ def train_round(texts: DataFrame, model: AttentionModel, share: float, rate: flo
                     pace.step(own, *(part[order[at:at + STEP_BLOCKS]] for part in ready), rate)
                 rest = order[held - held % STEP_BLOCKS:]
                 waiting, held = [[part[rest] for part in ready]], len(rest)
-        if held and not pace.steps:
+        if held:
             pace.step(own, *(np.concatenate(parts) for parts in zip(*waiting)), rate)
         change = own.weights() - shared.value.weights()
         rows = np.flatnonzero(change.any(1))
@@ -163,10 +170,8 @@ def train_attention(texts: DataFrame, end: int, sample_rows: int = SAMPLE_ROWS,
     first = _ids(sample.toArrow()["ids"].combine_chunks())
     if first:
         model.train(first, steps)
-        total = texts.agg(F.sum(F.floor(F.size("ids") / BLOCK) + 1)).first()[0]
-        share = min(1.0, max(ROUND_SHARE, ROUND_BLOCKS / total))
         for number in range(ROUNDS):
-            train_round(texts, model, share, ROUND_RATE / (number + 1), number)
+            train_round(texts, model, ROUND_RATE / (number + 1), number, ROUNDS)
     return model
 
 
@@ -179,7 +184,7 @@ def _score_column(spark: SparkSession, model: AttentionModel, held: tuple[np.nda
     @F.arrow_udf(SCORES)
     def score(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         model, (grams, counts) = shared.value
-        for batch, ids in batches:
+        for batch, ids in ((t, i) for texts, ids in batches for t, i in zip(in_parts([texts]), in_parts([ids]))):
             words, known, sums, rare, scores = [], [], [], [], []
             for at in range(0, len(batch), 64):
                 texts = batch.slice(at, 64).to_pylist()

@@ -380,10 +380,19 @@ def test_the_model_learns_from_documents_beyond_its_first_sample(spark):
     odd, score = [np.array([4, 5, 6] * 60, np.int32)], []
     for number in range(3):
         score.append(model.log10_probability(odd)[0])
-        lm_scoring.train_round(texts, model, 1.0, 0.01, number)
+        lm_scoring.train_round(texts, model, 0.01, number)
     assert score[0] < score[1] < score[2]
 
 
+def test_every_block_of_the_corpus_is_trained_on(spark):
+    # Made-up texts of 160 blocks each; every id fills two blocks of one text.
+    texts = spark.range(500).selectExpr("id as doc_id", "transform(sequence(0, 2559), i -> int(id * 80 + i div 32)) as ids")
+    counts, before = lm_scoring.id_counts(texts, 40_000)
+    start = attention.AttentionModel.start(counts, before)
+    model = lm_scoring.train_attention(texts, 40_000, sample_rows=5, steps=1)
+    assert (model.embedding != start.embedding).any(1).all()
+
+
 def test_toxic_words_raise_the_score(spark):
     # Made-up insults among made-up ordinary words.
     rng = np.random.default_rng(1)

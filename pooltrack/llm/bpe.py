@@ -1,11 +1,12 @@
 """Byte-level BPE encoding and decoding with a public rank file.
 
-A pre-token's pairs wait in a queue of buckets, one per merge rank. Two
-levels of bitmaps mark the buckets in use, so the next rank to merge is
-found with two find-first-set steps, whatever the pre-token's length. A
-merge leaves outdated entries behind; they are skipped when they come up.
-Pre-tokens of a million bytes take n log n time, where a repeated search for
-the lowest pair would take n squared.
+The pairs of many pre-tokens wait in one queue of buckets, one per merge
+rank. Two levels of bitmaps mark the buckets in use, so the next rank to
+merge is found with two find-first-set steps, whatever the queue's length,
+and all pairs of that rank merge in a row. A merge leaves outdated entries
+behind; they are skipped when they come up. Pre-tokens of a million bytes
+take n log n time, where a repeated search for the lowest pair would take n
+squared.
 
 The rank file has a fixed vocabulary, so broadcasting it is safe.
 """
@@ -15,9 +16,10 @@ from __future__ import annotations
 import base64
 import os
 import re
-from array import array
 from collections.abc import Iterator
 from heapq import heappop, heappush
+from itertools import chain
+from struct import pack
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +36,9 @@ RANK_FILE = "byte_bpe_50k.tiktoken"
 #: Encodings of words and pre-tokens kept by each Python worker, and the longest kept.
 CACHED_WORDS, CACHED_LENGTH = 600_000, 48
 
+#: Pre-tokens whose pairs wait in one queue (few enough for the processor's cache).
+QUEUED = 3000
+
 #: Texts whose ids a task holds at once.
 PART_ROWS = 500
 
@@ -50,13 +55,6 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
 
 
-def _remember(known: dict[str, bytes], word: str, ids: bytes) -> None:
-    if len(word) <= CACHED_LENGTH:
-        if len(known) >= CACHED_WORDS:
-            known.clear()
-        known[word] = ids
-
-
 class BytePairCodec:
     """Encodes text to token ids and ids back to bytes."""
 
@@ -66,9 +64,12 @@ class BytePairCodec:
 
     def _prepare(self) -> None:
         self.split = regex.compile(self.pattern).findall
-        self.tokens = {rank: token for token, rank in self.ranks.items()}
+        tokens = {rank: token for token, rank in self.ranks.items()}
+        self.tokens = pa.array([tokens.get(rank) for rank in range(max(tokens, default=-1) + 1)], pa.binary())
         # A pre-token split again is itself, so words and pre-tokens can share their entries.
         self.known: dict[str, bytes] = {}
+        self.letter_ids = np.array([self.ranks.get(bytes([i]), -1) for i in range(256)])
+        self.pair_ranks = np.array([self.ranks.get(bytes([i, j]), -1) for i in range(256) for j in range(256)])
 
     def __getstate__(self) -> dict:
         return {"ranks": self.ranks, "pattern": self.pattern}
@@ -77,105 +78,125 @@ class BytePairCodec:
         self.__dict__.update(state)
         self._prepare()
 
-    def merge(self, piece: bytes) -> list[int]:
-        """Ids of one pre-token.
+    def merge(self, pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all pre-tokens in a row, and the end of each one's ids.
 
         ``buckets`` maps a rank to the start positions of its pairs, the
         leftmost on top. Bit ``low`` of ``leaves[high]`` marks the bucket of
         rank ``high * 256 + low``, and bit ``high`` of ``used`` marks a leaf
         with any bit set. ``after`` and ``before`` link the symbols; ``pair``
         holds the rank that a position has now, which tells outdated entries.
+        ``edge`` marks where pre-tokens start, as no pair reaches over that.
         """
-        whole = self.ranks.get(piece)
-        if whole is not None:
-            return [whole]
-        size, rank_of = len(piece), self.ranks.get
-        after, before = list(range(1, size + 1)), list(range(-1, size - 1))
-        pair = [rank_of(piece[i:i + 2]) for i in range(size - 1)]
-        pair.append(None)
-        buckets: dict[int, list[int]] = {}
+        text, ends = b"".join(pieces), np.cumsum([len(p) for p in pieces], dtype=np.int64)
+        size, rank_of = len(text), self.ranks.get
+        letters = np.frombuffer(text, np.uint8)
+        ids = self.letter_ids[letters].tolist()
+        ranks = np.full(size, -1)
+        ranks[:-1] = self.pair_ranks[letters[:-1].astype(np.int64) << 8 | letters[1:]]
+        ranks[ends - 1] = -1
+        edge = bytearray(size + 1)
+        after, before, pair = list(range(1, size + 1)), list(range(-1, size)), ranks.tolist()
+        for end in (0, *ends.tolist()):
+            edge[end], before[end] = 1, -1
+        order = np.argsort(ranks, kind="stable")
+        order = order[np.searchsorted(ranks[order], 0):]
+        found, starts = np.unique(ranks[order], return_index=True)
+        order, starts = order.tolist(), [*starts.tolist(), len(order)]
+        buckets = {rank: order[starts[k]:starts[k + 1]] for k, rank in enumerate(found.tolist())}
         leaves: dict[int, int] = {}
-        used = 0
-        for i, rank in enumerate(pair):
-            if rank is not None:
-                if rank in buckets:
-                    buckets[rank].append(i)
-                else:
-                    buckets[rank] = [i]
-                    high = rank >> 8
-                    leaves[high] = leaves.get(high, 0) | 1 << (rank & 255)
-                    used |= 1 << high
+        for rank in buckets:
+            leaves[rank >> 8] = leaves.get(rank >> 8, 0) | 1 << (rank & 255)
+        used = sum(1 << high for high in leaves)
         while used:
             high = (used & -used).bit_length() - 1
             leaf = leaves[high]
-            rank = high << 8 | (leaf & -leaf).bit_length() - 1
+            rank = lowest = high << 8 | (leaf & -leaf).bit_length() - 1
             bucket = buckets[rank]
-            if len(bucket) > 1:
+            while bucket and lowest == rank:
                 i = heappop(bucket)
-            else:
-                i = bucket[0]
+                if pair[i] != rank:
+                    continue
+                gone = after[i]
+                after[i] = end = after[gone]
+                ids[i], ids[gone] = rank, -1
+                pair[gone] = pair[i] = -1
+                left = before[i]
+                if not edge[end]:
+                    before[end] = i
+                    pair[i] = rank_of(text[i:after[end]], -1)
+                if left >= 0:
+                    pair[left] = rank_of(text[left:end], -1)
+                for at in (i, left):
+                    if at >= 0 and (new := pair[at]) >= 0:
+                        if new in buckets:
+                            heappush(buckets[new], at)
+                        else:
+                            buckets[new] = [at]
+                            leaves[new >> 8] = leaves.get(new >> 8, 0) | 1 << (new & 255)
+                            used |= 1 << (new >> 8)
+                        if new < lowest:
+                            lowest = new
+            if not bucket:
                 del buckets[rank]
-                leaves[high] = leaf = leaf & (leaf - 1)
-                if not leaf:
-                    used &= used - 1
-            if pair[i] != rank:
-                continue
-            gone = after[i]
-            after[i] = end = after[gone]
-            pair[gone] = pair[i] = None
-            left = before[i]
-            if end < size:
-                before[end] = i
-                pair[i] = rank_of(piece[i:after[end]])
-            if left >= 0:
-                pair[left] = rank_of(piece[left:end])
-            for i in (i, left):
-                if i >= 0 and (rank := pair[i]) is not None:
-                    if rank in buckets:
-                        heappush(buckets[rank], i)
-                    else:
-                        buckets[rank] = [i]
-                        high = rank >> 8
-                        leaves[high] = leaves.get(high, 0) | 1 << (rank & 255)
-                        used |= 1 << high
-        ids, i = [], 0
-        while i < size:
-            ids.append(self.ranks[piece[i:after[i]]])
-            i = after[i]
-        return ids
-
-    def _packed(self, text: str) -> bytes:
-        known, parts = self.known, []
-        for piece in self.split(text):
-            ids = known.get(piece)
-            if ids is None:
-                ids = array("i", self.merge(piece.encode())).tobytes()
-                _remember(known, piece, ids)
-            parts.append(ids)
-        return b"".join(parts)
-
-    def encode(self, text: str) -> np.ndarray:
-        """Ids of a whole text.
+                leaves[high] ^= 1 << (rank & 255)
+                if not leaves[high]:
+                    used ^= 1 << high
+        ids = np.array(ids, np.int32)
+        return ids[ids >= 0], np.cumsum(ids >= 0)[ends - 1]
+
+    def _learn(self, words: set[str]) -> None:
+        """Put the ids of all ``words`` into ``known``."""
+        new = words - self.known.keys()
+        if len(self.known) + len(new) > CACHED_WORDS:
+            self.known = {word: self.known[word] for word in words - new}
+        split = {word: self.split(word) for word in new}
+        pieces = list(set(chain.from_iterable(split.values())) - self.known.keys())
+        codes = [piece.encode() for piece in pieces]
+        whole = [self.ranks.get(code) for code in codes]
+        self.known.update((piece, pack("=i", rank)) for piece, rank in zip(pieces, whole) if rank is not None)
+        pieces, codes = ([x for x, rank in zip(part, whole) if rank is None] for part in (pieces, codes))
+        for at in range(0, len(pieces), QUEUED):
+            ids, ends = self.merge(codes[at:at + QUEUED])
+            data, ends = ids.tobytes(), (ends * 4).tolist()
+            self.known.update((piece, data[start:end]) for piece, start, end in zip(pieces[at:at + QUEUED], [0, *ends], ends))
+        self.known.update((word, b"".join(map(self.known.__getitem__, parts))) for word, parts in split.items() if len(parts) != 1)
+
+    def _words(self, text: str) -> list[str]:
+        """Parts of a text that can be encoded separately.
 
         A space between two other characters always starts a pre-token, so
         such texts are cut there and words met before are looked up. Texts
         with white space in front of a space are split as a whole.
         """
         if WHITE_BEFORE_SPACE(text):
-            return np.frombuffer(self._packed(text), np.int32)
+            return self.split(text)
         first, *rest = text.split(" ")
-        known, parts = self.known, [self._packed(first)]
-        for word in rest:
-            word = " " + word
-            ids = known.get(word)
-            if ids is None:
-                ids = self._packed(word)
-                _remember(known, word, ids)
-            parts.append(ids)
-        return np.frombuffer(b"".join(parts), np.int32)
+        return [first, *[" " + word for word in rest]]
+
+    def encode_all(self, texts: list[str]) -> list[np.ndarray]:
+        """Ids of whole texts. Their new words go through one queue together."""
+        parts = [self._words(text) for text in texts]
+        words = set().union(*parts)
+        self._learn(words)
+        ids = [np.frombuffer(b"".join(map(self.known.__getitem__, part)), np.int32) for part in parts]
+        for word in words:
+            if len(word) > CACHED_LENGTH:
+                del self.known[word]
+        return ids
+
+    def encode(self, text: str) -> np.ndarray:
+        return self.encode_all([text])[0]
+
+    def decode_all(self, ids: np.ndarray, ends: np.ndarray) -> pa.Array:
+        """Bytes of the texts whose ids lie between consecutive ``ends``."""
+        tokens = self.tokens.take(pa.array(ids, pa.int32()))
+        _, offsets, data = tokens.buffers()
+        starts = np.frombuffer(offsets, np.int32, len(ids) + 1) if len(ids) else np.zeros(1, np.int32)
+        return pa.Array.from_buffers(pa.binary(), len(ends) - 1, [None, pa.py_buffer(starts[ends]), data or pa.py_buffer(b"")])
 
     def decode(self, ids: np.ndarray) -> bytes:
-        return b"".join(map(self.tokens.__getitem__, ids.tolist()))
+        return self.decode_all(ids, np.array([0, len(ids)]))[0].as_py()
 
 
 #: White space followed by a space, or a space at the very start.
@@ -194,10 +215,10 @@ def encode_column(spark: SparkSession, text: str, ranks: dict[bytes, int], decod
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         codec = shared.value
         for batch in in_parts(batches):
-            ids = [codec.encode(value.as_py() or "") for value in batch]
+            ids = codec.encode_all([text or "" for text in batch.to_pylist()])
             ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
             values = pa.array(np.concatenate(ids) if ids else np.empty(0, np.int32), pa.int32())
-            decoded = pa.array([codec.decode(x) if decode else None for x in ids], pa.binary())
+            decoded = codec.decode_all(values.to_numpy(), ends) if decode else pa.nulls(len(ids), pa.binary())
             yield pa.StructArray.from_arrays(
                 [pa.ListArray.from_arrays(pa.array(ends, pa.int32()), values), decoded], names=["ids", "decoded"])
 

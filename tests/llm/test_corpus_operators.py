@@ -40,6 +40,22 @@ def test_token_ids_equal_the_library_and_decode_to_the_text(docs):
         assert codec.encode(text).tolist() == known.encode_ordinary(text)
 
 
+def test_texts_encoded_together_equal_the_library(monkeypatch):
+    # Made-up texts of few letters, so that pairs overlap within and between words.
+    monkeypatch.setattr(bpe, "QUEUED", 7)
+    monkeypatch.setattr(bpe, "CACHED_WORDS", 50)
+    monkeypatch.setattr(bpe, "CACHED_LENGTH", 12)
+    ranks, rng = bpe.read_ranks(bpe.rank_file()), np.random.default_rng(3)
+    known = tiktoken.Encoding("own", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    codec = bpe.BytePairCodec(ranks)
+    for letters in ("aab ", "thein, \n", "é漢1's\t x"):
+        texts = ["".join(rng.choice(list(letters), size)) for size in range(90)]
+        ids = codec.encode_all(texts)
+        assert [x.tolist() for x in ids] == known.encode_ordinary_batch(texts)
+        decoded = codec.decode_all(np.concatenate(ids), np.cumsum([0, *map(len, ids)]))
+        assert decoded.to_pylist() == [text.encode() for text in texts]
+
+
 def test_near_copies_equal_all_pairs(docs):
     sets = {}
     for i, text in enumerate(TEXTS):

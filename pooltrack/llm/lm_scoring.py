@@ -58,31 +58,36 @@ def subword_ids(encoding: tiktoken.Encoding, text: str | None) -> np.ndarray:
 def word_counts(docs: DataFrame) -> DataFrame:
     """``(gram, n)``: how often each word, by hash, occurs in ``docs``."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            parts = [np.unique(np.concatenate([word_hashes(t.as_py() or "") for t in part]), return_counts=True)
-                     for part in in_parts([batch.column(0)])]
-            grams, counts = map(np.concatenate, zip(*parts)) if parts else (np.empty(0, np.uint64), np.empty(0, np.int64))
-            values, places = np.unique(grams, return_inverse=True)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(values.view(np.int64)), pa.array(np.bincount(places, counts, len(values)).astype(np.int64))], names=["gram", "n"])
+        for part in in_parts(batch.column(0) for batch in batches):
+            values, counts = np.unique(np.concatenate([word_hashes(t.as_py() or "") for t in part]), return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(values.view(np.int64)), pa.array(counts)], names=["gram", "n"])
 
     return docs.select("text").mapInArrow(count, "gram bigint, n bigint").groupBy("gram").agg(F.sum("n").alias("n"))
 
 
 def _subwords(spark: SparkSession, ranks: dict[bytes, int]) -> Column:
+    """Ids of each text, in two bytes each where the vocabulary allows it: ids take more memory than texts otherwise."""
     shared = spark.sparkContext.broadcast(ranks)
+    short = max(ranks.values()) < 1 << 16
 
-    @F.arrow_udf("array<int>")
+    @F.arrow_udf("array<smallint>" if short else "array<int>")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoding = subword_encoding(shared.value)
         for batch in in_parts(batches):
-            yield pa.array([subword_ids(encoding, t.as_py()) for t in batch], pa.list_(pa.int32()))
+            ids = [subword_ids(encoding, t.as_py()) for t in batch]
+            if short:
+                ids = [x.astype(np.uint16).view(np.int16) for x in ids]
+            yield pa.array(ids, pa.list_(pa.int16() if short else pa.int32()))
 
     return encode.asNondeterministic()(F.col("text"))
 
 
 def _ids(column: pa.Array) -> list[np.ndarray]:
-    return [value.values.to_numpy() for value in column]
+    """Ids of each text; those of two bytes are unsigned."""
+    values = column.values.to_numpy()
+    values = values.view(np.uint16) if values.dtype == np.int16 else values
+    ends = column.offsets.to_numpy().tolist()
+    return [values[start:end] for start, end in zip(ends, ends[1:])]
 
 
 def id_counts(texts: DataFrame, end: int) -> tuple[np.ndarray, np.ndarray]:

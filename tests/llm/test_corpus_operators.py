@@ -400,6 +400,18 @@ def test_the_model_learns_from_documents_beyond_its_first_sample(spark):
     assert score[0] < score[1] < score[2]
 
 
+def test_ids_take_two_bytes_and_keep_their_values(spark):
+    # Made-up ranks on both sides of the largest signed number of two bytes, and beyond two bytes.
+    texts = spark.createDataFrame([("ab",), ("",), (None,), ("bca",)], "text string").coalesce(1)
+    for last, kind in ((65_535, "array<smallint>"), (65_536, "array<int>")):
+        ranks = {bytes([i]): i for i in range(256)} | {b"a": 32_767, b"b": 32_768, b"c": last}
+        coded = texts.select(lm_scoring._subwords(spark, ranks).alias("ids"))
+        assert coded.schema["ids"].dataType.simpleString() == kind
+        column = coded.toArrow()["ids"].combine_chunks()
+        assert [x.tolist() for x in lm_scoring._ids(column)] == [[32_767, 32_768], [], [], [32_768, last, 32_767]]
+        assert [x.tolist() for x in lm_scoring._ids(column[1:])] == [[], [], [32_768, last, 32_767]]
+
+
 def test_every_block_of_the_corpus_is_trained_on(spark):
     # Made-up texts of 160 blocks each; every id fills two blocks of one text.
     texts = spark.range(500).selectExpr("id as doc_id", "transform(sequence(0, 2559), i -> int(id * 80 + i div 32)) as ids")

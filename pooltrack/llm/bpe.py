@@ -1,12 +1,14 @@
 """Byte-level BPE encoding and decoding with a public rank file.
 
-The pairs of many pre-tokens wait in one queue of buckets, one per merge
-rank. Two levels of bitmaps mark the buckets in use, so the next rank to
-merge is found with two find-first-set steps, whatever the queue's length,
-and all pairs of that rank merge in a row. A merge leaves outdated entries
-behind; they are skipped when they come up. Pre-tokens of a million bytes
-take n log n time, where a repeated search for the lowest pair would take n
-squared.
+The pairs of many pre-tokens wait in one queue of buckets by merge rank.
+Bitmaps mark the buckets in use, so the next one to merge is found with
+find-first-set steps, whatever the queue's length. A merge leaves outdated
+entries behind; they are skipped when they come up.
+
+Short pre-tokens, which are nearly all, merge side by side at array speed.
+Long ones have a bucket per rank and two levels of bitmaps: pre-tokens of a
+million bytes take n log n time, where a repeated search for the lowest pair
+would take n squared.
 
 The rank file has a fixed vocabulary, so broadcasting it is safe.
 """
@@ -36,8 +38,10 @@ RANK_FILE = "byte_bpe_50k.tiktoken"
 #: Encodings of words and pre-tokens kept by each Python worker, and the longest kept.
 CACHED_WORDS, CACHED_LENGTH = 600_000, 48
 
-#: Pre-tokens whose pairs wait in one queue (few enough for the processor's cache).
+#: Long pre-tokens whose pairs wait in one queue (few enough for the processor's cache).
 QUEUED = 3000
+#: Short ones: the more there are, the more of them merge at once.
+SHORT_QUEUED = 50_000
 
 #: Texts whose ids a task holds at once.
 PART_ROWS = 500
@@ -55,6 +59,14 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
 
 
+def token_pairs(ranks: dict[bytes, int], size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Every pair of tokens that makes a token, as left * size + right in ascending order, and that token's rank."""
+    found = [(left * size + right, rank) for token, rank in ranks.items() for cut in range(1, len(token))
+             if (left := ranks.get(token[:cut])) is not None and (right := ranks.get(token[cut:])) is not None]
+    pairs, made = np.array(sorted([*found, (size * size, -1)]), np.int64).T
+    return pairs, made.astype(np.int32)
+
+
 class BytePairCodec:
     """Encodes text to token ids and ids back to bytes."""
 
@@ -70,6 +82,7 @@ class BytePairCodec:
         self.known: dict[str, bytes] = {}
         self.letter_ids = np.array([self.ranks.get(bytes([i]), -1) for i in range(256)])
         self.pair_ranks = np.array([self.ranks.get(bytes([i, j]), -1) for i in range(256) for j in range(256)])
+        self.pairs, self.made = token_pairs(self.ranks, len(self.tokens) + 1)
 
     def __getstate__(self) -> dict:
         return {"ranks": self.ranks, "pattern": self.pattern}
@@ -145,21 +158,85 @@ class BytePairCodec:
         ids = np.array(ids, np.int32)
         return ids[ids >= 0], np.cumsum(ids >= 0)[ends - 1]
 
+    def merge_short(self, pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """Like ``merge``, for many short pre-tokens at array speed.
+
+        A bucket holds the pairs of 256 neighbouring ranks. Each pre-token in
+        the lowest bucket merges its lowest pair, all of them at once, as
+        pre-tokens don't touch each other. All links out of a pre-token lead
+        to one place behind the last letter, whose symbol pairs with nothing.
+        """
+        sizes = np.array([len(p) for p in pieces], np.int64)
+        letters, ends = np.frombuffer(b"".join(pieces), np.uint8), np.cumsum(sizes)
+        size, none = len(letters), len(self.tokens)
+        owner = np.repeat(np.arange(len(pieces)), sizes)
+        ids = np.append(self.letter_ids[letters], none)
+        after, before, pair = np.arange(1, size + 2), np.arange(-1, size), np.full(size + 1, -1)
+        after[ends - 1] = before[ends - sizes] = size
+        pair[:size - 1] = self.pair_ranks[letters[:-1].astype(np.int64) << 8 | letters[1:]]
+        pair[ends - 1] = -1
+        buckets: dict[int, list[np.ndarray]] = {}
+        used = 0
+
+        def wait(places: np.ndarray) -> int:
+            """Put places into the buckets of their pairs; gives these buckets' bits."""
+            high = pair[places] >> 8
+            order = np.argsort(high.astype(np.int16 if none < 1 << 23 else np.int64), kind="stable")
+            places, high = places[order], high[order]
+            starts = np.flatnonzero(np.diff(high, prepend=-1)).tolist()
+            found = high[starts].tolist()
+            for bucket, start, end in zip(found, starts, [*starts[1:], len(high)]):
+                buckets.setdefault(bucket, []).append(places[start:end])
+            return sum(1 << bucket for bucket in found)
+
+        def rank_of(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+            wanted = left * (none + 1) + right
+            where = np.searchsorted(self.pairs, wanted)
+            return np.where(self.pairs[where] == wanted, self.made[where], -1)
+
+        used |= wait(np.flatnonzero(pair >= 0))
+        while used:
+            high = (used & -used).bit_length() - 1
+            used &= used - 1
+            at = np.concatenate(buckets.pop(high))
+            at = at[pair[at] >> 8 == high]
+            at = np.sort((owner[at] << 8 | pair[at] & 255) * size + at) % size
+            first = np.diff(owner[at], prepend=-1) > 0
+            if not first.all():
+                buckets[high] = [at[~first]]
+                used |= 1 << high
+                at = at[first]
+            gone, left = after[at], before[at]
+            end = after[gone]
+            ids[at], ids[gone], pair[gone] = pair[at], -1, -1
+            after[at], before[end] = end, at
+            pair[at], pair[left] = rank_of(ids[at], ids[end]), rank_of(ids[left], ids[at])
+            places = np.concatenate([at, left])
+            used |= wait(places[pair[places] >= 0])
+        kept = ids[:-1] >= 0
+        return ids[:-1][kept].astype(np.int32), np.cumsum(kept)[ends - 1]
+
     def _learn(self, words: set[str]) -> None:
         """Put the ids of all ``words`` into ``known``."""
         new = words - self.known.keys()
         if len(self.known) + len(new) > CACHED_WORDS:
             self.known = {word: self.known[word] for word in words - new}
-        split = {word: self.split(word) for word in new}
+        split = {word: [word] if one_piece(word) else self.split(word) for word in new}
         pieces = list(set(chain.from_iterable(split.values())) - self.known.keys())
-        codes = [piece.encode() for piece in pieces]
-        whole = [self.ranks.get(code) for code in codes]
-        self.known.update((piece, pack("=i", rank)) for piece, rank in zip(pieces, whole) if rank is not None)
-        pieces, codes = ([x for x, rank in zip(part, whole) if rank is None] for part in (pieces, codes))
-        for at in range(0, len(pieces), QUEUED):
-            ids, ends = self.merge(codes[at:at + QUEUED])
-            data, ends = ids.tobytes(), (ends * 4).tolist()
-            self.known.update((piece, data[start:end]) for piece, start, end in zip(pieces[at:at + QUEUED], [0, *ends], ends))
+        short, long = [], []
+        for piece in pieces:
+            code = piece.encode()
+            rank = self.ranks.get(code)
+            if rank is None:
+                (short if len(code) <= CACHED_LENGTH else long).append((piece, code))
+            else:
+                self.known[piece] = pack("=i", rank)
+        for merge, pairs, queued in ((self.merge_short, short, SHORT_QUEUED), (self.merge, long, QUEUED)):
+            for at in range(0, len(pairs), queued):
+                pieces, codes = zip(*pairs[at:at + queued])
+                ids, ends = merge(codes)
+                data, ends = ids.tobytes(), (ends * 4).tolist()
+                self.known.update((piece, data[start:end]) for piece, start, end in zip(pieces, [0, *ends], ends))
         self.known.update((word, b"".join(map(self.known.__getitem__, parts))) for word, parts in split.items() if len(parts) != 1)
 
     def _words(self, text: str) -> list[str]:
@@ -199,6 +276,11 @@ class BytePairCodec:
         return self.decode_all(ids, np.array([0, len(ids)]))[0].as_py()
 
 
+def one_piece(word: str) -> bool:
+    """Whether a word is sure to be one pre-token: plain letters, with or without a space before them."""
+    return word.isascii() and (word.isalpha() or word[:1] == " " and word[1:].isalpha())
+
+
 #: White space followed by a space, or a space at the very start.
 WHITE_BEFORE_SPACE = re.compile(r"\s |\A ").search
 

@@ -56,6 +56,17 @@ def test_texts_encoded_together_equal_the_library(monkeypatch):
         assert decoded.to_pylist() == [text.encode() for text in texts]
 
 
+def test_short_words_merge_together_like_one_by_one():
+    # Made-up words of few letters: pairs overlap, and some letters pair with nothing.
+    ranks, rng = bpe.read_ranks(bpe.rank_file()), np.random.default_rng(4)
+    codec = bpe.BytePairCodec(ranks)
+    for letters in (b"a", b" theinrs", b"aab\x00\xff", bytes(range(256))):
+        words = [bytes(rng.choice(list(letters), size).tolist()) for size in rng.integers(1, 40, 500)]
+        ids, ends = codec.merge_short(words)
+        one_by_one = [codec.merge([word])[0].tolist() for word in words]
+        assert [part.tolist() for part in np.split(ids, ends)[:-1]] == one_by_one
+
+
 def test_near_copies_equal_all_pairs(docs):
     sets = {}
     for i, text in enumerate(TEXTS):

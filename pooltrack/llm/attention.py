@@ -27,11 +27,11 @@ CLASSES, OWN_CLASS = 128, 96
 #: Most frequent ids whose followers tell the other ids' classes.
 BEFORE = 32
 #: Blocks scored at once (few enough for the processor's cache) and blocks per training step.
-BATCH, STEP_BLOCKS = 32, 192
+BATCH, STEP_BLOCKS = 64, 192
 
 #: Which of the keys (block before, own block) each place of a block may see, and how far away they are.
 PLACE, KEY = np.arange(BLOCK)[:, None], np.arange(-BLOCK, BLOCK)[None, :]
-ONES = np.ones(CLASSES, np.float32)
+ONES, SCALE = np.ones(CLASSES, np.float32), np.float32(WIDTH ** -0.5)
 ALLOWED, DISTANCE = KEY <= PLACE, np.clip(PLACE - KEY, 0, 2 * BLOCK - 1)
 
 
@@ -83,45 +83,55 @@ class AttentionModel:
                    np.log(shares / shares.sum()).astype(np.float32), classes, within)
 
     def _forward(self, seen: np.ndarray, first: np.ndarray):
-        """Scores of the next class before normalisation; ``seen`` has two blocks per row, ``first`` marks rows without the former."""
-        x = self.embedding[seen]
-        q, k, v = x[:, BLOCK:] @ self.query, x @ self.key, x @ self.value
-        scores = q @ k.transpose(0, 2, 1) * np.float32(WIDTH ** -0.5) + self.nearness[DISTANCE]
-        scores[:, ~ALLOWED] = -1e9
-        scores[first, :, :BLOCK] = -1e9
+        """Scores of the next class before normalisation; ``seen`` has two blocks per row, ``first`` marks rows without the former.
+
+        All but the products between queries and keys of one row are products
+        of two large matrices, which take far less time than many small ones.
+        """
+        x = self.embedding.take(seen, 0)
+        own, whole = x[:, BLOCK:].reshape(-1, WIDTH), x.reshape(-1, WIDTH)
+        q = (own @ (self.query * SCALE)).reshape(-1, BLOCK, WIDTH)
+        k, v = (whole @ self.key).reshape(x.shape), (whole @ self.value).reshape(x.shape)
+        scores = q @ k.transpose(0, 2, 1)
+        scores += np.where(ALLOWED, self.nearness[DISTANCE], np.float32(-1e9))
+        scores[np.flatnonzero(first), :, :BLOCK] = -1e9
         scores -= scores.max(-1, keepdims=True)
         weights = np.exp(scores, out=scores)
-        weights /= weights.sum(-1, keepdims=True)
-        z = np.concatenate([x[:, BLOCK:], weights @ v], -1)
-        return x, q, k, v, weights, z, z @ self.output + self.bias
+        weights /= (weights @ ONES[:2 * BLOCK])[..., None]
+        z = np.concatenate([own, (weights @ v).reshape(-1, WIDTH)], 1)
+        logits = z @ self.output
+        logits += self.bias
+        return whole, own, q, k, v, weights, z, logits
 
     def _gradients(self, seen: np.ndarray, first: np.ndarray, target: np.ndarray) -> dict[str, tuple]:
         """For each part of the model: which rows of it have a slope, and the slopes."""
-        x, q, k, v, weights, z, logits = self._forward(seen, first)
-        known = target >= 0
-        error = np.exp(logits - logits.max(-1, keepdims=True))
-        error /= error.sum(-1, keepdims=True)
-        rows, places = np.nonzero(known)
-        error[rows, places, self.classes[target[rows, places]]] -= 1
-        error *= known[..., None] / np.float32(max(1, known.sum()))
-        flat = error.reshape(-1, CLASSES)
+        whole, own, q, k, v, weights, z, error = self._forward(seen, first)
+        target = target.ravel()
+        known = np.flatnonzero(target >= 0)
+        share = np.zeros(len(target), np.float32)
+        share[known] = 1 / max(1, len(known))
+        error -= error.max(-1, keepdims=True)
+        np.exp(error, out=error)
+        error *= (share / (error @ ONES))[:, None]
+        error[known, self.classes[target[known]]] -= share[known]
         dz = error @ self.output.T
-        dout = dz[..., WIDTH:]
-        dv = weights.transpose(0, 2, 1) @ dout
-        dweights = dout @ v.transpose(0, 2, 1)
-        dscores = weights * (dweights - (dweights * weights).sum(-1, keepdims=True))
+        dout = dz[:, WIDTH:].reshape(-1, BLOCK, WIDTH)
+        dv = (weights.transpose(0, 2, 1) @ dout).reshape(-1, WIDTH)
+        dscores = dout @ v.transpose(0, 2, 1)
+        dscores -= np.einsum("ij,ij->i", dz[:, WIDTH:], z[:, WIDTH:]).reshape(-1, BLOCK, 1)
+        dscores *= weights
         near = np.bincount(DISTANCE.ravel(), dscores.sum(0).ravel(), 2 * BLOCK).astype(np.float32)
-        dscores *= np.float32(WIDTH ** -0.5)
-        dq, dk = dscores @ k, dscores.transpose(0, 2, 1) @ q
-        dx = dk @ self.key.T + dv @ self.value.T
-        dx[:, BLOCK:] += dz[..., :WIDTH] + dq @ self.query.T
-        whole, own = x.reshape(-1, WIDTH), x[:, BLOCK:].reshape(-1, WIDTH)
-        order = np.argsort(seen, axis=None, kind="stable")
-        read, starts = np.unique(seen.ravel()[order], return_index=True)
-        slopes = {"query": own.T @ dq.reshape(-1, WIDTH), "key": whole.T @ dk.reshape(-1, WIDTH),
-                  "value": whole.T @ dv.reshape(-1, WIDTH), "nearness": near,
-                  "output": z.reshape(-1, 2 * WIDTH).T @ flat, "bias": flat.sum(0)}
-        return {"embedding": (read, np.add.reduceat(dx.reshape(-1, WIDTH)[order], starts)),
+        dq, dk = (dscores @ k).reshape(-1, WIDTH), (dscores.transpose(0, 2, 1) @ q).reshape(-1, WIDTH)
+        dx = dk @ self.key.T
+        dx += dv @ self.value.T
+        dx.reshape(-1, 2 * BLOCK, WIDTH)[:, BLOCK:] += (dz[:, :WIDTH] + dq @ (self.query * SCALE).T).reshape(-1, BLOCK, WIDTH)
+        order = np.sort(seen.ravel().astype(np.int64) << 32 | np.arange(seen.size))
+        read = order >> 32
+        starts = np.flatnonzero(np.diff(read, prepend=-1))
+        sums = np.cumsum(dx.take(order & 0xFFFFFFFF, 0), 0, np.float64)[np.append(starts[1:], len(read)) - 1]
+        slopes = {"query": own.T @ dq * SCALE, "key": whole.T @ dk, "value": whole.T @ dv, "nearness": near,
+                  "output": z.T @ error, "bias": np.ones(len(error), np.float32) @ error}
+        return {"embedding": (read[starts], np.diff(sums, axis=0, prepend=0).astype(np.float32)),
                 **{name: (slice(None), slope) for name, slope in slopes.items()}}
 
     def train(self, texts: list[np.ndarray], steps: int, seed: int = 6) -> None:
@@ -160,11 +170,11 @@ class AttentionModel:
         for at in range(0, len(seen), BATCH):
             part = slice(at, at + BATCH)
             logits = self._forward(seen[part], first[part])[-1]
-            goal = np.maximum(target[part], 0)
-            picked = np.take_along_axis(logits, self.classes[goal][..., None], -1)[..., 0]
+            goal = np.maximum(target[part], 0).ravel()
+            picked = logits[np.arange(len(goal)), self.classes[goal]]
             np.minimum(logits, 80, out=logits)  # exp() of more would overflow
             sums = picked - np.log(np.exp(logits, out=logits) @ ONES) + self.within[goal]
-            total += np.bincount(owner[part], np.where(target[part] >= 0, sums, 0).sum(-1), len(texts))
+            total += np.bincount(owner[part], np.where(target[part] >= 0, sums.reshape(-1, BLOCK), 0).sum(-1), len(texts))
         return total / np.log(10)
 
 

@@ -44,7 +44,8 @@ HELD_WORDS = 500_000
 #: Added to every word's count, also to that of one unseen word.
 SMOOTHING = 0.1
 
-LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+#: For UTF-8 bytes, where A-Z are never a part of another character.
+LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz")
 
 
 def subword_encoding(ranks: dict[bytes, int]) -> tiktoken.Encoding:
@@ -52,7 +53,8 @@ def subword_encoding(ranks: dict[bytes, int]) -> tiktoken.Encoding:
 
 
 def subword_ids(encoding: tiktoken.Encoding, text: str | None) -> np.ndarray:
-    return np.asarray(encoding.encode_to_numpy((text or "").translate(LOWER), disallowed_special=()), np.int32)
+    lowered = (text or "").encode().translate(LOWER).decode()
+    return np.asarray(encoding.encode_to_numpy(lowered, disallowed_special=()), np.int32)
 
 
 def word_counts(docs: DataFrame) -> DataFrame:

@@ -411,6 +411,29 @@ def test_the_model_learns_from_documents_beyond_its_first_sample(spark):
     assert score[0] < score[1] < score[2]
 
 
+def test_slopes_tell_how_the_probability_changes():
+    # Made-up ids; some texts fill their last block, and one is empty.
+    rng = np.random.default_rng(2)
+    texts = [rng.integers(0, 40, size).astype(np.int32) for size in (50, 16, 0, 15, 70)]
+    counts = np.bincount(np.concatenate(texts), minlength=41)
+    model = attention.AttentionModel.start(counts, np.ones((41, attention.BEFORE)))
+    tokens = sum(map(len, texts)) + len(texts)
+    for name, (rows, slope) in model._gradients(*attention.blocks(texts, 40)).items():
+        loss = []
+        step = 0.02 * slope / np.linalg.norm(slope)
+        for sign in (1, -1):
+            moved = model.copy()
+            getattr(moved, name)[rows] += sign * step
+            loss.append(-moved.log10_probability(texts).sum() * np.log(10) / tokens)
+        assert loss[0] - loss[1] == pytest.approx(2 * 0.02 * np.linalg.norm(slope), rel=0.02)
+
+
+def test_only_plain_capitals_are_lowered():
+    encoding = lm_scoring.subword_encoding(bpe.read_ranks(bpe.rank_file()))
+    for text, lowered in (("ÄB Éa ŁZ", "Äb Éa Łz"), ("漢A字", "漢a字"), (None, "")):
+        assert lm_scoring.subword_ids(encoding, text).tolist() == encoding.encode_ordinary(lowered)
+
+
 def test_ids_take_two_bytes_and_keep_their_values(spark):
     # Made-up ranks on both sides of the largest signed number of two bytes, and beyond two bytes.
     texts = spark.createDataFrame([("ab",), ("",), (None,), ("bca",)], "text string").coalesce(1)

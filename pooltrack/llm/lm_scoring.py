@@ -21,10 +21,11 @@ import pyarrow as pa
 import tiktoken
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType
 
-from pooltrack.llm.attention import BEFORE, STEP_BLOCKS, WIDTH, AttentionModel, Pace, blocks
+from pooltrack.llm.attention import BEFORE, STEP_RUNS, WIDTH, AttentionModel, Pace, blocks
 from pooltrack.llm.bpe import SPLIT_PATTERN, in_parts, rank_file, read_ranks
-from pooltrack.llm.shingles import look_up, most_common, word_hashes
+from pooltrack.llm.shingles import finder, joined_word_hashes, most_common
 from pooltrack.sources.tables import read_table, run_dir, table_writer
 
 #: Documents that the weights start from, at most, and training steps on them.
@@ -33,7 +34,7 @@ SAMPLE_ROWS, STEPS = 2000, 600
 #: Ids of each that these steps read; the rounds read whole documents.
 SAMPLE_IDS = 4096
 
-#: Rounds in which the blocks of all documents are trained on.
+#: Rounds that share out all documents; every block is trained on in one of them.
 ROUNDS = 3
 #: Length of a step in the rounds; it shrinks from one to the next.
 ROUND_RATE = 0.0015
@@ -47,51 +48,70 @@ SMOOTHING = 0.1
 #: For UTF-8 bytes, where A-Z are never a part of another character.
 LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz")
 
+#: White space before a word stays whole: looking ahead for its last character takes a quarter of the time to encode.
+PIECES = SPLIT_PATTERN.replace(r"|\s+(?!\S)", "")
+
 
 def subword_encoding(ranks: dict[bytes, int]) -> tiktoken.Encoding:
-    return tiktoken.Encoding("subwords", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("subwords", pat_str=PIECES, mergeable_ranks=ranks, special_tokens={})
 
 
 def subword_ids(encoding: tiktoken.Encoding, text: str | None) -> np.ndarray:
     lowered = (text or "").encode().translate(LOWER).decode()
-    return np.asarray(encoding.encode_to_numpy(lowered, disallowed_special=()), np.int32)
+    return np.array(encoding.encode_ordinary(lowered), np.int32)
 
 
 def word_counts(docs: DataFrame) -> DataFrame:
     """``(gram, n)``: how often each word, by hash, occurs in ``docs``."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in in_parts(batch.column(0) for batch in batches):
-            values, counts = np.unique(np.concatenate([word_hashes(t.as_py() or "") for t in part]), return_counts=True)
+            values, counts = np.unique(joined_word_hashes(part.to_pylist())[0], return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(values.view(np.int64)), pa.array(counts)], names=["gram", "n"])
 
     return docs.select("text").mapInArrow(count, "gram bigint, n bigint").groupBy("gram").agg(F.sum("n").alias("n"))
 
 
-def _subwords(spark: SparkSession, ranks: dict[bytes, int]) -> Column:
-    """Ids of each text, in two bytes each where the vocabulary allows it: ids take more memory than texts otherwise."""
+def _subwords(spark: SparkSession, ranks: dict[bytes, int], packed: bool = False) -> Column:
+    """Ids of each text, in two bytes each where the vocabulary allows it: ids take more memory than texts otherwise.
+
+    Those can be ``packed`` as binary values, which Spark writes and reads whole and not id by id.
+    """
     shared = spark.sparkContext.broadcast(ranks)
     short = max(ranks.values()) < 1 << 16
+    packed = packed and short
 
-    @F.arrow_udf("array<smallint>" if short else "array<int>")
+    @F.arrow_udf("binary" if packed else "array<smallint>" if short else "array<int>")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoding = subword_encoding(shared.value)
         for batch in in_parts(batches):
             ids = [subword_ids(encoding, t.as_py()) for t in batch]
             if short:
                 ids = [x.astype(np.uint16).view(np.int16) for x in ids]
-            yield pa.array(ids, pa.list_(pa.int16() if short else pa.int32()))
+            if packed:
+                yield pa.array([x.tobytes() for x in ids], pa.binary())
+            else:
+                yield pa.array(ids, pa.list_(pa.int16() if short else pa.int32()))
 
     return encode.asNondeterministic()(F.col("text"))
 
 
 def _ids(column: pa.Array) -> list[np.ndarray]:
     """Ids of each text; those of two bytes are unsigned."""
+    if not pa.types.is_list(column.type):
+        return [np.frombuffer(ids, np.uint16) for ids in column.to_pylist()]
     values = column.values.to_numpy()
     values = values.view(np.uint16) if values.dtype == np.int16 else values
     ends = column.offsets.to_numpy().tolist()
     return [values[start:end] for start, end in zip(ends, ends[1:])]
 
 
+def _joined(column: pa.Array, end: int) -> np.ndarray:
+    """Ids of all texts in a row, with an ``end`` around each."""
+    texts = _ids(column)
+    ends = np.cumsum([0, *map(len, texts)])
+    return np.insert(np.concatenate([*texts, np.empty(0, np.int64)]), ends, end)
+
+
 def id_counts(texts: DataFrame, end: int) -> tuple[np.ndarray, np.ndarray]:
     """How often each id occurs in all ``texts`` (ids), and how often after each of the most frequent ones.
 
@@ -100,8 +120,8 @@ def id_counts(texts: DataFrame, end: int) -> tuple[np.ndarray, np.ndarray]:
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found = np.zeros(end + 1, np.int64)
-        for batch in batches:
-            found += np.bincount(np.concatenate([*_ids(batch.column(0)), np.full(len(batch), end)]).astype(np.int64), minlength=end + 1)
+        for part in in_parts(batch.column(0) for batch in batches):
+            found += np.bincount(_joined(part, end)[1:], minlength=end + 1)
         ids = np.flatnonzero(found)
         yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(found[ids])], names=["id", "n"])
 
@@ -112,14 +132,14 @@ def id_counts(texts: DataFrame, end: int) -> tuple[np.ndarray, np.ndarray]:
     rank[np.argsort(-counts, kind="stable")[:BEFORE]] = np.arange(min(BEFORE, end + 1))
 
     def follow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found = np.zeros((end + 1) * (BEFORE + 1), np.int32)
-        for batch in batches:
-            for ids in _ids(batch.column(0)):
-                read = np.concatenate([[end], ids, [end]]).astype(np.int64)
-                np.add.at(found, read[1:] * (BEFORE + 1) + rank[read[:-1]], 1)
-        found = found.reshape(end + 1, BEFORE + 1)[:, :BEFORE]
+        found = np.zeros((end + 1) * BEFORE, np.int64)
+        for part in in_parts(batch.column(0) for batch in batches):
+            read = _joined(part, end)
+            ranks = rank[read[:-1]]
+            frequent = np.flatnonzero(ranks < BEFORE)
+            found += np.bincount(read[1:][frequent] * BEFORE + ranks[frequent], minlength=len(found))
         ids = np.flatnonzero(found)
-        yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(found.ravel()[ids], pa.int64())], names=["id", "n"])
+        yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(found[ids], pa.int64())], names=["id", "n"])
 
     before = np.zeros((end + 1) * BEFORE)
     table = texts.select("ids").mapInArrow(follow, "id bigint, n bigint").groupBy("id").agg(F.sum("n").alias("n")).toArrow()
@@ -130,7 +150,7 @@ def id_counts(texts: DataFrame, end: int) -> tuple[np.ndarray, np.ndarray]:
 def train_round(texts: DataFrame, model: AttentionModel, rate: float, number: int = 0, rounds: int = 1) -> None:
     """Every task trains ``model`` on its texts' blocks; the mean change is applied.
 
-    With several ``rounds``, this one takes every block whose turn is ``number``.
+    With several ``rounds``, this one takes every text (doc_id, ids) whose turn is ``number``.
 
     A row of weights that a task did not change doesn't count in its mean.
     """
@@ -140,19 +160,15 @@ def train_round(texts: DataFrame, model: AttentionModel, rate: float, number: in
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own, rng, waiting, held = shared.value.copy(), np.random.default_rng(number), [], 0
         pace = Pace(own)
-        turn = number
         for part in in_parts(batch.column(0) for batch in batches):
-            read = blocks(_ids(part), own.end)
-            picked = np.arange(turn, len(read[0]), rounds)
-            turn = (turn - len(read[0])) % rounds
-            waiting.append([part[picked] for part in read])
-            held += len(picked)
-            if held >= STEP_BLOCKS:
+            waiting.append(blocks(_ids(part), own.end))
+            held += len(waiting[-1][0])
+            if held >= STEP_RUNS:
                 ready = [np.concatenate(parts) for parts in zip(*waiting)]
                 order = rng.permutation(held)
-                for at in range(0, held - STEP_BLOCKS + 1, STEP_BLOCKS):
-                    pace.step(own, *(part[order[at:at + STEP_BLOCKS]] for part in ready), rate)
-                rest = order[held - held % STEP_BLOCKS:]
+                for at in range(0, held - STEP_RUNS + 1, STEP_RUNS):
+                    pace.step(own, *(part[order[at:at + STEP_RUNS]] for part in ready), rate)
+                rest = order[held - held % STEP_RUNS:]
                 waiting, held = [[part[rest] for part in ready]], len(rest)
         if held:
             pace.step(own, *(np.concatenate(parts) for parts in zip(*waiting)), rate)
@@ -162,6 +178,8 @@ def train_round(texts: DataFrame, model: AttentionModel, rate: float, number: in
             [pa.array(rows, pa.int32()), pa.array(np.full(len(rows), pace.steps, np.int64)), *map(pa.array, change[rows].T.copy())],
             names=["at", "steps", *values])
 
+    if rounds > 1:
+        texts = texts.where(F.pmod(F.xxhash64("doc_id"), F.lit(rounds)) == number)
     mean = (texts.select("ids").mapInArrow(train, f"at int, steps bigint, {', '.join(f'{v} float' for v in values)}")
             .groupBy("at").agg(*((F.sum(F.col(v) * F.col("steps")) / F.sum("steps")).cast("float").alias(v) for v in values)).toArrow())
     if len(mean):
@@ -173,7 +191,9 @@ def train_attention(texts: DataFrame, end: int, sample_rows: int = SAMPLE_ROWS,
     counts, before = id_counts(texts, end)
     model = AttentionModel.start(counts, before)
     picked = texts.select("doc_id").orderBy(F.xxhash64("doc_id")).limit(sample_rows)
-    sample = texts.select("doc_id", F.slice("ids", 1, SAMPLE_IDS).alias("ids")).join(F.broadcast(picked), "doc_id").limit(sample_rows)
+    packed = texts.schema["ids"].dataType == BinaryType()
+    start = F.substring("ids", 1, 2 * SAMPLE_IDS) if packed else F.slice("ids", 1, SAMPLE_IDS)
+    sample = texts.select("doc_id", start.alias("ids")).join(F.broadcast(picked), "doc_id").limit(sample_rows)
     first = _ids(sample.toArrow()["ids"].combine_chunks())
     if first:
         model.train(first, steps)
@@ -190,22 +210,21 @@ def _score_column(spark: SparkSession, model: AttentionModel, held: tuple[np.nda
 
     @F.arrow_udf(SCORES)
     def score(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        model, (grams, counts) = shared.value
+        model, held = shared.value
+        find = finder(*held)
         for batch, ids in ((t, i) for texts, ids in batches for t, i in zip(in_parts([texts]), in_parts([ids]))):
-            words, known, sums, rare, scores = [], [], [], [], []
-            for at in range(0, len(batch), 64):
-                texts = batch.slice(at, 64).to_pylist()
-                scores.append(model.log10_probability(_ids(ids.slice(at, 64))))
-                for text in texts:
-                    values = word_hashes(text or "").view(np.int64)
-                    found = look_up(values, grams, counts)
-                    words.append(len(values))
-                    known.append(int((found > 0).sum()))
-                    sums.append(float(np.log10(found[found > 0] + SMOOTHING).sum()))
-                    rare.append(values[found == 0])
+            values, owner = joined_word_hashes(batch.to_pylist())
+            values = values.view(np.int64)
+            found = find(values)
+            known = found > 0
+            count = lambda rows, weights=None: np.bincount(rows, weights, len(batch))
+            rare = np.cumsum([0, *count(owner[~known])])
+            scores = [model.log10_probability(_ids(ids.slice(at, 64))) for at in range(0, len(ids), 64)]
             yield pa.StructArray.from_arrays(
-                [pa.array(words, pa.int64()), pa.array(known, pa.int64()), pa.array(sums, pa.float64()),
-                 pa.array(rare, pa.list_(pa.int64())), pa.array(np.concatenate(scores or [np.empty(0)]), pa.float64())],
+                [pa.array(count(owner), pa.int64()), pa.array(count(owner[known]), pa.int64()),
+                 pa.array(count(owner[known], np.log10(found[known] + SMOOTHING)), pa.float64()),
+                 pa.ListArray.from_arrays(pa.array(rare, pa.int32()), pa.array(values[~known])),
+                 pa.array(np.concatenate(scores), pa.float64())],
                 names=["words", "held", "held_score", "rare", "score"])
 
     return score.asNondeterministic()(F.col("text"), F.col("ids"))
@@ -221,7 +240,7 @@ def score_documents(docs: DataFrame, training: Column, path: str | None = None)
     """
     spark, ranks = docs.sparkSession, read_ranks(path or rank_file())
     keep = table_writer(spark, run_dir(spark, "lm_scoring"))
-    docs = keep(docs.select("doc_id", "text", F.coalesce(training, F.lit(False)).alias("learnt"), _subwords(spark, ranks).alias("ids")))
+    docs = keep(docs.select("doc_id", "text", F.coalesce(training, F.lit(False)).alias("learnt"), _subwords(spark, ranks, packed=True).alias("ids")))
     learnt = docs.where("learnt")
     counts = word_counts(learnt).checkpoint()
     totals = counts.agg(F.count("*").alias("distinct"), F.coalesce(F.sum("n"), F.lit(0)).alias("n")).first()

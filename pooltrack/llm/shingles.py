@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +16,7 @@ BASE = 0x9E3779B97F4A7C15
 INVERSE = pow(BASE, -1, 1 << 64)
 
 #: Texts are hashed in parts of about this many bytes, cut between words.
-PART = 1 << 20
+PART = 1 << 16
 
 _powers = {BASE: np.ones(1, np.uint64), INVERSE: np.ones(1, np.uint64)}
 
@@ -34,24 +36,37 @@ def mixed(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
-def _part_words(data: bytes) -> np.ndarray:
+def _part_words(data: bytes) -> tuple[np.ndarray, np.ndarray]:
     letters = np.frombuffer(data, np.uint8)
     edge = np.diff(np.concatenate([[True], letters == 32, [True]]).astype(np.int8))
     starts, ends = np.flatnonzero(edge == -1), np.flatnonzero(edge == 1)
     total = np.zeros(len(letters) + 1, np.uint64)
     np.cumsum((letters.astype(np.uint64) + np.uint64(1)) * _powers_of(BASE, len(letters)), out=total[1:])
-    return mixed((total[ends] - total[starts]) * _powers_of(INVERSE, len(letters))[starts])
+    return mixed((total[ends] - total[starts]) * _powers_of(INVERSE, len(letters))[starts]), starts
 
 
-def word_hashes(text: str) -> np.ndarray:
-    """One 64-bit hash per word; words lie between white space, A-Z count as a-z."""
-    data, at, parts = text.encode().translate(SPACED), 0, []
+def _words(data: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """Hash and first byte of each word."""
+    at, parts = 0, [(np.empty(0, np.uint64), np.empty(0, np.int64))]
     while at < len(data):
         cut = data.find(b" ", at + PART) if len(data) - at > PART else -1
         cut = len(data) if cut < 0 else cut
-        parts.append(_part_words(data[at:cut]))
+        hashes, starts = _part_words(data[at:cut])
+        parts.append((hashes, starts + at))
         at = cut
-    return np.concatenate(parts) if parts else np.empty(0, np.uint64)
+    return np.concatenate([p[0] for p in parts]), np.concatenate([p[1] for p in parts])
+
+
+def word_hashes(text: str) -> np.ndarray:
+    """One 64-bit hash per word; words lie between white space, A-Z count as a-z."""
+    return _words(text.encode().translate(SPACED))[0]
+
+
+def joined_word_hashes(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
+    """``word_hashes`` of all texts in a row, and the number of each word's text: faster than one text at a time."""
+    data = [(text or "").encode() for text in texts]
+    hashes, starts = _words(b" ".join(data).translate(SPACED))
+    return hashes, np.searchsorted(np.cumsum([len(d) + 1 for d in data]), starts, "right")
 
 
 def shingle_set(text: str | None, size: int) -> np.ndarray:
@@ -91,9 +106,20 @@ def most_common(counts: DataFrame, limit: int) -> tuple[np.ndarray, np.ndarray]:
     return grams[order], n[order]
 
 
-def look_up(values: np.ndarray, grams: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """Count of each value, 0 where ``grams`` (sorted) lacks it."""
-    if not len(grams):
-        return np.zeros(len(values), np.int64)
-    where = np.minimum(np.searchsorted(grams, values), len(grams) - 1)
-    return np.where(grams[where] == values, counts[where], 0)
+def finder(grams: np.ndarray, counts: np.ndarray, bits: int = 20) -> Callable[[np.ndarray], np.ndarray]:
+    """Tells the count of each value, 0 where ``grams`` (sorted) lacks it.
+
+    Hashes are spread evenly, so their first ``bits`` tell almost where to look.
+    """
+    first = 1 << bits - 1
+    starts = np.searchsorted(grams, np.arange(-first, first) << 64 - bits)
+    steps = int(np.diff(starts, append=len(grams)).max())
+    grams, counts = np.append(grams, np.iinfo(np.int64).max), np.append(counts, 0)
+
+    def find(values: np.ndarray) -> np.ndarray:
+        at = starts.take((values >> 64 - bits) + first)
+        for _ in range(steps):
+            at += grams.take(at) < values
+        return np.where(grams.take(at) == values, counts.take(at), 0)
+
+    return find

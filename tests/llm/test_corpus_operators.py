@@ -15,7 +15,8 @@ import tiktoken
 from pyspark.sql import functions as F
 
 from pooltrack.llm import (
-    attention, bpe, contamination, html_text, lm_scoring, ngram_join, secret_scan, sharding, toxicity, url_trust, vector_dedup,
+    attention, bpe, contamination, html_text, lm_scoring, ngram_join, secret_scan, sharding, shingles, toxicity, url_trust,
+    vector_dedup,
 )
 
 # Made-up prose: each document repeats its own few words.
@@ -428,6 +429,35 @@ def test_slopes_tell_how_the_probability_changes():
         assert loss[0] - loss[1] == pytest.approx(2 * 0.02 * np.linalg.norm(slope), rel=0.02)
 
 
+def test_an_id_is_compared_with_one_group_and_all_ids_add_up_to_one():
+    # Made-up ids, so many that some classes hold several.
+    rng, ids = np.random.default_rng(3), 600
+    counts = np.append(rng.integers(1, 50, ids), 4)
+    model = attention.AttentionModel.start(counts, rng.random((ids + 1, attention.BEFORE)))
+    seen, first, target = attention.blocks([rng.integers(0, ids, 70).astype(np.int32)], ids)
+    total = 0
+    for i in range(ids + 1):
+        *_, shares, order, _, goal = model._forward(seen, first, np.full_like(target, i))
+        assert shares.size == 2 * attention.GROUPS * target.size < attention.CLASSES * target.size
+        group, place = shares.take(goal).reshape(2, -1)
+        total += group[order] * place * np.exp(model.within[i])
+    assert total == pytest.approx(np.ones(target.size), rel=1e-4)
+
+
+def test_words_of_many_texts_are_those_of_each():
+    texts = ["", None, "One  two\nthree ", " ", "\u00c4 one", "word " * 40_000, None]
+    single = [shingles.word_hashes(t or "") for t in texts]
+    hashes, owner = shingles.joined_word_hashes(texts)
+    assert (hashes == np.concatenate(single)).all()
+    assert np.bincount(owner, minlength=len(texts)).tolist() == list(map(len, single))
+    grams = np.sort(np.random.default_rng(4).integers(-2**63, 2**63 - 1, 5000, endpoint=True))
+    asked = np.concatenate([grams, grams + 1, [-2**63, 2**63 - 1]])
+    for held in (grams[::2], grams[:1], grams[:0]):
+        counts = dict(zip(held.tolist(), range(1, len(held) + 1)))
+        found = shingles.finder(held, np.arange(1, len(held) + 1), bits=6)(asked)
+        assert found.tolist() == [counts.get(gram, 0) for gram in asked.tolist()]
+
+
 def test_only_plain_capitals_are_lowered():
     encoding = lm_scoring.subword_encoding(bpe.read_ranks(bpe.rank_file()))
     for text, lowered in (("ÄB Éa ŁZ", "Äb Éa Łz"), ("漢A字", "漢a字"), (None, "")):
@@ -444,6 +474,9 @@ def test_ids_take_two_bytes_and_keep_their_values(spark):
         column = coded.toArrow()["ids"].combine_chunks()
         assert [x.tolist() for x in lm_scoring._ids(column)] == [[32_767, 32_768], [], [], [32_768, last, 32_767]]
         assert [x.tolist() for x in lm_scoring._ids(column[1:])] == [[], [], [32_768, last, 32_767]]
+        packed = texts.select(lm_scoring._subwords(spark, ranks, packed=True).alias("ids"))
+        assert packed.schema["ids"].dataType.simpleString() == ("binary" if last < 1 << 16 else kind)
+        assert [x.tolist() for x in lm_scoring._ids(packed.toArrow()["ids"].combine_chunks())] == [x.tolist() for x in lm_scoring._ids(column)]
 
 
 def test_every_block_of_the_corpus_is_trained_on(spark):
